@@ -1,0 +1,45 @@
+"""Small helpers for building and combining DataFrames."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import reduce
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+
+def local_frame(spark: SparkSession, rows: Sequence[tuple], schema: str | StructType) -> DataFrame:
+    """A few rows of settings or run figures as a DataFrame. Passing them as Arrow spares a Python task."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def stack(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of all frames, with columns matched by name and null where a frame lacks one."""
+    return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
+
+
+def stack_named(frames: Mapping[str, DataFrame], column: str = "table_name") -> DataFrame:
+    """Stack the frames behind a `column` that holds each one's name."""
+    return stack(frame.select(F.lit(name).alias(column), "*") for name, frame in frames.items())
+
+
+def per_table(tables: Mapping[str, DataFrame], transform: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Stack `transform` of each table, behind a `table_name` column."""
+    return stack_named({name: transform(table) for name, table in tables.items()})
+
+
+def task_count(spark: SparkSession) -> int:
+    """How many tasks a wide stage should have in this session."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def use_all_cores(scan: DataFrame, *columns: str) -> DataFrame:
+    """Spread a scan that has fewer splits than the cluster has cores. A large input is left as it is."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, *columns) if scan.rdd.getNumPartitions() < cores else scan
