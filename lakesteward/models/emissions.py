@@ -66,7 +66,7 @@ class EmissionsModel:
         training = figures.where(all_present("reported") & ~F.col("held_out")).withColumn(
             "label", F.log("reported") - F.log("energy_mwh")
         )
-        typical = training.agg(_binned_median(F.col("label"))).first()[0]
+        typical = training.agg(_binned_median("label")).first()[0]
         if typical is None:
             return cls([], local_frame(figures.sparkSession, [], "company_key string, offset double"))
 
@@ -76,9 +76,10 @@ class EmissionsModel:
         # Cutting the last digits hides the order in which partial sums arrived.
         weights = [round(float(weight), 6) for weight in (line.intercept, *line.coefficients)]
 
+        residuals = sound.withColumn("residual", F.col("label") - _log_intensity(weights))
         trust = F.count("*") / (F.count("*") + 1)
-        offset = _binned_median(F.col("label") - _log_intensity(weights)) * trust
-        return cls(weights, sound.where(all_present("company_key")).groupBy("company_key").agg(offset.alias("offset")))
+        offsets = residuals.groupBy("company_key").agg((_binned_median("residual") * trust).alias("offset"))
+        return cls(weights, offsets.where(all_present("company_key")))
 
     @classmethod
     def load(cls, table: Table) -> EmissionsModel:
@@ -100,8 +101,9 @@ class EmissionsModel:
 def held_out_error(estimates: DataFrame) -> DataFrame:
     """One row: the held-out keys with a reported value, and the median relative error of their estimates."""
     log_error = F.log1p(F.abs(F.col("estimate") / F.col("reported") - 1))
-    return estimates.where(all_present("reported") & F.col("held_out")).agg(
-        F.count("*").alias("held_out_keys"), F.expm1(_binned_median(log_error)).alias("median_relative_error")
+    errors = estimates.where(all_present("reported") & F.col("held_out")).select(log_error.alias("log_error"))
+    return errors.agg(
+        F.count("*").alias("held_out_keys"), F.expm1(_binned_median("log_error")).alias("median_relative_error")
     )
 
 
@@ -118,7 +120,6 @@ def _log_intensity(weights: list[float]) -> Column:
     return sum((feature * slope for feature, slope in zip(_features(), slopes, strict=True)), F.lit(intercept))
 
 
-def _binned_median(logarithm: Column) -> Column:
+def _binned_median(logarithm: str) -> Column:
     """The lower median, to three decimals. Logarithms span few such bins, so the aggregate's state stays small."""
-    binned = F.round(logarithm, 3)
-    return F.percentile(binned, 0.5 - 1e-12)
+    return F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY round({logarithm}, 3))")

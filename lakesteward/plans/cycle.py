@@ -41,8 +41,7 @@ def run_cycle(lake: Lake, warehouse: Warehouse, day: date, settings: Settings =
     governed_at = datetime.combine(day, GOVERNANCE_TIME)
     unread = _note_unread_reports(lake, warehouse, governed_at, settings)
     governed = run_governance(lake, warehouse, governed_at, settings)
-    deletions = warehouse.table(DELETIONS_TABLE)
-    deleted = deletions.rows_of(deletions.find(run_tag(governed_at))).where(F.col("outcome") == "deleted")
+    deleted = warehouse.table(DELETIONS_TABLE).written(run_tag(governed_at)).where(F.col("outcome") == "deleted")
 
     ingested = run_ingestion(lake, warehouse, datetime.combine(day, INGESTION_TIME), settings)
 
@@ -65,8 +64,8 @@ def run_cycle(lake: Lake, warehouse: Warehouse, day: date, settings: Settings =
 def _note_unread_reports(lake: Lake, warehouse: Warehouse, as_of: datetime, settings: Settings) -> DataFrame:
     """Fingerprint the incoming reports that governance is about to delete, and store those with unseen content."""
     table, tag = warehouse.table(UNREAD_TABLE), run_tag(as_of)
-    if done := table.find(tag):
-        return table.rows_of(done)
+    if unread := table.written(tag):
+        return unread
     expired = find_expired(take_inventory(lake, warehouse, tag), settings.retention_days, as_of)
     files = lake.fingerprint(reports_in(expired, settings.incoming_zone, settings.report_suffix))
     ledger = warehouse.table(schemas.LEDGER_TABLE).read(if_missing=schemas.LEDGER)

@@ -1,7 +1,7 @@
 """Weekly governance: inventory, catalog, retention, compliance and the report.
 
-A run stores its listing of the lake before the first delete. Started again with the same `as_of`, it works from
-that listing, so its report still describes the lake as it was and counts each deleted object once.
+A run stores its listings of the warehouse and the lake before it changes either. Started again with the same
+`as_of`, it works from those, so its report still describes both as they were and counts each deletion once.
 """
 
 from __future__ import annotations
@@ -29,6 +29,7 @@ from lakesteward.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+LISTING_TABLE = "table_inventory"
 MANIFEST_TABLE = "lake_manifest"
 CATALOG_TABLE = "data_catalog"
 DELETIONS_TABLE = "lake_deletions"
@@ -59,10 +60,11 @@ def run_governance(
     if not dry_run:
         lake.require_remover()
     tag, reports = run_tag(as_of, dry_run), warehouse.table(REPORT_TABLE)
-    if done := reports.find(tag):
-        return reports.rows_of(done)
+    if report := reports.written(tag):
+        return report
 
-    tables = table_listing(warehouse)
+    listing = warehouse.table(LISTING_TABLE)
+    tables = listing.written(tag) or listing.replace(table_listing(warehouse), tag)
     manifest = take_inventory(lake, warehouse, tag)
     catalog = refresh_catalog(warehouse, manifest, tables, as_of, settings, tag)
     purge = purge_expired(lake, warehouse, manifest, as_of, settings, dry_run, tag)
@@ -78,8 +80,7 @@ def run_tag(as_of: datetime, dry_run: bool = False) -> str:
 def take_inventory(lake: Lake, warehouse: Warehouse, tag: str | None = None) -> DataFrame:
     """List the whole lake into `lake_manifest`, unless the run `tag` has done so, and return the manifest."""
     table = warehouse.table(MANIFEST_TABLE)
-    stored = table.find(tag)
-    return table.rows_of(stored) if stored else table.replace(lake.list_objects(), tag)
+    return table.written(tag) or table.replace(lake.list_objects(), tag)
 
 
 def measure_tables(warehouse: Warehouse, names: Iterable[str] | None = None) -> DataFrame:
@@ -146,10 +147,9 @@ def purge_expired(
     deleted = expired.limit(0)
     if not dry_run:
         deletions = warehouse.table(DELETIONS_TABLE)
-        if done := deletions.find(tag):
-            outcomes = deletions.rows_of(done)
-        else:
-            outcomes = deletions.append(lake.expire(expired).withColumn("run_date", instant(as_of)), tag)
+        outcomes = deletions.written(tag) or deletions.append(
+            lake.expire(expired).withColumn("run_date", instant(as_of)), tag
+        )
         deleted = outcomes.where(F.col("outcome") == "deleted")
 
     summary = materialize(purge_summary(manifest, deleted, as_of, settings))

@@ -24,10 +24,10 @@ DELIVERED_ENVIRONMENTAL = Target(
 def ingestion_stream(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
-    """Record arriving reports with unseen content in the ledger, and list the digests that this added."""
+    """Record arriving reports with unseen content in the ledger, and list the digests added so far."""
     warehouse = open_warehouse(spark, data_dir, out_dir)
     ledger = warehouse.table(schemas.LEDGER_TABLE)
-    known = ledger.read(if_missing=schemas.LEDGER).select("file_hash").distinct()
+    starting_ledger = open_warehouse(spark, data_dir).table(schemas.LEDGER_TABLE).read(if_missing=schemas.LEDGER)
     objects = _stream(spark, data_dir, "lake_objects", schemas.LAKE_OBJECTS)
     files.register_arrivals(objects, warehouse, clock=lambda: as_of).awaitTermination()
     return (
@@ -35,7 +35,7 @@ def ingestion_stream(
         .where(F.col("file_hash").isNotNull())
         .groupBy("file_hash")
         .agg(F.min("collection_name").alias("collection_name"), F.min("file_name").alias("file_name"))
-        .join(known, "file_hash", "left_anti")
+        .join(starting_ledger.select("file_hash").distinct(), "file_hash", "left_anti")
     )
 
 

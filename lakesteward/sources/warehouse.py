@@ -77,6 +77,11 @@ class Table:
         """Make `rows` the whole table and return them as stored. They may be computed from the table itself."""
         return self._write("replace", rows, tag, notes)
 
+    def written(self, tag: str | None) -> DataFrame | None:
+        """The rows stored under this tag, if that write has finished."""
+        write = self.find(tag)
+        return self.rows_of(write) if write else None
+
     def writes(self) -> list[Write]:
         """All finished writes, oldest first."""
         return [Write(*name.split(".")) for name in self._markers.children()]

@@ -30,12 +30,14 @@ def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> None:
-    """The same column names and types, and the same rows in any order."""
+def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path, min_rows: int = 1) -> None:
+    """The same column names and types, and the same rows in any order, of which there are at least `min_rows`."""
     with connect(data_dir) as connection:
         expected = connection.sql(sql)
-        assert result.dtypes == [(name, _SPARK_TYPES[str(kind)]) for name, kind in zip(expected.columns, expected.types)]
-        assert_same_rows(result, expected.fetchall())
+        assert result.dtypes == list(zip(expected.columns, (_SPARK_TYPES[str(kind)] for kind in expected.types)))
+        rows = expected.fetchall()
+    assert len(rows) >= min_rows
+    assert_same_rows(result, rows)
 
 
 def assert_same_rows(result: DataFrame | Iterable[tuple], expected: DataFrame | Iterable[tuple]) -> None:
