@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark.ml.feature import HashingTF, Normalizer
@@ -18,14 +19,15 @@ from lakesteward.operators.frames import local_frame, use_all_cores
 Embedder = Callable[[DataFrame], DataFrame]
 
 
-def extract_pages(files: DataFrame) -> DataFrame:
+def extract_pages(files: DataFrame, parse: Callable[[bytes], list[str]] = page_texts) -> DataFrame:
     """One row per page of each distinct `content`; content that isn't a readable PDF gets one row, page 0.
 
-    Files are parsed where they are read, so only their text is shuffled.
+    Files are parsed where they are read, so only their text is shuffled. `parse` gives the text of each page, or
+    nothing for an unreadable file; pass one built on a full PDF library for files that the default can't read.
     """
     contents = use_all_cores(files.select(digest(F.col("content")).alias("file_hash"), "content"), "file_hash")
     return (
-        contents.mapInArrow(_read_pages, "file_hash string, pages array<string>")
+        contents.mapInArrow(partial(_read_pages, parse), "file_hash string, pages array<string>")
         .select("file_hash", F.posexplode_outer("pages").alias("index", "page_text"))
         .select(
             "file_hash",
@@ -37,10 +39,10 @@ def extract_pages(files: DataFrame) -> DataFrame:
     )
 
 
-def _read_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read_pages(parse: Callable[[bytes], list[str]], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         contents = dict(zip(batch["file_hash"].to_pylist(), batch["content"]))
-        pages = pa.array([page_texts(content.as_py()) for content in contents.values()], pa.list_(pa.string()))
+        pages = pa.array([parse(content.as_py()) for content in contents.values()], pa.list_(pa.string()))
         yield pa.record_batch({"file_hash": pa.array(list(contents), pa.string()), "pages": pages})
 
 

@@ -1,7 +1,7 @@
 """Turning the pages of reports into metric rows.
 
 A *reader* finds statements of figures in pages. `model_reader` asks a language model of the caller's choice;
-`read_by_rules` needs none and knows the common English and French phrasings and tables.
+`read_by_rules` needs none and goes by units and key words, in English and French.
 """
 
 from __future__ import annotations
@@ -24,17 +24,20 @@ STATEMENT = "struct<year: bigint, measure: string, value: double, currency: stri
 
 SHEET_MEASURES = {"Environmental": MEASURES["environmental"], "Financials": MEASURES["financials"]}
 
-# Sentences that state a figure: measure, decimal mark and wording.
-_PHRASINGS = (
-    ("carbon_emissions", ".", r"In {year} we emitted {value} tonnes"),
-    ("carbon_emissions", ",", r"Émissions de carbone {year} ?: {value} tCO2"),
-    ("revenue", ".", r"Revenue reached {currency} {value} million in {year}"),
-    ("revenue", ",", r"Chiffre d['’]affaires {year} ?: {value} M{currency}"),
-)
-_SLOTS = {"year": r"[0-9]{4}", "value": r"-?[0-9][0-9.,\h]*?", "currency": r"[A-Z]{3}"}
-
-# The first cell of a table row that states a measure.
-_ROW_LABELS = {"carbon_emissions": r"\ACarbon \(tCO2e?\)", "revenue": r"\ARevenue \([A-Z]{3} m\)"}
+# For each measure: the words that must come before its figure, if any, and the unit that must follow it.
+_MILLIONS = r"(?:[a-z]{3}\h)?(?:millions?|m)\b|(?-i:M[A-Z]{3})\b"
+_CUES = {
+    "carbon_emissions": ("", r"(?:t|tonnes?|tons?)\h*(?:of\h|de\h)?CO2"),
+    "energy_mwh": ("", r"MWh"),
+    "water_m3": (r"water|\beau\b", r"m3|m³|cubic met"),
+    "renewable_pct": (r"renewable|renouvelable", r"%"),
+    "revenue": (r"revenue|turnover|chiffre d['’]affaires", _MILLIONS),
+    "net_income": (r"net income|net profit|résultat net", _MILLIONS),
+    "total_assets": (r"total assets|total de l['’]actif", _MILLIONS),
+}
+_FIGURE = r"(?<![\w.,])-?(?:\d{1,3}(?:[\h,.]\d{3})+|\d+)(?:[.,]\d+)?"
+_YEAR = r"(?<![\d.,])(?:19|20)\d\d(?![.,]?\d)"
+_CURRENCY = r"(?<=\b|\bM)(?:EUR|USD|GBP|CHF|JPY|CNY|CAD|AUD|SEK|DKK|NOK)\b"
 
 PROMPT = (
     "List the figures that this page of a company report states, as a JSON array of objects with the fields "
@@ -44,10 +47,14 @@ PROMPT = (
 
 
 def read_by_rules(pages: DataFrame) -> DataFrame:
-    """The statements in known phrasings, and in tables whose cells are separated by `|` below a row of years."""
+    """The figures that a sentence gives with their unit and a year, and those in tables headed by years."""
     lines = pages.select("file_hash", "page_number", F.posexplode(F.split("page_text", "\n")).alias("position", "line"))
-    numeric = lines.where(F.col("line").rlike("[0-9]"))
-    return _prose_statements(numeric).unionByName(_table_statements(numeric))
+    lines, is_table_row = lines.where(F.col("line").rlike("[0-9]")), F.col("line").contains("|")
+    prose = lines.where(~is_table_row).withColumn("sentence", F.explode(F.split("line", r"(?<=[.;])\h+")))
+    found = F.array_compact(F.array(*(_statement(measure, *cues) for measure, cues in _CUES.items())))
+    return stack([prose, _cells_as_sentences(lines.where(is_table_row))]).select(
+        "file_hash", "page_number", F.inline(found)
+    )
 
 
 def model_reader(
@@ -116,42 +123,34 @@ def as_deliveries(rows: DataFrame, as_of: datetime, sheets: Mapping[str, Sequenc
     return payloads.select(extract_id, "sheet", "payload", instant(as_of).alias("extracted_at"))
 
 
-def _number(text: Column, decimal_mark: str) -> Column:
-    digits = F.regexp_replace(text, r"[\h,]" if decimal_mark == "." else r"[\h.]", "")
-    return F.translate(digits, ",", ".").try_cast("double")
+def _statement(measure: str, words: str, unit: str) -> Column:
+    """What `sentence` states about one measure; null if nothing."""
+    sentence, pattern = F.col("sentence"), rf"(?iu)(?:{words or '^'}).*?({_FIGURE})\h*(?:{unit})"
+    any_unit = "|".join(dict.fromkeys(unit for _, unit in _CUES.values()))
+    year = F.regexp_substr(sentence, F.lit(rf"(?iu){_YEAR}(?!\h*(?:{any_unit}))"))
+    currency = F.when(F.lit(unit == _MILLIONS), F.regexp_substr(sentence, F.lit(_CURRENCY)))
+    fields = F.struct(year, F.lit(measure), _plain_number(F.regexp_extract(sentence, pattern, 1)), currency)
+    return F.when(sentence.rlike(pattern), fields.try_cast(STATEMENT))
 
 
-def _prose_statements(lines: DataFrame) -> DataFrame:
-    def statement(measure: str, decimal_mark: str, wording: str) -> Column:
-        def slot(name: str) -> Column:
-            if f"{{{name}}}" not in wording:
-                return F.lit(None).cast("string")
-            return F.regexp_extract("line", wording.format_map(_SLOTS | {name: f"({_SLOTS[name]})"}), 1)
+def _plain_number(figure: Column) -> Column:
+    """A figure without thousands separators. A last comma is a decimal mark unless it is English grouping."""
+    has_decimal_comma = figure.rlike(r",\d+\z") & ~figure.rlike(r"\A-?[1-9]\d{0,2}(,\d{3})+\z")
+    french = F.translate(F.regexp_replace(figure, r"[\h.]", ""), ",", ".")
+    return F.when(has_decimal_comma, french).otherwise(F.regexp_replace(figure, r"[\h,]", ""))
 
-        fields = F.struct(slot("year"), F.lit(measure), _number(slot("value"), decimal_mark), slot("currency"))
-        return F.when(F.col("line").rlike(wording.format_map(_SLOTS)), fields.try_cast(STATEMENT))
 
-    found = F.array_compact(F.array(*(statement(*phrasing) for phrasing in _PHRASINGS)))
-    return lines.select("file_hash", "page_number", F.inline(found))
-
-
-def _table_statements(lines: DataFrame) -> DataFrame:
-    cells = F.split(F.trim("line"), r"\s*\|\s*")
+def _cells_as_sentences(rows: DataFrame) -> DataFrame:
+    """Spell out each cell of `label (unit) | 12.5 | ...` with the year that heads its column."""
     label = F.col("cells")[0]
-    # A table may run on over a page break. The window holds the table lines of one report.
+    header = F.when(label.rlike(r"(?iu)\A(year|année|exercice)\z"), F.col("cells"))
+    # A table may run on over a page break. The window holds the table rows of one report.
     reading_order = Window.partitionBy("file_hash").orderBy("page_number", "position")
+    unit = F.regexp_extract(label, r"\((.*)\)", 1)
     return (
-        lines.where(F.col("line").contains("|"))
-        .withColumn("cells", cells)
-        .withColumn("years", F.last(F.when(label == "Year", F.col("cells")), ignorenulls=True).over(reading_order))
+        rows.withColumn("cells", F.split(F.trim("line"), r"\h*\|\h*"))
+        .withColumn("years", F.last(header, ignorenulls=True).over(reading_order))
         .select("*", F.posexplode("cells").alias("column", "cell"))
         .where(F.col("column") > 0)
-        .select(
-            "file_hash",
-            "page_number",
-            F.get("years", "column").try_cast("bigint").alias("year"),
-            F.coalesce(*(F.when(label.rlike(text), name) for name, text in _ROW_LABELS.items())).alias("measure"),
-            _number(F.col("cell"), ".").alias("value"),
-            F.regexp_substr(label, F.lit(r"(?<=\()[A-Z]{3}(?= )")).alias("currency"),
-        )
+        .withColumn("sentence", F.concat_ws(" ", label, F.get("years", "column"), F.lit(":"), "cell", unit))
     )

@@ -11,9 +11,10 @@ from lakesteward.functions.names import issuer
 from lakesteward.functions.times import days, instant, seconds_between
 from lakesteward.functions.values import all_present, nulls_last
 from lakesteward.operators.frames import stack
-from lakesteward.operators.intervals import flatten_intervals, value_at
-from lakesteward.operators.ordered import OrderedGroups, previous, running_sum
+from lakesteward.operators.intervals import ends_after, version_at
+from lakesteward.operators.ordered import OrderedGroups, following, previous, running_sum
 from lakesteward.operators.skew import HotKeys, lookup
+from lakesteward.sources.scratch import materialize
 
 GROUP = ("collection_name", "company")
 FIGURES = ("total_files", "total_companies", "last_hash")
@@ -161,23 +162,26 @@ def audit_history(history: DataFrame) -> DataFrame:
     )
 
 
-def history_timeline(history: DataFrame) -> DataFrame:
-    """Each group's time cut into disjoint periods, with the `version` in force; it is null during a gap.
+def history_at(events: DataFrame, time: str, history: DataFrame) -> DataFrame:
+    """Add `version_from` and `version_files` of the version of each event's group that was valid at its `time`.
 
-    Where versions overlap, the one that started last is in force, then the one with the most files.
+    Where versions overlap, the one that started last counts, then the one with the most files.
     """
-    versions = history.select(*GROUP, "valid_from", "valid_to", F.struct("valid_from", "total_files").alias("version"))
-    return flatten_intervals(versions, GROUP, "version")
-
-
-def version_columns() -> dict[str, Column]:
-    """The start and the size of a timeline's `version`."""
-    return {"version_from": F.col("version.valid_from"), "version_files": F.col("version.total_files")}
+    return version_at(events, time, history, GROUP, ["total_files"]).select(
+        *events.columns,
+        F.col("version.valid_from").alias("version_from"),
+        F.col("version.total_files").alias("version_files"),
+    )
 
 
-def history_at_registration(ledgers: DataFrame, history: DataFrame) -> DataFrame:
-    """Each ledger row with the start and size of its group's version that was valid when it was recorded."""
-    timeline = history_timeline(history.where(all_present(*GROUP)))
-    hot = HotKeys.of(stack([ledgers.select(*GROUP), history.select(*GROUP)]), GROUP)
-    matched = value_at(ledgers, "processed_at", timeline, GROUP, "version", hot)
-    return matched.withColumns(version_columns()).drop("version")
+def history_timeline(history: DataFrame) -> DataFrame:
+    """Each group's time cut into disjoint periods, each with the version that `history_at` gives. Gaps are left out."""
+    lasting = history.where(ends_after(F.col("valid_to"), F.col("valid_from")))
+    borders = F.explode(F.array_compact(F.array("valid_from", "valid_to"))).alias("valid_from")
+    periods = materialize(
+        OrderedGroups.of(lasting.select(*GROUP, borders).distinct(), GROUP, ["valid_from"], HotKeys.of(history, GROUP))
+        .annotate(after=following("valid_from"))
+        .rows()
+        .select(*GROUP, "valid_from", F.col("after.valid_from").alias("valid_to"))
+    )
+    return history_at(periods, "valid_from", history).where(all_present("version_from"))

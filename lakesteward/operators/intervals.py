@@ -1,7 +1,9 @@
 """Point-in-time lookups in validity intervals that may overlap, without pairing points with intervals.
 
 A range join compares every point of a group with each of its intervals, which a hot group can't afford. Here the
-intervals are first flattened into a timeline, and the points are then merged into it in time order.
+points are merged with the intervals in time order, and take the interval that started last. If that one has ended
+already, only an *overhanging* interval, one that outlasts its successor, can still cover them. Those are usually
+few, and are flattened into a timeline that joins the same merge.
 """
 
 from __future__ import annotations
@@ -18,46 +20,88 @@ from lakesteward.operators.skew import HotKeys, lookup
 from lakesteward.sources.scratch import materialize
 
 
-def flatten_intervals(intervals: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Cut each group's time at every `valid_from` and `valid_to`; each period gets the greatest `value` over it.
+def ends_after(valid_to: Column, moment: Column) -> Column:
+    """Whether an interval lasts beyond `moment`. `valid_to` is exclusive, and null for an open end."""
+    return valid_to.isNull() | (valid_to > moment)
 
-    `valid_to` is exclusive, and null for an open end. The value is null where no interval covers a period.
+
+def version_at(
+    points: DataFrame, time: str, intervals: DataFrame, keys: Sequence[str], columns: Sequence[str]
+) -> DataFrame:
+    """Add `version`: `valid_from` and `columns` of the group's interval that covers the point's `time`, or null.
+
+    Of several, the one that started last wins, then the greatest by `columns`.
+    """
+    start, end = F.col("valid_from"), F.col("valid_to")
+    spans = intervals.where(ends_after(end, start)).select(*keys, F.struct(start, *columns).alias("version"), end)
+    hot = HotKeys.of(stack([points.select(*keys), spans.select(*keys)]), keys)
+
+    starts = spans.select(*keys, F.col("version.valid_from").alias(time), F.struct("version", end).alias("_start"))
+    fallbacks = _flatten(_overhanging(spans, keys, hot), keys).select(
+        *keys, F.col("since").alias(time), F.struct("version").alias("_fallback")
+    )
+    is_point = F.col("_start").isNull() & F.col("_fallback").isNull()
+    latest = F.when(ends_after(F.col("_latest.valid_to"), F.col(time)), F.col("_latest.version"))
+    return (
+        OrderedGroups.of(stack([points, starts, fallbacks]), keys, [time, is_point], hot)
+        .annotate(_latest=last_known(F.col("_start")), _older=last_known(F.col("_fallback")))
+        .rows()
+        .where(is_point)
+        .select(*points.columns, F.coalesce(latest, "_older.version").alias("version"))
+    )
+
+
+def _overhanging(spans: DataFrame, keys: Sequence[str], hot: HotKeys) -> DataFrame:
+    """The intervals that end later than the next in rank. Any other is hidden for good once the next starts."""
+    next_end = F.col("after.valid_to")
+    return materialize(
+        OrderedGroups.of(spans, keys, ["version", *nulls_last("valid_to")], hot)
+        .annotate(after=following("valid_to"))
+        .rows()
+        .where(next_end.isNotNull() & ends_after(F.col("valid_to"), next_end))
+        .drop("after")
+    )
+
+
+def _flatten(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Cut each group's time where an interval starts or ends, and give the greatest `version` `since` each cut.
 
     The cuts are numbered. As in a segment tree, each interval becomes a few aligned blocks of 1, 2, 4, ... periods,
     and each period asks the one block of every size that contains it. The work is n log n for any overlap.
     """
-    start, end = F.col("valid_from"), F.col("valid_to")
-    lasting = end.isNull() | (end > start)
-    spans = intervals.where(lasting).select(*keys, F.struct(start, end, value).alias("span")).distinct()
-    ends = spans.withColumn("valid_from", F.explode(F.array("span.valid_from", "span.valid_to")))
+    ends = spans.withColumn("since", F.explode(F.array("version.valid_from", "valid_to")))
     cuts = materialize(
-        OrderedGroups.of(ends, keys, nulls_last("valid_from"), HotKeys.of(intervals, keys))
-        .annotate(cut=running_sum(F.lit(1)), after=following("valid_from"))
+        OrderedGroups.of(ends, keys, nulls_last("since"))
+        .annotate(cut=running_sum(F.lit(1)), after=following("since"))
         .rows()
-        .select(F.struct(*keys).alias("group"), "span", "cut", start, F.col("after.valid_from").alias("valid_to"))
+        .withColumn("group", F.struct(*keys))
+        .drop(*keys)
     )
-    periods = cuts.where(start.isNotNull() & lasting).drop("span")
+    lasts = F.col("since").isNotNull() & ends_after(F.col("after.since"), F.col("since"))
+    periods = cuts.where(lasts).select("group", "since", "cut")
     questions = periods.withColumn("level", _levels_up_to(F.col("cut"))).withColumn("block", _block_of(F.col("cut")))
+    answers = lookup(questions, _block_versions(cuts), ["group", "level", "block"], "inner")
     return (
-        lookup(questions, _block_values(cuts, value), ["group", "level", "block"])
-        .groupBy("group", start, end)
-        .agg(F.max(value).alias(value))
-        .select("group.*", start, end, value)
+        stack([periods, answers])
+        .groupBy("group", "since")
+        .agg(F.max("version").alias("version"))
+        .select("group.*", "since", "version")
     )
 
 
-def _block_values(cuts: DataFrame, value: str) -> DataFrame:
-    """The greatest value per block, where each interval fills its outermost whole blocks of every size."""
+def _block_versions(cuts: DataFrame) -> DataFrame:
+    """The greatest version per block, where each interval fills the largest aligned blocks that fit into it."""
     low, high = F.col("low"), F.col("high")
-    first_block, last_block = _block_of(low - 1) + 1, _block_of(high) - 1
+    first, last = _block_of(low - 1) + 1, _block_of(high) - 1
+    unpaired = F.array_compact(F.array(F.when(first % 2 == 1, first), F.when(last % 2 == 0, last)))
     return (
-        cuts.groupBy("group", "span")
+        cuts.groupBy("group", "version", "valid_to")
         .agg(F.min("cut").alias("low"), F.max("cut").alias("high"))
         .withColumn("level", _levels_up_to(high - low))
-        .where(first_block <= last_block)
-        .withColumn("block", F.explode(F.array_distinct(F.array(first_block, last_block))))
+        .where(first <= last)
+        .withColumn("block", F.explode(unpaired))
         .groupBy("group", "level", "block")
-        .agg(F.max(F.col("span")[value]).alias(value))
+        .agg(F.max("version").alias("version"))
     )
 
 
@@ -68,18 +112,3 @@ def _levels_up_to(size: Column) -> Column:
 
 def _block_of(cut: Column) -> Column:
     return F.call_function("shiftright", cut, F.col("level"))
-
-
-def value_at(
-    points: DataFrame, time: str, timeline: DataFrame, keys: Sequence[str], value: str, hot: HotKeys | None = None
-) -> DataFrame:
-    """Add to each point the `value` that its group's flattened timeline has at its `time`."""
-    changes = timeline.select(*keys, F.col("valid_from").alias(time), F.struct(value).alias("_change"))
-    is_point = F.col("_change").isNull()
-    return (
-        OrderedGroups.of(stack([points, changes]), keys, [time, is_point], hot)
-        .annotate(_in_force=last_known(F.col("_change")))
-        .rows()
-        .where(is_point)
-        .select(*points.columns, F.col("_in_force")[value].alias(value))
-    )

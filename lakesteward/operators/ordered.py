@@ -131,7 +131,8 @@ class OrderedGroups:
         borders = F.broadcast(summaries.select(piece.alias("_piece"), carried.alias("_carried")))
         within = self.sliced.withColumns({name: running.within(rows) for name, running in columns.items()})
         combined = {name: running.combine(F.col(name), F.col("_carried")[name]) for name, running in columns.items()}
-        return within.withColumn("_piece", piece).join(borders, "_piece").withColumns(combined).drop("_piece", "_carried")
+        joined = within.withColumn("_piece", piece).join(borders, "_piece")
+        return joined.withColumns(combined).drop("_piece", "_carried")
 
 
 def exact_quantiles(

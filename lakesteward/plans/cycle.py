@@ -16,7 +16,7 @@ from lakesteward.operators.frames import stack
 from lakesteward.operators.ingestion import reports_in, select_new_files
 from lakesteward.operators.retention import find_expired
 from lakesteward.plans.governance import DELETIONS_TABLE, run_governance, run_tag, take_inventory
-from lakesteward.plans.ingestion import run_ingestion
+from lakesteward.plans.ingestion import files_registered, run_ingestion
 from lakesteward.plans.maintenance import run_maintenance
 from lakesteward.sources.lake import Lake
 from lakesteward.sources.warehouse import Warehouse
@@ -43,11 +43,12 @@ def run_cycle(lake: Lake, warehouse: Warehouse, day: date, settings: Settings =
     governed = run_governance(lake, warehouse, governed_at, settings)
     deleted = warehouse.table(DELETIONS_TABLE).written(run_tag(governed_at)).where(F.col("outcome") == "deleted")
 
-    ingested = run_ingestion(lake, warehouse, datetime.combine(day, INGESTION_TIME), settings)
+    ingested_at = datetime.combine(day, INGESTION_TIME)
+    run_ingestion(lake, warehouse, ingested_at, settings)
 
     counted = {
         "lost_files": unread.join(deleted, "name", "left_semi"),
-        "registered_files": ingested.where(F.col("status") != "known"),
+        "registered_files": files_registered(warehouse, ingested_at),
         "ledger_rows": warehouse.table(schemas.LEDGER_TABLE).read(if_missing=schemas.LEDGER),
         "objects_left": lake.list_objects(),
     }

@@ -79,7 +79,9 @@ def upsert_metrics(warehouse: Warehouse, deliveries: DataFrame, target: Target =
 
 def _unseen(deliveries: DataFrame, table: Table) -> DataFrame:
     """The deliveries that `table` doesn't hold yet."""
-    return deliveries.join(table.read().select("extract_id"), "extract_id", "left_anti") if table.exists() else deliveries
+    if not table.exists():
+        return deliveries
+    return deliveries.join(table.read().select("extract_id"), "extract_id", "left_anti")
 
 
 def _append_any(table: Table, rows: DataFrame, tag: str | None = None) -> None:

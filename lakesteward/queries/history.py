@@ -5,7 +5,6 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lakesteward.config import Settings
 from lakesteward.operators import history
@@ -50,11 +49,10 @@ def audit_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history as disjoint periods, each with the one version in force, which a range join can safely use."""
-    periods = history.history_timeline(read(spark, data_dir, HISTORY_TABLE))
-    return periods.where(F.col("version").isNotNull()).withColumns(history.version_columns()).drop("version")
+    return history.history_timeline(read(spark, data_dir, HISTORY_TABLE))
 
 
 def history_at_registration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every company ledger row with the collection version that was valid when the file was registered."""
     ledgers = read(spark, data_dir, COMPANY_LEDGERS_TABLE)
-    return history.history_at_registration(ledgers, read(spark, data_dir, HISTORY_TABLE))
+    return history.history_at(ledgers, "processed_at", read(spark, data_dir, HISTORY_TABLE))

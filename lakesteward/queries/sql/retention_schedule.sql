@@ -3,7 +3,8 @@ WITH rules(prefix, max_days) AS (
 ),
 weeks AS (
     SELECT prefix, size_bytes,
-           floor((epoch_us(created_at + to_days(max_days)) - epoch_us(TIMESTAMP '2026-03-01 03:00')) / 604800e6) + 1 AS n
+           floor((epoch_us(created_at + to_days(max_days))
+                  - epoch_us(TIMESTAMP '2026-03-01 03:00')) / 604800e6) + 1 AS n
     FROM lake_objects JOIN rules ON starts_with(name, prefix || '/')
 ),
 dated AS (SELECT *, TIMESTAMP '2026-03-01 03:00' + to_days(7 * if(n < 0, 0, n)::INT) AS purge_at FROM weeks)

@@ -1,5 +1,6 @@
 WITH entries AS (
-    SELECT table_id, unnest(schema_columns) AS entry, generate_subscripts(schema_columns, 1) AS place FROM table_metadata
+    SELECT table_id, unnest(schema_columns) AS entry, generate_subscripts(schema_columns, 1) AS place
+    FROM table_metadata
 ),
 fields AS (
     SELECT table_id, lower(entry.field_name) AS field_name, first(entry.field_type ORDER BY place) AS field_type

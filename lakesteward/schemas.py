@@ -13,6 +13,11 @@ LEDGER = "collection_name string, file_name string, file_hash string, processed_
 
 COMPANY_LEDGERS = f"company string, {LEDGER}"
 
+INGESTION_PLANS = """
+    name string, file_name string, file_hash string, status string, destination string, run_date timestamp_ntz"""
+
+INGESTION_MOVES = "name string, destination string, outcome string"
+
 DELIVERIES = "extract_id bigint, sheet string, payload string, extracted_at timestamp_ntz"
 
 ENVIRONMENTAL = """

@@ -5,7 +5,8 @@ marker of the same name exists in the table's `_done` folder. A table's rows are
 and the `append`s after it. Before the first `replace`, a plain `<table>.parquet` that other tools wrote takes
 its place. No stored file is ever changed or removed, so a DataFrame keeps its rows while the table moves on.
 
-Each table expects one writer at a time.
+Each table expects one writer at a time. As a safeguard, a write is refused if another job finished one since it
+began or, for a `replace`, since the table was last read.
 """
 
 from __future__ import annotations
@@ -48,29 +49,27 @@ class Table:
         self.folder = folder
         self._plain = plain
         self._markers = folder / "_done"
+        self._last_read: list[Write] | None = None
 
     def exists(self) -> bool:
         return bool(self.writes()) or self._plain.exists()
 
     def read(self, if_missing: str | StructType | None = None) -> DataFrame:
         """The current rows. A missing table raises, unless `if_missing` gives the schema of an empty one."""
-        writes = self.writes()
-        if writes:
-            return self._read(writes[-1], self._parts(writes))
-        if self._plain.exists():
-            return self.spark.read.parquet(self._plain.uri)
+        self._last_read = self.writes()
+        if rows := self._rows_after(self._last_read):
+            return rows
         if if_missing is None:
             raise FileNotFoundError(f"no table at {self.folder.uri} or {self._plain.uri}")
         return local_frame(self.spark, [], if_missing)
 
     def append(self, rows: DataFrame, tag: str | None = None, **notes: Any) -> DataFrame:
         """Add `rows`, matched by name to the table's columns, and return them as stored. Creates the table."""
-        if self.exists():
-            schema = self.read().schema
-            unknown = {name.lower() for name in rows.columns} - {name.lower() for name in schema.names}
+        if stored := self._rows_after(self.writes()):
+            unknown = {name.lower() for name in rows.columns} - {name.lower() for name in stored.columns}
             if unknown:
                 raise ValueError(f"{self.folder.uri} has no columns {sorted(unknown)}")
-            rows = rows.to(schema)
+            rows = rows.to(stored.schema)
         return self._write("append", rows, tag, notes)
 
     def replace(self, rows: DataFrame, tag: str | None = None, **notes: Any) -> DataFrame:
@@ -116,6 +115,11 @@ class Table:
         writes = self.writes()
         return (self._markers / writes[-1].name if writes else self._plain).modified()
 
+    def _rows_after(self, writes: list[Write]) -> DataFrame | None:
+        if writes:
+            return self._read(writes[-1], self._parts(writes))
+        return self.spark.read.parquet(self._plain.uri) if self._plain.exists() else None
+
     def _parts(self, writes: list[Write]) -> list[SharedPath]:
         parts = []
         for write in reversed(writes):
@@ -131,15 +135,19 @@ class Table:
     def _write(self, mode: str, rows: DataFrame, tag: str | None, notes: dict[str, Any]) -> DataFrame:
         if tag is not None and not re.fullmatch(r"[\w-]+", tag):
             raise ValueError(f"a tag may hold only letters, digits, '_' and '-': {tag!r}")
-        earlier = self.writes()
-        write = next((write for write in earlier if write.tag == tag), None)
-        if write is None:
-            attempt = uuid4().hex[:12]
-            write = Write(f"{len(earlier) + 1:08d}", mode, tag or attempt, attempt)
-            rows.write.parquet((self.folder / write.name).uri)
-            if self.writes() != earlier:
-                raise RuntimeError(f"another job wrote to {self.folder.uri} meanwhile; this write was not applied")
-            self._finish(write, {**notes, "schema": rows.schema.jsonValue()})
+        if tag and (stored := self.written(tag)):
+            return stored
+
+        builds_on_read = mode == "replace" and self._last_read is not None
+        earlier = self._last_read if builds_on_read else self.writes()
+        attempt = uuid4().hex[:12]
+        write = Write(f"{len(earlier) + 1:08d}", mode, tag or attempt, attempt)
+        rows.write.parquet((self.folder / write.name).uri)
+        if self.writes() != earlier:
+            raise RuntimeError(f"another job wrote to {self.folder.uri} meanwhile; this write was not applied")
+        self._finish(write, {**notes, "schema": rows.schema.jsonValue()})
+        if self._last_read == earlier:
+            self._last_read = [*earlier, write]
         return self.rows_of(write)
 
     def _finish(self, write: Write, notes: dict[str, Any]) -> None:

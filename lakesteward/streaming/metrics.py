@@ -59,7 +59,9 @@ def revised_figures(warehouse: Warehouse, measure: str) -> KeyedTable:
     return KeyedTable(warehouse.table(f"{measure}_revisions"), REPORT_KEY, schema)
 
 
-def track_revisions(versions: DataFrame, warehouse: Warehouse, measure: str, every: str | None = None) -> StreamingQuery:
+def track_revisions(
+    versions: DataFrame, warehouse: Warehouse, measure: str, every: str | None = None
+) -> StreamingQuery:
     """Keep the keys whose two newest distinct rows differ in `measure`, and withdraw those that no longer do.
 
     Only those two rows are remembered for each key. Each batch ranks its own rows together with them.
@@ -70,7 +72,7 @@ def track_revisions(versions: DataFrame, warehouse: Warehouse, measure: str, eve
     row = F.struct(*versions.columns)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        earlier = remembered.read().join(batch.select(*REPORT_KEY).distinct(), list(REPORT_KEY), "left_semi")
+        earlier = remembered.read(wanted=batch)
         candidates = batch.unionByName(earlier.select(F.inline(F.array_compact(F.array("newest", "second")))))
         pairs = (
             newest_two(candidates.distinct(), measure)
@@ -104,7 +106,7 @@ def track_financials(versions: DataFrame, warehouse: Warehouse, every: str | Non
         if not batch.where(~has_key).isEmpty():
             append_batch(keyless, batch.where(~has_key), batch_id)
         arrived = materialize(batch.where(has_key).groupBy(*REPORT_KEY).agg(F.max(version).alias("version")))
-        stored = current.read().join(arrived, list(REPORT_KEY), "left_semi").select(*REPORT_KEY, version.alias("stored"))
+        stored = current.read(wanted=arrived).select(*REPORT_KEY, version.alias("stored"))
         newer = F.col("stored").isNull() | (F.col("version") > F.col("stored"))
         winners = arrived.join(stored, list(REPORT_KEY), "left").where(newer)
         current.apply(winners.select(*REPORT_KEY, "version.*"), batch_id)

@@ -46,13 +46,15 @@ class KeyedTable:
             self.table.replace(self._live_entries())
         return stored.drop("_batch", "_live")
 
-    def read(self) -> DataFrame:
-        """The current rows."""
+    def read(self, wanted: DataFrame | None = None) -> DataFrame:
+        """The current rows; with `wanted`, only those of its non-null keys, which spares ranking the others."""
         empty = local_frame(self.table.spark, [], self.schema)
-        return self._live_entries().select(*empty.columns) if self.table.exists() else empty
+        return self._live_entries(wanted).select(*empty.columns) if self.table.exists() else empty
 
-    def _live_entries(self) -> DataFrame:
+    def _live_entries(self, wanted: DataFrame | None = None) -> DataFrame:
         entries = self.table.read()
+        if wanted is not None:
+            entries = entries.join(wanted.select(*self.keys).distinct(), list(self.keys), "left_semi")
         if len(self.table.parts()) > 1:
             newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_batch"))
             entries = entries.withColumn("_rank", F.row_number().over(newest_first)).where("_rank = 1").drop("_rank")

@@ -159,7 +159,8 @@ def test_emissions_model_with_little_to_learn_from(spark, warehouse, carbon_by_r
 def test_suggestions_follow_the_classified_tables(spark, data_dir):
     labels, unlabelled = defaultdict(set), {}
     for table in read(spark, data_dir, "table_metadata").collect():
-        fields = frozenset(entry[0].lower() for entry in table["schema_columns"] or [] if entry and entry[0] is not None)
+        entries = filter(None, table["schema_columns"] or [])
+        fields = frozenset(name.lower() for name, _ in entries if name is not None)
         if table["name"] in TABLE_CLASSES:
             labels[fields].add(TABLE_CLASSES[table["name"]])
         else:

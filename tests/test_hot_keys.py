@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from lakesteward.operators import skew
 from lakesteward.operators.frames import local_frame
 from lakesteward.operators.graphs import connected_components, nearest_labelled
+from lakesteward.operators.intervals import version_at
 from lakesteward.operators.ordered import OrderedGroups, following, group_sum, last_known, previous, running_sum
 from lakesteward.operators.skew import HotKeys, lookup
 from tests.comparison import assert_same_rows
@@ -89,6 +90,22 @@ def test_small_keys_are_left_whole(rows):
     assert sorted(HotKeys.of(rows, ["key"]).pieces.values()) == [12, 32]
 
 
+def test_version_at_equals_a_search_through_all_intervals(spark):
+    chance = random.Random(6)
+    starts = [(chance.choice([1, 1, 1, None, 2]), chance.randrange(400), chance.randrange(2)) for _ in range(300)]
+    intervals = [(key, start, start + chance.choice([-1, 0, 1, 1, 2, 3, 9, 30]), size) for key, start, size in starts]
+    intervals += [(2, 300, None, 0), *((3, 200 - depth, 200 + depth, 0) for depth in range(70))]
+    points = [(key, time) for key in (1, 2, 3, 4, None) for time in range(440)]
+
+    def search(key: int | None, time: int) -> tuple:
+        covering = [(start, size) for group, start, end, size in intervals if group == key and start <= time < end]
+        return max(covering, default=(None, None))
+
+    spans = local_frame(spark, intervals, "key int, valid_from int, valid_to int, size int")
+    found = version_at(local_frame(spark, points, "key int, time int"), "time", spans, ["key"], ["size"])
+    assert_same_rows(found.select("key", "time", "version.*"), [(*point, *search(*point)) for point in points])
+
+
 def test_components_equal_a_flood_fill(spark):
     chance = random.Random(4)
     memberships = [(f"chain {link}", f"c{link + step}") for link in range(150) for step in (0, 1)]

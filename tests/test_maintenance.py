@@ -110,7 +110,8 @@ def test_restart_ends_like_an_unbroken_run(filled, table):
 @pytest.mark.parametrize("settings", [SETTINGS, replace(SETTINGS, gate_table="absent")])
 def test_failed_gate_changes_only_the_log(filled, settings):
     stored, later = files_below(filled.root), NOW.replace(year=2027)
-    assert_same_rows(run_maintenance(filled, later, settings), [("maint_20270301_000000", later, 0, 0, 0, 0, 2, "failed")])
+    logged = run_maintenance(filled, later, settings)
+    assert_same_rows(logged, [("maint_20270301_000000", later, 0, 0, 0, 0, 2, "failed")])
     assert {name: data for name, data in files_below(filled.root).items() if LOG_TABLE not in name} == stored
 
 

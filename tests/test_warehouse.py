@@ -77,11 +77,21 @@ def test_append_matches_columns_by_name_and_refuses_unknown_ones(spark, warehous
         table.append(spark.sql("SELECT 3L AS id, 'c' AS label, 0 AS extra"))
 
 
-def test_write_is_refused_if_another_came_between(spark, warehouse):
+def test_replace_does_not_drop_rows_appended_since_the_read(spark, warehouse):
+    table = warehouse.table("numbers")
+    table.append(spark.range(2))
+    cleaned = table.read().distinct()
+    warehouse.table("numbers").append(spark.range(5, 6))
+    with pytest.raises(RuntimeError, match="another job"):
+        table.replace(cleaned)
+    assert ids(table.replace(table.read().distinct())) == [0, 1, 5]
+
+
+def test_write_is_refused_if_another_finishes_during_it(spark, warehouse):
     table, rows = warehouse.table("numbers"), spark.range(3)
 
     def write_while_another_job_does(path: str) -> None:
-        table.append(spark.range(5, 6))
+        warehouse.table("numbers").append(spark.range(5, 6))
         rows.write.parquet(path)
 
     with pytest.raises(RuntimeError, match="another job"):
