@@ -64,6 +64,13 @@ def scatter(rows: DataFrame) -> Column:
     return F.xxhash64(F.spark_partition_id(), *(rows[name] for name in rows.columns))
 
 
+def cluster_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Bring the rows of each key into one partition, or those of a hot key into several."""
+    hot = HotKeys.of(rows, keys)
+    salt = F.pmod(scatter(rows), hot.pieces_of_row()) if hot.pieces else F.lit(0)
+    return rows.withColumn("_salt", salt).repartition(task_count(rows.sparkSession), *keys, "_salt").drop("_salt")
+
+
 def lookup(
     rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "left", hot: HotKeys | None = None
 ) -> DataFrame:

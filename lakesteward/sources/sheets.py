@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StringType, StructField, StructType
 
+from lakesteward.operators.skew import cluster_by
+
 SHEET_COLUMN = "sheet"
 
 # The rows that fit below the header of a worksheet.
@@ -39,7 +41,7 @@ def write_sheets(rows: DataFrame, folder: str) -> None:
     A large sheet is written by several tasks, into files that each fit a worksheet and have a header.
     """
     flat = [F.col(field.name) if _is_flat(field) else F.to_json(field.name).alias(field.name) for field in rows.schema]
-    writer = rows.select(*flat).hint("rebalance", SHEET_COLUMN).write.partitionBy(SHEET_COLUMN)
+    writer = cluster_by(rows.select(*flat), [SHEET_COLUMN]).write.partitionBy(SHEET_COLUMN)
     writer.options(maxRecordsPerFile=_ROWS_PER_FILE, **_DIALECT).csv(folder)
 
 

@@ -20,7 +20,7 @@ NOTES = "hash string, company string, note string"
 ONLY_NOTES = Settings(metric_tables=("notes",))
 
 
-def test_every_sheet_reads_back_as_its_companys_distinct_rows(spark, awkward_dir):
+def test_every_sheet_reads_back_as_its_companys_distinct_rows(spark, awkward_dir, split_hot_keys):
     tables, database = read_all(spark, awkward_dir), connect(awkward_dir)
     sheets = ingestion.export_company_metrics(spark, awkward_dir).collect()
     for company, table, row_count, report_count, location in sheets:
