@@ -24,19 +24,23 @@ STATEMENT = "struct<year: bigint, measure: string, value: double, currency: stri
 
 SHEET_MEASURES = {"Environmental": MEASURES["environmental"], "Financials": MEASURES["financials"]}
 
-# For each measure: the words that must come before its figure, if any, and the unit that must follow it.
+_TONNES = r"(?:t|tonnes?|tons?)"
 _MILLIONS = r"(?:[a-z]{3}\h)?(?:millions?|m)\b|(?-i:M[A-Z]{3})\b"
-_CUES = {
-    "carbon_emissions": ("", r"(?:t|tonnes?|tons?)\h*(?:of\h|de\h)?CO2"),
-    "energy_mwh": ("", r"MWh"),
-    "water_m3": (r"water|\beau\b", r"m3|m³|cubic met"),
-    "renewable_pct": (r"renewable|renouvelable", r"%"),
-    "revenue": (r"revenue|turnover|chiffre d['’]affaires", _MILLIONS),
-    "net_income": (r"net income|net profit|résultat net", _MILLIONS),
-    "total_assets": (r"total assets|total de l['’]actif", _MILLIONS),
-}
+
+# A measure, the words that must come before its figure, if any, and the unit that must follow it.
+_CUES = (
+    ("carbon_emissions", "", rf"{_TONNES}\h*(?:of\h|de\h)?CO2"),
+    ("carbon_emissions", r"emitted|[eé]missions", rf"{_TONNES}\b(?!\h(?:of|de)\b)"),
+    ("energy_mwh", "", r"MWh"),
+    ("water_m3", r"water|\beau\b", r"m3|m³|cubic met"),
+    ("renewable_pct", r"renewable|renouvelable", r"%"),
+    ("revenue", r"revenue|turnover|chiffre d['’]affaires", _MILLIONS),
+    ("net_income", r"net income|net profit|résultat net", _MILLIONS),
+    ("total_assets", r"total assets|total de l['’]actif", _MILLIONS),
+)
+_ANY_UNIT = "|".join(dict.fromkeys(unit for _, _, unit in _CUES))
 _FIGURE = r"(?<![\w.,])-?(?:\d{1,3}(?:[\h,.]\d{3})+|\d+)(?:[.,]\d+)?"
-_YEAR = r"(?<![\d.,])(?:19|20)\d\d(?![.,]?\d)"
+_YEAR = rf"(?iu)(?<![\d.,])(?:19|20)\d\d(?![.,]?\d|\h*(?:{_ANY_UNIT}))"
 _CURRENCY = r"(?<=\b|\bM)(?:EUR|USD|GBP|CHF|JPY|CNY|CAD|AUD|SEK|DKK|NOK)\b"
 
 PROMPT = (
@@ -51,10 +55,10 @@ def read_by_rules(pages: DataFrame) -> DataFrame:
     lines = pages.select("file_hash", "page_number", F.posexplode(F.split("page_text", "\n")).alias("position", "line"))
     lines, is_table_row = lines.where(F.col("line").rlike("[0-9]")), F.col("line").contains("|")
     prose = lines.where(~is_table_row).withColumn("sentence", F.explode(F.split("line", r"(?<=[.;])\h+")))
-    found = F.array_compact(F.array(*(_statement(measure, *cues) for measure, cues in _CUES.items())))
-    return stack([prose, _cells_as_sentences(lines.where(is_table_row))]).select(
-        "file_hash", "page_number", F.inline(found)
-    )
+    found = F.array_distinct(F.array_compact(F.array(*(_statement(*cue) for cue in _CUES))))
+    sentences = stack([prose, _cells_as_sentences(lines.where(is_table_row))])
+    dated = sentences.withColumn("year", F.regexp_substr("sentence", F.lit(_YEAR))).where(all_present("year"))
+    return dated.select("file_hash", "page_number", F.inline(found))
 
 
 def model_reader(
@@ -126,10 +130,8 @@ def as_deliveries(rows: DataFrame, as_of: datetime, sheets: Mapping[str, Sequenc
 def _statement(measure: str, words: str, unit: str) -> Column:
     """What `sentence` states about one measure; null if nothing."""
     sentence, pattern = F.col("sentence"), rf"(?iu)(?:{words or '^'}).*?({_FIGURE})\h*(?:{unit})"
-    any_unit = "|".join(dict.fromkeys(unit for _, unit in _CUES.values()))
-    year = F.regexp_substr(sentence, F.lit(rf"(?iu){_YEAR}(?!\h*(?:{any_unit}))"))
     currency = F.when(F.lit(unit == _MILLIONS), F.regexp_substr(sentence, F.lit(_CURRENCY)))
-    fields = F.struct(year, F.lit(measure), _plain_number(F.regexp_extract(sentence, pattern, 1)), currency)
+    fields = F.struct("year", F.lit(measure), _plain_number(F.regexp_extract(sentence, pattern, 1)), currency)
     return F.when(sentence.rlike(pattern), fields.try_cast(STATEMENT))
 
 

@@ -36,14 +36,14 @@ def version_at(
     spans = intervals.where(ends_after(end, start)).select(*keys, F.struct(start, *columns).alias("version"), end)
     hot = HotKeys.of(stack([points.select(*keys), spans.select(*keys)]), keys)
 
-    starts = spans.select(*keys, F.col("version.valid_from").alias(time), F.struct("version", end).alias("_start"))
+    starts = spans.select(*keys, F.col("version.valid_from").alias(time), F.struct(*_rank()).alias("_start"))
     fallbacks = _flatten(_overhanging(spans, keys, hot), keys).select(
         *keys, F.col("since").alias(time), F.struct("version").alias("_fallback")
     )
     is_point = F.col("_start").isNull() & F.col("_fallback").isNull()
     latest = F.when(ends_after(F.col("_latest.valid_to"), F.col(time)), F.col("_latest.version"))
     return (
-        OrderedGroups.of(stack([points, starts, fallbacks]), keys, [time, is_point], hot)
+        OrderedGroups.of(stack([points, starts, fallbacks]), keys, [time, is_point, "_start"], hot)
         .annotate(_latest=last_known(F.col("_start")), _older=last_known(F.col("_fallback")))
         .rows()
         .where(is_point)
@@ -51,11 +51,16 @@ def version_at(
     )
 
 
+def _rank() -> list[Column]:
+    """The order in which intervals take over from each other."""
+    return [F.col("version"), *nulls_last("valid_to")]
+
+
 def _overhanging(spans: DataFrame, keys: Sequence[str], hot: HotKeys) -> DataFrame:
     """The intervals that end later than the next in rank. Any other is hidden for good once the next starts."""
     next_end = F.col("after.valid_to")
     return materialize(
-        OrderedGroups.of(spans, keys, ["version", *nulls_last("valid_to")], hot)
+        OrderedGroups.of(spans, keys, _rank(), hot)
         .annotate(after=following("valid_to"))
         .rows()
         .where(next_end.isNotNull() & ends_after(F.col("valid_to"), next_end))

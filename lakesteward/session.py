@@ -20,6 +20,10 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A job repeats the same stages per table, pass and batch, and has more of them than Spark keeps compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every expression costs several JVM calls each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -98,7 +98,8 @@ def test_version_at_equals_a_search_through_all_intervals(spark):
     points = [(key, time) for key in (1, 2, 3, 4, None) for time in range(440)]
 
     def search(key: int | None, time: int) -> tuple:
-        covering = [(start, size) for group, start, end, size in intervals if group == key and start <= time < end]
+        started = [interval for interval in intervals if interval[0] == key and interval[1] <= time]
+        covering = [(start, size) for _, start, end, size in started if end is None or time < end]
         return max(covering, default=(None, None))
 
     spans = local_frame(spark, intervals, "key int, valid_from int, valid_to int, size int")
