@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import logging
 import pkgutil
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 from inspect import signature
 
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from lakesteward.config import DEFAULTS, Settings
 from lakesteward.functions.times import as_utc
+from lakesteward.operators.frames import local_frame
 from lakesteward.plans.cycle import run_cycle
 from lakesteward.plans.export import export_company_metrics
 from lakesteward.plans.governance import run_governance
@@ -22,7 +23,7 @@ from lakesteward.plans.loading import load_metrics
 from lakesteward.plans.maintenance import run_maintenance
 from lakesteward.plans.reports import read_new_reports
 from lakesteward.session import build_session
-from lakesteward.sources.lake import Lake
+from lakesteward.sources.lake import InventoryLake, Lake
 from lakesteward.sources.objects import ObjectStore
 from lakesteward.sources.scratch import scratch_scope
 from lakesteward.sources.warehouse import MAIN_DATASET, Warehouse
@@ -35,7 +36,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("lakesteward").setLevel(logging.INFO)
     with scratch_scope():
         result = args.run(build_session(args.master), args)
-        result.show(args.show, truncate=80)
+        result.show(args.show, truncate=False if args.run is _unused_folders else 80)
         is_job_verdict = args.run in (_ingest, _maintain)
         return int(is_job_verdict and not result.where(F.col("status").isin("failed", "partial")).isEmpty())
 
@@ -76,6 +77,13 @@ def _cycle(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return run_cycle(_lake(spark, args), _warehouse(spark, args), as_utc(args.as_of).date(), args.config)
 
 
+def _unused_folders(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """List the dataset's superseded and unfinished table versions, which you may delete."""
+    warehouse = _warehouse(spark, args)
+    folders = [(uri,) for name in warehouse.table_names() for uri in warehouse.table(name).unused_folders()]
+    return local_frame(spark, folders, "folder string")
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a query of lakesteward.queries on a folder of Parquet tables."""
     query = pkgutil.resolve_name(f"lakesteward.queries.{args.name}")
@@ -88,8 +96,11 @@ def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
 
 
 def _lake(spark: SparkSession, args: argparse.Namespace) -> Lake:
-    attributes = spark.read.parquet(args.attributes) if args.attributes else None
-    return Lake(spark, ObjectStore(args.lake, args.remover), attributes)
+    store = ObjectStore(args.lake, args.remover)
+    if args.inventory:
+        path, taken_at = args.inventory
+        return InventoryLake(spark, store, spark.read.parquet(path), datetime.fromisoformat(taken_at))
+    return Lake(spark, store, spark.read.parquet(args.attributes) if args.attributes else None)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -108,7 +119,9 @@ def _parser() -> argparse.ArgumentParser:
 
     lake_job = argparse.ArgumentParser(add_help=False, parents=[job])
     lake_job.add_argument("--lake", required=True, help="root folder or URI of the lake")
-    lake_job.add_argument("--attributes", help="Parquet table of the objects' true sizes and creation times")
+    listing = lake_job.add_mutually_exclusive_group()
+    listing.add_argument("--attributes", help="Parquet table of the objects' true sizes and creation times")
+    listing.add_argument("--inventory", nargs=2, metavar=("PATH", "TAKEN_AT"), help="such a table, instead of listing")
     lake_job.add_argument(
         "--remover", type=pkgutil.resolve_name, metavar="MODULE:FUNCTION", help="your function that deletes an object"
     )
@@ -116,7 +129,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="lakesteward", description="Keep a report lake and its warehouse in order.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(name: str, run, options: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    def command(name: str, run: Callable, options: argparse.ArgumentParser) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=[options])
         subparser.set_defaults(run=run)
         return subparser
@@ -128,6 +141,7 @@ def _parser() -> argparse.ArgumentParser:
     command("maintain", _maintain, job)
     command("govern", _govern, lake_job).add_argument("--dry-run", action="store_true", help="delete nothing")
     command("cycle", _cycle, lake_job)
+    command("unused-folders", _unused_folders, job)
     query = command("query", _query, common)
     query.add_argument("name", help="module and function, such as revisions.detect_revisions")
     query.add_argument("--data-dir", required=True, help="folder of <table>.parquet tables")

@@ -9,6 +9,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakesteward.config import REPORT_KEY
 from lakesteward.functions.names import company_key
 from lakesteward.functions.times import as_utc, days, instant
 from lakesteward.functions.values import UNAVAILABLE, all_present, is_positive, is_usable
@@ -128,6 +129,39 @@ def fiscal_year_coverage(fiscal_years: DataFrame, company_ledgers: DataFrame, as
     )
 
 
+def verify_figures(stated: DataFrame, table: DataFrame, measure: str) -> DataFrame:
+    """Compare each figure `stated` in a report's text with the newest usable one that `table` holds for it.
+
+    `status` is `confirmed`; `superseded` if only an older version agrees; `contradicted`; or `not_loaded`.
+    """
+    versions = (
+        table.where(all_present(*REPORT_KEY) & is_usable(F.col(measure)))
+        .groupBy(*REPORT_KEY, F.col(measure).alias("value"))
+        .agg(F.max("processed_at").alias("processed_at"), F.lit(True).alias("is_loaded"))
+    )
+    claims = stated.where(all_present(measure)).select(
+        *REPORT_KEY, F.col(measure).alias("value"), F.lit(True).alias("is_stated")
+    )
+    status = (
+        F.when(F.col("loaded_value").isNull(), "not_loaded")
+        .when(F.col("loaded_value") == F.col("stated_value"), "confirmed")
+        .when(F.col("ever_agreed"), "superseded")
+        .otherwise("contradicted")
+    )
+    return (
+        versions.join(claims, [*REPORT_KEY, "value"], "full")
+        .groupBy(F.lit(measure).alias("measure"), *REPORT_KEY)
+        .agg(
+            F.max(F.when(F.col("is_stated"), F.col("value"))).alias("stated_value"),
+            F.max(F.when(F.col("is_loaded"), F.struct("processed_at", "value")))["value"].alias("loaded_value"),
+            F.bool_or(F.col("is_stated") & F.col("is_loaded")).alias("ever_agreed"),
+        )
+        .where(all_present("stated_value"))
+        .withColumn("status", status)
+        .drop("ever_agreed")
+    )
+
+
 def flag_unit_errors(table: DataFrame, measure: str, factor: float = 100, min_rows: int = 3) -> DataFrame:
     """The distinct rows whose figure is more than `factor` times off the median of their company and year."""
     value, keys = F.col(measure), ["company_key", "year"]

@@ -19,12 +19,15 @@ from lakesteward.operators.frames import task_count
 HOT_ROWS_SETTING = "spark.lakesteward.hotKeyRows"
 DEFAULT_HOT_ROWS = 20_000
 
-# Only this many keys are split. Any other holds less than a thousandth of the rows and is processed whole.
+# Only this many keys are split. Any other holds about a thousandth of the rows at most, and stays whole.
 MAX_HOT_KEYS = 1_000
 
 # Pieces are hashed to tasks, so a few per task even out collisions.
 PIECES_PER_TASK = 4
 
+# Key sizes are estimated from enough rows to meet a key on the threshold this often.
+_HITS_PER_HOT_KEY = 400
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -38,18 +41,19 @@ class HotKeys:
 
     @classmethod
     def of(cls, rows: DataFrame, columns: Sequence[str], at_most: int | None = None) -> HotKeys:
-        """Count the rows per key, in one job that reads only the key columns.
+        """Estimate the rows per key, in one job that reads only the key columns and shuffles few of them.
 
         The job is skipped if `at_most`, a known bound on the rows of any key, shows that none is hot.
         """
         spark = rows.sparkSession
-        threshold = int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
-        if at_most is not None and at_most <= threshold:
+        hot_rows = int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
+        if at_most is not None and at_most <= hot_rows:
             return cls(tuple(columns), {})
-        large = rows.groupBy(F.xxhash64(*columns)).count().where(F.col("count") > threshold)
-        largest = large.orderBy(F.desc("count")).take(MAX_HOT_KEYS)
+        hot_hits = min(_HITS_PER_HOT_KEY, hot_rows)
+        hits = rows.select(*columns).sample(hot_hits / hot_rows, seed=0).groupBy(F.xxhash64(*columns)).count()
+        largest = hits.where(F.col("count") > hot_hits).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
         most_pieces = PIECES_PER_TASK * task_count(spark)
-        return cls(tuple(columns), {key: min(ceil(count / threshold), most_pieces) for key, count in largest})
+        return cls(tuple(columns), {key: min(ceil(count / hot_hits), most_pieces) for key, count in largest})
 
     def contains_row(self) -> Column:
         return F.xxhash64(*self.columns).isin(*self.pieces)

@@ -54,7 +54,8 @@ def load_metrics(warehouse: Warehouse, deliveries: DataFrame, targets: Sequence[
 
     fresh = deliveries.dropDuplicates(["extract_id"])
     if earlier := receipts.writes():
-        distribute(earlier[-1])
+        if earlier[-1].mode == "append":
+            distribute(earlier[-1])
         fresh = materialize(_unseen(fresh, receipts))
         if fresh.isEmpty():
             return receipts.read()

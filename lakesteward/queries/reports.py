@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from lakesteward.config import DEFAULTS
 from lakesteward.operators.documents import extract_pages, search_passages
+from lakesteward.operators.extraction import metric_rows
+from lakesteward.operators.frames import stack
+from lakesteward.operators.quality import verify_figures
 from lakesteward.plans import reports
 from lakesteward.queries.inputs import incoming_reports, open_warehouse, read
 from lakesteward.sources.scratch import materialize
@@ -14,8 +17,7 @@ from lakesteward.sources.scratch import materialize
 
 def extract_report_text(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The text of every page of every distinct report in the lake; an unreadable file has one row, page 0."""
-    files = read(spark, data_dir, "lake_objects").where(F.col("name").endswith(DEFAULTS.report_suffix))
-    return reports.store_pages(open_warehouse(spark, data_dir, out_dir), extract_pages(files))
+    return reports.store_pages(open_warehouse(spark, data_dir, out_dir), _all_pages(spark, data_dir))
 
 
 def index_report_vectors(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -40,6 +42,17 @@ def extract_report_metrics(spark: SparkSession, data_dir: str, out_dir: str | No
     return reports.extract_metrics(open_warehouse(spark, data_dir, out_dir), _new_pages(spark, data_dir))
 
 
+def verify_loaded_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every carbon and revenue figure that a report in the lake states, and whether the warehouse agrees with it."""
+    stated = materialize(metric_rows(materialize(_all_pages(spark, data_dir))))
+    checked = {"environmental": "carbon_emissions", "financials": "revenue"}
+    return stack(verify_figures(stated, read(spark, data_dir, name), measure) for name, measure in checked.items())
+
+
+def _all_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return extract_pages(read(spark, data_dir, "lake_objects").where(F.col("name").endswith(DEFAULTS.report_suffix)))
+
+
 def _new_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     # Known reports are dropped after parsing, which shuffles their text rather than their bytes.
     known = read(spark, data_dir, "file_hashes").select("file_hash").distinct()

@@ -85,6 +85,10 @@ class Table:
         """All finished writes, oldest first."""
         return [Write(*name.split(".")) for name in self._markers.children()]
 
+    def appends(self) -> list[Write]:
+        """The finished appends, oldest first."""
+        return [write for write in self.writes() if write.mode == "append"]
+
     def find(self, tag: str | None) -> Write | None:
         """The finished write with this tag."""
         return next((write for write in self.writes() if write.tag == tag), None)

@@ -16,7 +16,7 @@ def job(spark, small_dir, tmp_path) -> list[str]:
     return ["--warehouse", f"{tmp_path}/warehouse", "--plain-dir", small_dir, "--as-of", "2026-03-01T01:00+01:00"]
 
 
-def test_a_days_commands(spark, job, folder, small_dir, tmp_path):
+def test_a_days_commands(spark, job, folder, small_dir, tmp_path, capsys):
     (tmp_path / "settings.toml").write_text('metric_tables = ["financials"]\n[retention_days]\nincoming = 3\n')
     folder.put("incoming/new.pdf", pdf(drawing("Acme", "In 2025 we emitted 2 tonnes.")), ago(days=1))
     folder.put("incoming/stale.txt", b"old", ago(days=4))
@@ -30,6 +30,11 @@ def test_a_days_commands(spark, job, folder, small_dir, tmp_path):
     assert list(folder.contents()) == ["processed/pdfs/2026/03/01/new.pdf"]
     assert main(["export", *lake_job]) == 0
 
+    inventory = ["--inventory", f"{small_dir}/lake_objects.parquet", "2026-03-01"]
+    assert main(["govern", *lake_job, "--dry-run", *inventory]) == 0
+    assert main(["unused-folders", *job]) == 0
+    assert f"{tmp_path}/warehouse/Reports/data_catalog/00000001.replace" in capsys.readouterr().out
+
     logged = Warehouse(spark, f"{tmp_path}/warehouse").read("maintenance_log").first()
     assert (logged["run_id"], logged["tables_checked"]) == ("maint_20260301_000000", 1)
 

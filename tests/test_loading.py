@@ -52,6 +52,12 @@ def test_each_delivery_is_loaded_or_quarantined_once(warehouse, deliveries):
     assert_loaded(warehouse)
 
 
+def test_merging_the_receipts_files_loads_nothing_again(warehouse, deliveries):
+    warehouse.table(RECEIPTS_TABLE).replace(load_metrics(warehouse, deliveries))
+    load_metrics(warehouse, deliveries)
+    assert_loaded(warehouse)
+
+
 @pytest.mark.parametrize("table", [RECEIPTS_TABLE, "financials", QUARANTINE_TABLE])
 def test_stopped_load_is_finished_by_the_next(warehouse, deliveries, table):
     with killed_while_writing(table):
