@@ -22,6 +22,7 @@ from lakesteward.plans.ingestion import run_ingestion
 from lakesteward.plans.loading import load_metrics
 from lakesteward.plans.maintenance import run_maintenance
 from lakesteward.plans.reports import read_new_reports
+from lakesteward.queries import all_queries
 from lakesteward.session import build_session
 from lakesteward.sources.lake import InventoryLake, Lake
 from lakesteward.sources.objects import ObjectStore
@@ -31,7 +32,10 @@ from lakesteward.sources.warehouse import MAIN_DATASET, Warehouse
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and show its result. Returns 1 if a job reports a failed or partial step, else 0."""
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if (args.run is _cycle or (args.run is _govern and not args.dry_run)) and args.remover is None:
+        parser.error("applying retention needs --remover; to only see its effect, use govern --dry-run")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("lakesteward").setLevel(logging.INFO)
     with scratch_scope():
@@ -86,11 +90,18 @@ def _unused_folders(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a query of lakesteward.queries on a folder of Parquet tables."""
-    query = pkgutil.resolve_name(f"lakesteward.queries.{args.name}")
+    query = all_queries()[args.name]
     options = {name: value for name in signature(query).parameters if (value := vars(args).get(name))}
     return query(spark, **options)
 
 
+def _settings(path: str) -> Settings:
+    try:
+        return Settings.from_toml(path)
+    except (OSError, TypeError, ValueError) as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+
+
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
     return Warehouse(spark, args.warehouse, args.dataset, args.plain_dir)
 
@@ -112,7 +123,7 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("--warehouse", required=True, help="root folder or URI of the warehouse")
     job.add_argument("--dataset", default=MAIN_DATASET)
     job.add_argument("--plain-dir", help="folder of the <table>.parquet tables that the dataset starts from")
-    job.add_argument("--config", type=Settings.from_toml, default=DEFAULTS, help="TOML file of settings")
+    job.add_argument("--config", type=_settings, default=DEFAULTS, help="TOML file of settings")
     job.add_argument(
         "--as-of", type=datetime.fromisoformat, default=datetime.now(UTC), help="the run's time; repeat it to resume"
     )
@@ -143,7 +154,7 @@ def _parser() -> argparse.ArgumentParser:
     command("cycle", _cycle, lake_job)
     command("unused-folders", _unused_folders, job)
     query = command("query", _query, common)
-    query.add_argument("name", help="module and function, such as revisions.detect_revisions")
+    query.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="one of: %(choices)s")
     query.add_argument("--data-dir", required=True, help="folder of <table>.parquet tables")
     query.add_argument("--out-dir", help="where a query that writes tables keeps them")
     query.add_argument("--as-of", type=datetime.fromisoformat, help="reporting time of a dated query")

@@ -4,7 +4,24 @@ The folder is only read. A query that writes tables puts them in a warehouse at
 folder below `spark.checkpoint.dir`. Given the same `out_dir` again, it continues from what it left there.
 """
 
+import pkgutil
+from collections.abc import Callable
+from importlib import import_module
 from importlib.resources import files
+from inspect import getmembers, isfunction
+
+from pyspark.sql import DataFrame
+
+
+def all_queries() -> dict[str, Callable[..., DataFrame]]:
+    """Every query of this package, by name."""
+    names = [module.name for module in pkgutil.iter_modules(__spec__.submodule_search_locations)]
+    return {
+        name: function
+        for module in (import_module(f"{__name__}.{name}") for name in names if name != "inputs")
+        for name, function in getmembers(module, isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
 
 
 def duckdb_sql(name: str) -> str:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from lakesteward import schemas
 from lakesteward.plans.loading import Target
 from lakesteward.queries.inputs import AS_OF, open_warehouse, table_path
+from lakesteward.sources.warehouse import Warehouse
 from lakesteward.streaming import files, metrics
 from lakesteward.streaming.runner import read_arrivals
 
@@ -26,17 +27,11 @@ def ingestion_stream(
 ) -> DataFrame:
     """Record arriving reports with unseen content in the ledger, and list the digests added so far."""
     warehouse = open_warehouse(spark, data_dir, out_dir)
-    ledger = warehouse.table(schemas.LEDGER_TABLE)
-    starting_ledger = open_warehouse(spark, data_dir).table(schemas.LEDGER_TABLE).read(if_missing=schemas.LEDGER)
     objects = _stream(spark, data_dir, "lake_objects", schemas.LAKE_OBJECTS)
     files.register_arrivals(objects, warehouse, clock=lambda: as_of).awaitTermination()
-    return (
-        ledger.read(if_missing=schemas.LEDGER)
-        .where(F.col("file_hash").isNotNull())
-        .groupBy("file_hash")
-        .agg(F.min("collection_name").alias("collection_name"), F.min("file_name").alias("file_name"))
-        .join(starting_ledger.select("file_hash").distinct(), "file_hash", "left_anti")
-    )
+    # Opened without the tables it started from, the warehouse shows only what was added to them.
+    added = Warehouse(spark, warehouse.root).table(schemas.LEDGER_TABLE).read(if_missing=schemas.LEDGER)
+    return added.groupBy("file_hash", "collection_name").agg(F.min("file_name").alias("file_name"))
 
 
 def stream_load_metrics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -43,6 +43,19 @@ def test_failed_gate_gives_exit_code_one(job):
     assert main(["maintain", *job, "--as-of", "2099-01-01"]) == 1
 
 
+def test_usage_mistakes_are_explained(job, tmp_path, capsys):
+    (tmp_path / "settings.toml").write_text('colection = "misspelt"')
+    mistakes = {
+        "--remover": ["govern", *job, "--lake", str(tmp_path)],
+        "colection": ["maintain", *job, "--config", f"{tmp_path}/settings.toml"],
+        "detect_revisions": ["query", "unknown", "--data-dir", str(tmp_path)],
+    }
+    for hint, arguments in mistakes.items():
+        with pytest.raises(SystemExit):
+            main(arguments)
+        assert hint in capsys.readouterr().err
+
+
 def test_query_is_printed(spark, small_dir, capsys):
-    assert main(["query", "quality.quality_gates", "--data-dir", small_dir, "--as-of", "2099-01-01"]) == 0
+    assert main(["query", "quality_gates", "--data-dir", small_dir, "--as-of", "2099-01-01"]) == 0
     assert "false" in capsys.readouterr().out
