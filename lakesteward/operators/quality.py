@@ -16,6 +16,7 @@ from lakesteward.functions.values import UNAVAILABLE, all_present, is_positive,
 from lakesteward.operators.frames import stack
 from lakesteward.operators.ordered import exact_quantiles
 from lakesteward.operators.skew import HotKeys, lookup
+from lakesteward.sources.scratch import materialize
 
 
 def is_recent_year(year: Column, as_of: datetime, lag_years: int = 1) -> Column:
@@ -163,14 +164,18 @@ def verify_figures(stated: DataFrame, table: DataFrame, measure: str) -> DataFra
 
 
 def flag_unit_errors(table: DataFrame, measure: str, factor: float = 100, min_rows: int = 3) -> DataFrame:
-    """The distinct rows whose figure is more than `factor` times off the median of their company and year."""
-    value, keys = F.col(measure), ["company_key", "year"]
+    """The distinct rows whose figure is more than `factor` times off the median of their company and year.
+
+    That needs a group whose extremes are as far apart, so the others are dropped before medians are taken.
+    """
+    value, median, keys = F.col(measure), F.col("median_value"), ["company_key", "year"]
     counted = table.where(all_present("company", "year") & is_positive(value)).withColumn(
         "company_key", company_key(F.col("company"))
     )
+    ranges = counted.groupBy(*keys).agg((F.max(value) > F.min(value) * factor).alias("is_wide"))
     hot = HotKeys.of(counted, keys)
-    figures = counted.distinct().select(*keys, "hash", "processed_at", measure)
+    suspects = lookup(counted, materialize(ranges.where("is_wide").select(*keys)), keys, "left_semi", hot)
+    figures = materialize(suspects.distinct().select(*keys, "hash", "processed_at", measure))
     medians = exact_quantiles(figures, keys, measure, {"median_value": Fraction(1, 2)}, hot)
     compared = lookup(figures, medians.where(F.col("n") >= min_rows).drop("n"), keys, "inner", hot)
-    median = F.col("median_value")
     return compared.where((value > median * factor) | (value * factor < median))

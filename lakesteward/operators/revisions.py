@@ -56,10 +56,26 @@ def detect_revisions(table: DataFrame, measure: str, keys: Sequence[str] = REPOR
 
 
 def detect_revisions_per_measure(table: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """`detect_revisions` for several measures in one pass, each judged alone."""
-    figures = [F.col(name).cast("double").alias(name) for name in measures]
-    versions = table.distinct().unpivot([*REPORT_KEY, "processed_at"], figures, "measure", "figure")
-    return compare_newest(versions, "figure", ["measure", *REPORT_KEY])
+    """`detect_revisions` for several measures in one pass, each judged alone.
+
+    Whatever the measure, a key's first two rows are among those that rank first or second by load time, so only
+    these are split up by measure. A hot key skips that shortcut, since any number of its rows may tie.
+    """
+    figures = F.array(
+        *(F.struct(F.lit(name).alias("measure"), F.col(name).cast("double").alias("figure")) for name in measures)
+    )
+
+    def compare(versions: DataFrame) -> DataFrame:
+        by_measure = versions.select(*REPORT_KEY, "processed_at", F.inline(figures))
+        return compare_newest(by_measure, "figure", ["measure", *REPORT_KEY])
+
+    keyed = table.where(all_present(*REPORT_KEY))
+    hot = HotKeys.of(keyed, REPORT_KEY)
+    recency = F.rank().over(Window.partitionBy(*REPORT_KEY).orderBy(F.desc_nulls_last("processed_at")))
+    # One shuffle by key serves the removal of repeats and both rankings.
+    ordinary = keyed.where(~hot.contains_row()).repartition(*REPORT_KEY).distinct().withColumn("_recency", recency)
+    found = compare(ordinary.where(F.col("_recency") <= 2))
+    return found.unionByName(compare(keyed.where(hot.contains_row()).distinct())) if hot.pieces else found
 
 
 def apply_scd1(

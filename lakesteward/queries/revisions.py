@@ -10,7 +10,8 @@ from lakesteward.config import MEASURES
 from lakesteward.operators import facts, revisions
 from lakesteward.operators.frames import stack_named
 from lakesteward.plans.maintenance import overwrite_revisions
-from lakesteward.queries.inputs import AS_OF, open_warehouse, read, read_all
+from lakesteward.queries.inputs import AS_OF, open_warehouse, read
+from lakesteward.session import concurrently
 
 CARBON = "carbon_emissions"
 
@@ -25,8 +26,11 @@ def detect_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detect_revisions_all_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revisions of every environmental, financial and social measure."""
-    tables = read_all(spark, data_dir, YEARLY_TABLES)
-    return stack_named({name: revisions.detect_revisions_per_measure(tables[name], MEASURES[name]) for name in tables})
+
+    def detect(name: str) -> tuple[str, DataFrame]:
+        return name, revisions.detect_revisions_per_measure(read(spark, data_dir, name), MEASURES[name])
+
+    return stack_named(dict(concurrently(spark, detect, YEARLY_TABLES)))
 
 
 def apply_scd1(spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: datetime = AS_OF) -> DataFrame:

@@ -41,7 +41,7 @@ class KeyedTable:
         """
         live = F.lit(True) if keep is None else F.coalesce(keep, F.lit(False))
         entries = changes.withColumns({"_batch": F.lit(batch_id).cast("bigint"), "_live": live})
-        stored = append_batch(self.table, entries, batch_id)
+        stored = append_batch(self.table, entries if self.table.exists() else entries.where("_live"), batch_id)
         if len(self.table.parts()) > BATCHES_PER_FOLD:
             self.table.replace(self._live_entries())
         return stored.drop("_batch", "_live")
