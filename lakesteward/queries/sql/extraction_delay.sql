@@ -17,11 +17,14 @@ expected AS (
     SELECT *, unnest(['all_fiscal_years', 'financials', 'environmental', 'social_dei', 'sales_drinks']) AS table_name
     FROM registered
 ),
+waits AS (
+    SELECT *, epoch_us(loaded) - epoch_us(since) AS micros FROM expected LEFT JOIN loads USING (table_name, hash)
+),
 months AS (
     SELECT table_name, date_trunc('month', since)::DATE AS month_start, count(*) AS documents,
            count(loaded) AS extracted,
-           list_sort(list(floor((epoch_us(loaded) - epoch_us(since)) / 1e6)::BIGINT)) AS delays
-    FROM expected LEFT JOIN loads USING (table_name, hash) GROUP BY ALL
+           list_sort(list(micros // 1000000 - (micros % 1000000 < 0)::INT)) AS delays
+    FROM waits GROUP BY ALL
 )
 SELECT * EXCLUDE (delays), delays[(extracted + 1) // 2] AS median_seconds,
        delays[(extracted * 95 + 99) // 100] AS p95_seconds, delays[extracted] AS max_seconds
