@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakesteward.config import DEFAULTS, Settings
+from lakesteward.frames import local_frame
 from lakesteward.functions.times import as_utc
-from lakesteward.operators.frames import local_frame
 from lakesteward.plans.cycle import run_cycle
 from lakesteward.plans.export import export_company_metrics
 from lakesteward.plans.governance import run_governance

@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakesteward.config import REPORT_KEY
+from lakesteward.frames import local_frame
 from lakesteward.functions.names import company_key
 from lakesteward.functions.values import all_present, is_positive
-from lakesteward.operators.frames import local_frame
 from lakesteward.operators.skew import lookup
 from lakesteward.sources.warehouse import Table
 

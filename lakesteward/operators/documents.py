@@ -11,9 +11,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakesteward.frames import local_frame, use_all_cores
 from lakesteward.functions.pdf import page_texts
 from lakesteward.functions.values import digest
-from lakesteward.operators.frames import local_frame, use_all_cores
 
 # Adds `embedding`, an array of floats of length 1, to rows that have a `passage`.
 Embedder = Callable[[DataFrame], DataFrame]

@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakesteward.config import MEASURES
+from lakesteward.frames import stack
 from lakesteward.functions.times import instant
 from lakesteward.functions.values import all_present
-from lakesteward.operators.frames import stack
 
 # Maps pages to rows of `file_hash`, `page_number` and the fields of STATEMENT.
 Reader = Callable[[DataFrame], DataFrame]

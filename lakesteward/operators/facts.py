@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakesteward.frames import stack
 from lakesteward.functions.names import company_key
 from lakesteward.functions.times import EPOCH, instant
 from lakesteward.functions.values import all_present, is_usable, nulls_last
-from lakesteward.operators.frames import stack
 
 
 def company_year_facts(financials: DataFrame, environmental: DataFrame, social: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakesteward.operators.frames import stack
+from lakesteward.frames import stack
 from lakesteward.operators.skew import HotKeys, lookup
 from lakesteward.sources.scratch import materialize
 

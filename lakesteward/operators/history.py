@@ -7,10 +7,10 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakesteward.frames import stack
 from lakesteward.functions.names import issuer
 from lakesteward.functions.times import days, instant, seconds_between
 from lakesteward.functions.values import all_present, nulls_last
-from lakesteward.operators.frames import stack
 from lakesteward.operators.intervals import ends_after, version_at
 from lakesteward.operators.ordered import OrderedGroups, following, previous, running_sum
 from lakesteward.operators.skew import HotKeys, lookup

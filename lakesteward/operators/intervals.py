@@ -13,8 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakesteward.frames import stack
 from lakesteward.functions.values import nulls_last
-from lakesteward.operators.frames import stack
 from lakesteward.operators.ordered import OrderedGroups, following, last_known, running_sum
 from lakesteward.operators.skew import HotKeys, lookup
 from lakesteward.sources.scratch import materialize

@@ -10,10 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakesteward.config import DEFAULTS, Settings
+from lakesteward.frames import per_table, stack, stack_named
 from lakesteward.functions.names import in_zone
 from lakesteward.functions.times import date_in, days, instant, month_start, seconds_between, whole_seconds
 from lakesteward.functions.values import all_of, all_present, nulls_last
-from lakesteward.operators.frames import per_table, stack, stack_named
 from lakesteward.operators.graphs import connected_components
 from lakesteward.operators.ingestion import reports_in, with_address
 from lakesteward.operators.ordered import exact_quantiles

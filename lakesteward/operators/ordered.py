@@ -13,7 +13,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from lakesteward.operators.frames import task_count
+from lakesteward.frames import task_count
 from lakesteward.operators.skew import PIECES_PER_TASK, HotKeys, scatter
 from lakesteward.sources.scratch import materialize
 
@@ -24,7 +24,12 @@ _EVERYTHING = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 @dataclass(frozen=True)
 class Running:
-    """A window function in the parts that a sliced group needs."""
+    """A window function in the parts that a sliced group needs.
+
+    `within` computes it over a window of rows. `summary` aggregates a slice, given its order column. `across`
+    turns those summaries, over a window of slices, into what a slice needs from the others. `combine` gives a
+    row's result from its value within the slice and that carried value.
+    """
 
     within: Callable[[WindowSpec], Column]
     summary: Callable[[Column], Column]

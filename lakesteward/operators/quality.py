@@ -10,10 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakesteward.config import REPORT_KEY
+from lakesteward.frames import stack
 from lakesteward.functions.names import company_key
 from lakesteward.functions.times import as_utc, days, instant
 from lakesteward.functions.values import UNAVAILABLE, all_present, is_positive, is_usable
-from lakesteward.operators.frames import stack
 from lakesteward.operators.ordered import exact_quantiles
 from lakesteward.operators.skew import HotKeys, lookup
 from lakesteward.sources.scratch import materialize

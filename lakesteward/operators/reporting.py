@@ -7,8 +7,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakesteward.frames import stack
 from lakesteward.functions.times import as_utc, instant
-from lakesteward.operators.frames import stack
 
 
 def governance_report(

@@ -9,11 +9,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakesteward.config import DEFAULTS, Settings
+from lakesteward.frames import local_frame, stack
 from lakesteward.functions.names import in_zone
 from lakesteward.functions.rules import retention_rule
 from lakesteward.functions.times import DAY_SECONDS, days, instant, periods_between
 from lakesteward.functions.values import all_present
-from lakesteward.operators.frames import local_frame, stack
 from lakesteward.operators.inventory import total_bytes
 from lakesteward.operators.skew import lookup
 

@@ -13,7 +13,7 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakesteward.operators.frames import task_count
+from lakesteward.frames import task_count
 
 # A key with more rows than this session setting is split over several tasks.
 HOT_ROWS_SETTING = "spark.lakesteward.hotKeyRows"

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakesteward.config import REPORT_KEY
+from lakesteward.frames import stack
 from lakesteward.functions.times import as_utc, date_in, instant
 from lakesteward.functions.values import all_present
-from lakesteward.operators.frames import stack
 from lakesteward.operators.skew import lookup
 
 # A snapshot is named `<dataset>_snapshots.<table>_snap_<YYYYMMDD>`.
@@ -69,17 +69,36 @@ def restore_keys(live: DataFrame, snapshot: DataFrame, damaged: DataFrame, taken
     )
 
 
-def snapshot_gaps(metadata: DataFrame, table_names: Iterable[str], as_of: datetime, old_days: int = 30) -> DataFrame:
-    """For each table with one of the names, in any dataset: its backup days, the holes and the old backups' size."""
-    today, day = as_utc(as_of).date(), F.col("day")
+def _listed_snapshots(metadata: DataFrame) -> DataFrame:
+    """The snapshots in a table listing, with their `day` and the `dataset` and `name` of the table they back up."""
     snapshots = metadata.where(F.col("dataset").endswith(DATASET_SUFFIX)).select(
+        "table_id",
         F.left("dataset", F.length("dataset") - len(DATASET_SUFFIX)).alias("dataset"),
         F.regexp_replace("name", _DATE_SUFFIX, "").alias("name"),
         date_in(F.col("name"), _DATE_SUFFIX).alias("day"),
         "size_bytes",
     )
+    return snapshots.where(all_present("day"))
+
+
+def expired_snapshots(metadata: DataFrame, as_of: datetime, old_days: int = 30) -> DataFrame:
+    """The snapshots older than `old_days` that are neither a table's newest nor the base of a clone."""
+    snapshots, source = _listed_snapshots(metadata), ["dataset", "name"]
+    newest = snapshots.groupBy(*source).agg(F.max("day").alias("newest_snapshot"))
+    old = snapshots.where(F.col("day") < as_utc(as_of).date() - timedelta(days=old_days))
+    return (
+        lookup(old, newest, source)
+        .where(F.col("day") < F.col("newest_snapshot"))
+        .join(metadata.select(F.col("base_table_id").alias("table_id")).distinct(), "table_id", "left_anti")
+        .select("table_id", F.col("day").alias("snapshot_day"), "newest_snapshot", "size_bytes")
+    )
+
+
+def snapshot_gaps(metadata: DataFrame, table_names: Iterable[str], as_of: datetime, old_days: int = 30) -> DataFrame:
+    """For each table with one of the names, in any dataset: its backup days, the holes and the old backups' size."""
+    today, day = as_utc(as_of).date(), F.col("day")
     coverage = (
-        snapshots.where(day.isNotNull())
+        _listed_snapshots(metadata)
         .groupBy("dataset", "name")
         .agg(
             F.count_distinct(day).alias("snapshot_days"),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lakesteward import schemas
 from lakesteward.config import DEFAULTS, Settings
-from lakesteward.operators.frames import stack
+from lakesteward.frames import stack
 from lakesteward.operators.ingestion import reports_in, select_new_files
 from lakesteward.operators.retention import find_expired
 from lakesteward.plans.governance import DELETIONS_TABLE, run_governance, run_tag, take_inventory

@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakesteward.config import DEFAULTS, Settings
+from lakesteward.frames import stack
 from lakesteward.functions.names import company_key
 from lakesteward.functions.times import as_utc
-from lakesteward.operators.frames import stack
 from lakesteward.operators.ingestion import dated_folder
+from lakesteward.operators.skew import cluster_by
 from lakesteward.session import concurrently
 from lakesteward.sources.lake import Lake
 from lakesteward.sources.scratch import materialize
@@ -33,7 +34,7 @@ def export_company_metrics(
 
     def export(name: str) -> DataFrame:
         rows, folder = materialize(warehouse.read(name).distinct()), f"{lake.store.uri}/{edition}/{name}"
-        write_sheets(rows.withColumn(SHEET_COLUMN, sheet_name(key)), folder)
+        write_sheets(cluster_by(rows.withColumn(SHEET_COLUMN, sheet_name(key)), [SHEET_COLUMN]), folder)
         return (
             rows.groupBy(key.alias("company_key"), F.lit(name).alias("table_name"))
             .agg(F.count("*").alias("exported_rows"), F.count_distinct("hash").alias("report_count"))

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from lakesteward import schemas
 from lakesteward.config import DEFAULTS, Settings
+from lakesteward.frames import local_frame, stack
 from lakesteward.functions.times import as_utc, instant
 from lakesteward.operators.catalog import build_catalog, classify_tables
-from lakesteward.operators.frames import local_frame, stack
 from lakesteward.operators.inventory import lake_totals, usage_by_prefix
 from lakesteward.operators.personal_data import count_scanned, find_personal_data, scan_verdicts
 from lakesteward.operators.reporting import governance_report
@@ -154,6 +154,7 @@ def purge_expired(
 
     summary = materialize(purge_summary(manifest, deleted, as_of, settings))
     for rule in summary.collect():
+        log.info("%s/: %d expired, %d deleted", rule["prefix"], rule["expired"], rule["deleted"])
         if rule["backlog_warning"]:
             log.warning("%d files in %s/ were deleted, perhaps without being ingested", rule["deleted"], rule["prefix"])
         if not dry_run and rule["deleted"] < rule["expired"]:

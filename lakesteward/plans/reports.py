@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 
 from lakesteward import schemas
 from lakesteward.config import DEFAULTS, Settings
+from lakesteward.frames import use_all_cores
 from lakesteward.operators.documents import Embedder, embed_words, extract_pages, split_passages
 from lakesteward.operators.extraction import Reader, as_deliveries, metric_rows, read_by_rules
-from lakesteward.operators.frames import use_all_cores
 from lakesteward.operators.ingestion import reports_in, select_new_contents
 from lakesteward.plans.loading import load_metrics
 from lakesteward.sources.lake import Lake

@@ -52,6 +52,11 @@ def snapshot_gaps(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -
     return snapshots.snapshot_gaps(read(spark, data_dir, METADATA_TABLE), PUBLIC_TABLES, as_of)
 
 
+def expired_snapshot_tables(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The old backups that could be dropped, which no retention rule covers. Nothing is deleted."""
+    return snapshots.expired_snapshots(read(spark, data_dir, METADATA_TABLE), as_of)
+
+
 def compliance_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two data-protection checks. A missing or unreadable ledger is a violation."""
     return governance.compliance_checks(open_warehouse(spark, data_dir))

@@ -6,9 +6,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lakesteward.frames import per_table
 from lakesteward.models.volume import forecast_volume
 from lakesteward.operators import sketches
-from lakesteward.operators.frames import per_table
 from lakesteward.plans import summaries, training
 from lakesteward.queries.inputs import AS_OF, both_ledgers, incoming_fingerprints, open_warehouse, read, read_all
 

@@ -7,8 +7,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from lakesteward.config import DEFAULTS, MEASURES
+from lakesteward.frames import per_table, stack_named
 from lakesteward.operators import quality
-from lakesteward.operators.frames import per_table, stack_named
 from lakesteward.queries.inputs import AS_OF, read, read_all
 
 KEY_COLUMNS = ("hash", "year", "company", "processed_at")

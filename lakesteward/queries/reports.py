@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakesteward.config import DEFAULTS
+from lakesteward.frames import stack
 from lakesteward.operators.documents import extract_pages, search_passages
 from lakesteward.operators.extraction import metric_rows
-from lakesteward.operators.frames import stack
 from lakesteward.operators.quality import verify_figures
 from lakesteward.plans import reports
 from lakesteward.queries.inputs import incoming_reports, open_warehouse, read

@@ -7,8 +7,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from lakesteward.config import MEASURES
+from lakesteward.frames import stack_named
 from lakesteward.operators import facts, revisions
-from lakesteward.operators.frames import stack_named
 from lakesteward.plans.maintenance import overwrite_revisions
 from lakesteward.queries.inputs import AS_OF, open_warehouse, read
 from lakesteward.session import concurrently

@@ -6,8 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StringType, StructField, StructType
 
-from lakesteward.operators.skew import cluster_by
-
 SHEET_COLUMN = "sheet"
 
 # The rows that fit below the header of a worksheet.
@@ -38,10 +36,11 @@ def sheet_location(folder: str, sheet: Column) -> Column:
 def write_sheets(rows: DataFrame, folder: str) -> None:
     """Write the rows of each `sheet` to a subfolder of the new `folder`. Lists become JSON.
 
-    A large sheet is written by several tasks, into files that each fit a worksheet and have a header.
+    Each partition writes its own files, so `rows` should be clustered by sheet. Every file fits a worksheet and
+    has a header.
     """
     flat = [F.col(field.name) if _is_flat(field) else F.to_json(field.name).alias(field.name) for field in rows.schema]
-    writer = cluster_by(rows.select(*flat), [SHEET_COLUMN]).write.partitionBy(SHEET_COLUMN)
+    writer = rows.select(*flat).write.partitionBy(SHEET_COLUMN)
     writer.options(maxRecordsPerFile=_ROWS_PER_FILE, **_DIALECT).csv(folder)
 
 

@@ -21,7 +21,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from lakesteward.operators.frames import local_frame
+from lakesteward.frames import local_frame
 from lakesteward.session import concurrently
 from lakesteward.sources.paths import SharedPath
 

@@ -11,9 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lakesteward import schemas
 from lakesteward.config import DEFAULTS, Settings
+from lakesteward.frames import stack
 from lakesteward.functions.times import instant
 from lakesteward.functions.values import all_present
-from lakesteward.operators.frames import stack
 from lakesteward.operators.history import GROUP, issuer_stats, roll_up_issuers
 from lakesteward.operators.ingestion import fingerprint_files, reports_in
 from lakesteward.operators.inventory import daily_arrivals

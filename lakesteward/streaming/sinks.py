@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakesteward.operators.frames import local_frame
+from lakesteward.frames import local_frame
 from lakesteward.sources.warehouse import Table
 
 # After this many batches, the stored changes are folded into one set of rows.

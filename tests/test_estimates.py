@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from lakesteward import schemas
 from lakesteward.config import DEFAULTS, TABLE_CLASSES
+from lakesteward.frames import local_frame
 from lakesteward.models.emissions import EmissionsModel, report_figures
 from lakesteward.models.sensitivity import SensitivityModel, column_sets
 from lakesteward.operators import sketches
-from lakesteward.operators.frames import local_frame
 from lakesteward.plans import summaries, training
 from lakesteward.queries import estimates
 from lakesteward.queries.inputs import both_ledgers, open_warehouse, read

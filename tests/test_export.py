@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from lakesteward.config import DEFAULTS, Settings
-from lakesteward.operators.frames import local_frame
+from lakesteward.frames import local_frame
 from lakesteward.plans.export import export_company_metrics
 from lakesteward.queries import ingestion
 from lakesteward.queries.inputs import read_all

@@ -9,7 +9,7 @@ import pytest
 
 from lakesteward import schemas
 from lakesteward.config import Settings
-from lakesteward.operators.frames import local_frame
+from lakesteward.frames import local_frame
 from lakesteward.plans import governance
 from lakesteward.plans.cycle import UNREAD_TABLE, run_cycle
 from lakesteward.plans.governance import CATALOG_TABLE, DELETIONS_TABLE, REPORT_TABLE, purge_expired, run_governance

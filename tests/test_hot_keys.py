@@ -9,8 +9,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from lakesteward.frames import local_frame
 from lakesteward.operators import skew
-from lakesteward.operators.frames import local_frame
 from lakesteward.operators.graphs import connected_components, nearest_labelled
 from lakesteward.operators.intervals import version_at
 from lakesteward.operators.ordered import OrderedGroups, following, group_sum, last_known, previous, running_sum

@@ -9,8 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakesteward import schemas
+from lakesteward.frames import local_frame
 from lakesteward.functions.payloads import parse_object
-from lakesteward.operators.frames import local_frame
 from lakesteward.plans.loading import QUARANTINE_TABLE, RECEIPTS_TABLE, load_metrics, upsert_metrics
 from tests.comparison import assert_same_rows
 from tests.support import NOW, ago, files_below, killed_while_writing

@@ -9,7 +9,7 @@ import pytest
 
 from lakesteward import schemas
 from lakesteward.config import Settings
-from lakesteward.operators.frames import local_frame
+from lakesteward.frames import local_frame
 from lakesteward.operators.revisions import detect_revisions
 from lakesteward.plans.maintenance import (
     LOG_TABLE,
