@@ -13,7 +13,7 @@ from lakesteward import schemas
 from lakesteward.operators.deliveries import accepted_rows, judge_deliveries, rejected, replace_versions, winning_rows
 from lakesteward.session import concurrently
 from lakesteward.sources.scratch import materialize
-from lakesteward.sources.warehouse import Table, Warehouse, Write
+from lakesteward.sources.warehouse import Table, Warehouse
 
 RECEIPTS_TABLE = "delivery_receipts"
 QUARANTINE_TABLE = "rejected_deliveries"
@@ -42,25 +42,15 @@ def load_metrics(warehouse: Warehouse, deliveries: DataFrame, targets: Sequence[
     the next call finish a load that stopped between two tables.
     """
     receipts = warehouse.table(RECEIPTS_TABLE)
-    target_schemas = {target.sheet: target.schema_in(warehouse) for target in targets}
-
-    def distribute(load: Write) -> None:
-        judged = receipts.rows_of(load)
-        shares = {
-            target.table: accepted_rows(judged, target.sheet, target_schemas[target.sheet]).select("row.*")
-            for target in targets
-        } | {QUARANTINE_TABLE: _unseen(rejected(judged), warehouse.table(QUARANTINE_TABLE))}
-        concurrently(warehouse.spark, lambda name: _append_any(warehouse.table(name), shares[name], load.tag), shares)
-
-    fresh = deliveries.dropDuplicates(["extract_id"])
-    if earlier := receipts.writes():
-        if earlier[-1].mode == "append":
-            distribute(earlier[-1])
-        fresh = materialize(_unseen(fresh, receipts))
+    fresh = _unseen(deliveries, receipts)
+    if receipts.exists():
+        _distribute_last_load(warehouse, receipts)
+        fresh = materialize(fresh)
         if fresh.isEmpty():
             return receipts.read()
-    receipts.append(judge_deliveries(fresh, target_schemas))
-    distribute(receipts.writes()[-1])
+    judged = judge_deliveries(fresh, {target.sheet: target.schema_in(warehouse) for target in targets})
+    receipts.append(judged, targets=targets)
+    _distribute_last_load(warehouse, receipts)
     return receipts.read()
 
 
@@ -73,16 +63,32 @@ def upsert_metrics(warehouse: Warehouse, deliveries: DataFrame, target: Target =
     stored = table.read(if_missing=target.declared_schema)
     own = deliveries.where(F.col("sheet") == target.sheet)
     judged = materialize(judge_deliveries(own, {target.sheet: stored.schema}))
-    _append_any(quarantine, _unseen(rejected(judged).distinct(), quarantine))
+    _append_any(quarantine, _unseen(rejected(judged), quarantine))
     winners = materialize(winning_rows(stored, accepted_rows(judged, target.sheet, stored.schema)))
     return stored if winners.isEmpty() else table.replace(replace_versions(stored, winners))
 
 
+def _distribute_last_load(warehouse: Warehouse, receipts: Table) -> None:
+    """Give each table that the newest receipts were judged for its share of them, unless it has it already."""
+    load = receipts.writes()[-1]
+    if load.mode != "append":
+        return
+    judged = receipts.rows_of(load)
+    shares = {QUARANTINE_TABLE: _unseen(rejected(judged), warehouse.table(QUARANTINE_TABLE))}
+    for target in (Target(*fields) for fields in receipts.notes(load)["targets"]):
+        rows = accepted_rows(judged, target.sheet, target.schema_in(warehouse)).select("row.*")
+        shares[target.table] = shares[target.table].unionByName(rows) if target.table in shares else rows
+    concurrently(warehouse.spark, lambda name: _append_any(warehouse.table(name), shares[name], load.tag), shares)
+
+
 def _unseen(deliveries: DataFrame, table: Table) -> DataFrame:
-    """The deliveries that `table` doesn't hold yet."""
+    """One copy of each delivery that `table` lacks. If ids rise with time, their range spares reading old files."""
+    once = deliveries.dropDuplicates(["extract_id"])
     if not table.exists():
-        return deliveries
-    return deliveries.join(table.read().select("extract_id"), "extract_id", "left_anti")
+        return once
+    lowest, highest = deliveries.agg(F.min("extract_id"), F.max("extract_id")).first()
+    held = table.read().select("extract_id").where(F.col("extract_id").between(lowest, highest))
+    return once.join(held, "extract_id", "left_anti")
 
 
 def _append_any(table: Table, rows: DataFrame, tag: str | None = None) -> None:

@@ -59,9 +59,11 @@ def stream_revisions(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def stream_current_financials(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The newest financial row of each report and year, upserted as rows arrive."""
+    """The newest financial row of each report and year, upserted as rows arrive. Keyless rows are set aside."""
     warehouse = open_warehouse(spark, data_dir, out_dir)
-    metrics.track_financials(_stream(spark, data_dir, "financials", schemas.FINANCIALS), warehouse).awaitTermination()
+    versions = _stream(spark, data_dir, "financials", schemas.FINANCIALS)
+    metrics.quarantine_keyless(versions, warehouse, metrics.KEYLESS_FINANCIALS_TABLE).awaitTermination()
+    metrics.track_financials(versions, warehouse).awaitTermination()
     return metrics.current_financials(warehouse).read()
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,6 @@ from lakesteward.config import MEASURES, REPORT_KEY
 from lakesteward.functions.values import all_present
 from lakesteward.operators.revisions import is_revision, newest_two, of_rank
 from lakesteward.plans.loading import TARGETS, Target, load_metrics
-from lakesteward.sources.scratch import materialize
 from lakesteward.sources.warehouse import Warehouse
 from lakesteward.streaming.runner import start
 from lakesteward.streaming.sinks import KeyedTable, append_batch
@@ -38,7 +38,6 @@ def drop_repeats(rows: DataFrame, warehouse: Warehouse, table_name: str, every:
     A streaming `dropDuplicates` sends every copy of a row to one task. An aggregate combines copies before the
     shuffle, and a row is new exactly when the first and the last batch that saw it are the same.
     """
-    table = warehouse.table(table_name)
     first_copies = (
         rows.withColumn("_batch_time", F.current_timestamp())
         .groupBy(*rows.columns)
@@ -46,10 +45,7 @@ def drop_repeats(rows: DataFrame, warehouse: Warehouse, table_name: str, every:
         .where("_is_new")
         .drop("_is_new")
     )
-
-    def append(batch: DataFrame, batch_id: int) -> None:
-        append_batch(table, batch, batch_id)
-
+    append = partial(append_batch, warehouse.table(table_name))
     return start(first_copies, warehouse, f"drop_repeats_{table_name}", append, every)
 
 
@@ -97,18 +93,16 @@ def current_financials(warehouse: Warehouse) -> KeyedTable:
 
 
 def track_financials(versions: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Keep only the newest version of each report and year; rows without either go to `financials_without_key`."""
-    current, keyless = current_financials(warehouse), warehouse.table(KEYLESS_FINANCIALS_TABLE)
+    """Keep only the newest version of each report and year. Ties go to the greater figures, so order can't matter."""
     version = F.struct("processed_at", *MEASURES["financials"], "currency", "company")
-    has_key = all_present(*REPORT_KEY)
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        if not batch.where(~has_key).isEmpty():
-            append_batch(keyless, batch.where(~has_key), batch_id)
-        arrived = materialize(batch.where(has_key).groupBy(*REPORT_KEY).agg(F.max(version).alias("version")))
-        stored = current.read(wanted=arrived).select(*REPORT_KEY, version.alias("stored"))
-        newer = F.col("stored").isNull() | (F.col("version") > F.col("stored"))
-        winners = arrived.join(stored, list(REPORT_KEY), "left").where(newer)
-        current.apply(winners.select(*REPORT_KEY, "version.*"), batch_id)
-
-    return start(versions, warehouse, "track_financials", upsert, every)
+    newest = versions.where(all_present(*REPORT_KEY)).groupBy(*REPORT_KEY).agg(F.max(version).alias("version"))
+    upsert = current_financials(warehouse).apply
+    return start(newest.select(*REPORT_KEY, "version.*"), warehouse, "track_financials", upsert, every)
+
+
+def quarantine_keyless(
+    versions: DataFrame, warehouse: Warehouse, table_name: str, every: str | None = None
+) -> StreamingQuery:
+    """Append the rows without a report or a year, which no keyed table can take, to a table of their own."""
+    append = partial(append_batch, warehouse.table(table_name))
+    return start(versions.where(~all_present(*REPORT_KEY)), warehouse, f"quarantine_{table_name}", append, every)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lakesteward import schemas
 from lakesteward.frames import local_frame
 from lakesteward.functions.payloads import parse_object
-from lakesteward.plans.loading import QUARANTINE_TABLE, RECEIPTS_TABLE, load_metrics, upsert_metrics
+from lakesteward.plans.loading import ENVIRONMENTAL, QUARANTINE_TABLE, RECEIPTS_TABLE, load_metrics, upsert_metrics
 from tests.comparison import assert_same_rows
 from tests.support import NOW, ago, files_below, killed_while_writing
 
@@ -66,6 +66,13 @@ def test_stopped_load_is_finished_by_the_next(warehouse, deliveries, table):
     assert_loaded(warehouse)
 
 
+def test_stopped_load_is_finished_even_by_a_load_for_other_tables(warehouse, deliveries):
+    with killed_while_writing("financials"):
+        load_metrics(warehouse, deliveries.where("extract_id > 1"))
+    load_metrics(warehouse, deliveries.where("extract_id = 1"), [ENVIRONMENTAL])
+    assert_loaded(warehouse)
+
+
 def test_upsert_is_all_or_nothing_and_repeatable(warehouse, deliveries):
     with killed_while_writing("financials"):
         upsert_metrics(warehouse, deliveries)
