@@ -39,6 +39,12 @@ def task_count(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's size estimate for `rows` is within the session's threshold for broadcast joins."""
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+
+
 def use_all_cores(scan: DataFrame, *columns: str) -> DataFrame:
     """Spread a scan that has fewer splits than the cluster has cores. A large input is left as it is."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

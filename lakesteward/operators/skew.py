@@ -6,6 +6,7 @@ library mostly have an aggregate on the join key as one side, which rules that o
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from math import ceil
@@ -13,21 +14,20 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakesteward.frames import task_count
+from lakesteward.frames import fits_broadcast, task_count
 
-# A key with more rows than this session setting is split over several tasks.
+# A key with no more rows than this session setting is never worth splitting.
 HOT_ROWS_SETTING = "spark.lakesteward.hotKeyRows"
 DEFAULT_HOT_ROWS = 20_000
 
-# Only this many keys are split. Any other holds about a thousandth of the rows at most, and stays whole.
-MAX_HOT_KEYS = 1_000
-
 # Pieces are hashed to tasks, so a few per task even out collisions.
 PIECES_PER_TASK = 4
 
 # Key sizes are estimated from enough rows to meet a key on the threshold this often.
 _HITS_PER_HOT_KEY = 400
 
+_UNHASHABLE = re.compile(r"\b(map<|variant\b)")
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -41,19 +41,22 @@ class HotKeys:
 
     @classmethod
     def of(cls, rows: DataFrame, columns: Sequence[str], at_most: int | None = None) -> HotKeys:
-        """Estimate the rows per key, in one job that reads only the key columns and shuffles few of them.
+        """Find the keys that outgrow one piece, which is a fixed share of the rows that a task gets on average.
 
-        The job is skipped if `at_most`, a known bound on the rows of any key, shows that none is hot.
+        So the number of hot keys, and the size of the sample that finds them, follow the number of tasks and not
+        the size of the table. `at_most`, a known bound on the number of rows, spares counting them.
         """
         spark = rows.sparkSession
-        hot_rows = int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
-        if at_most is not None and at_most <= hot_rows:
+        least_rows = int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
+        total = rows.count() if at_most is None else at_most
+        if total <= least_rows:
             return cls(tuple(columns), {})
-        hot_hits = min(_HITS_PER_HOT_KEY, hot_rows)
-        hits = rows.select(*columns).sample(hot_hits / hot_rows, seed=0).groupBy(F.xxhash64(*columns)).count()
-        largest = hits.where(F.col("count") > hot_hits).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
         most_pieces = PIECES_PER_TASK * task_count(spark)
-        return cls(tuple(columns), {key: min(ceil(count / hot_hits), most_pieces) for key, count in largest})
+        piece_rows = max(least_rows, ceil(total / most_pieces))
+        piece_hits = min(_HITS_PER_HOT_KEY, piece_rows)
+        hits = rows.select(*columns).sample(piece_hits / piece_rows, seed=0).groupBy(F.xxhash64(*columns)).count()
+        hot = hits.where(F.col("count") > piece_hits).collect()
+        return cls(tuple(columns), {key: min(ceil(count / piece_hits), most_pieces) for key, count in hot})
 
     def contains_row(self) -> Column:
         return F.xxhash64(*self.columns).isin(*self.pieces)
@@ -65,7 +68,8 @@ class HotKeys:
 
 def scatter(rows: DataFrame) -> Column:
     """A number that differs between rows, even between copies in different splits, yet not between retries."""
-    return F.xxhash64(F.spark_partition_id(), *(rows[name] for name in rows.columns))
+    hashable = [name for name, kind in rows.dtypes if not _UNHASHABLE.search(kind)]
+    return F.xxhash64(F.spark_partition_id(), *(rows[name] for name in hashable))
 
 
 def cluster_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -81,9 +85,10 @@ def lookup(
     """Join `rows` to a table with at most one row per key; `how` is left, inner, left_semi or left_anti.
 
     The rows of a hot key are dealt over several salts, and its one partner is repeated for each. Pass `hot` when
-    a cheaper table than `rows` shows which keys are large. The columns of `rows` come first, in their order.
+    a cheaper table than `rows` shows which keys are large. Nothing is salted if `per_key` is small enough for Spark
+    to broadcast. The columns of `rows` come first, in their order.
     """
-    hot = hot or HotKeys.of(rows, keys)
+    hot = HotKeys(tuple(keys), {}) if fits_broadcast(per_key) else hot or HotKeys.of(rows, keys)
     added = [] if how in ("left_semi", "left_anti") else per_key.drop(*keys).columns
     if not hot.pieces:
         return rows.join(per_key, list(keys), how).select(*rows.columns, *added)

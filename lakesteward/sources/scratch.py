@@ -38,7 +38,7 @@ class ScratchFolder(SharedPath):
         files.delete(path, True)
 
 
-_scope: ContextVar[list[ScratchFolder] | None] = ContextVar("scratch_scope", default=None)
+_scopes: ContextVar[tuple[list[ScratchFolder], ...]] = ContextVar("scratch_scopes", default=())
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -48,20 +48,29 @@ def materialize(rows: DataFrame) -> DataFrame:
     executor is lost. Unlike `checkpoint()`, it leaves later steps with column pruning and true size statistics.
     """
     folder = ScratchFolder(rows.sparkSession)
-    if (made := _scope.get()) is not None:
-        made.append(folder)
+    if scopes := _scopes.get():
+        scopes[-1].append(folder)
     rows.write.parquet(folder.uri)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.uri)
 
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Discard, on leaving the block, the intermediate results that `materialize` wrote inside it."""
+    """Discard, on leaving the block or decorated function, what `materialize` wrote inside it."""
     made: list[ScratchFolder] = []
-    token = _scope.set(made)
+    token = _scopes.set((*_scopes.get(), made))
     try:
         yield
     finally:
-        _scope.reset(token)
+        _scopes.reset(token)
         for folder in made:
             folder.discard()
+
+
+def hand_over(result: DataFrame) -> DataFrame:
+    """Materialize the result of a `scratch_scope` so that it outlives that scope and belongs to the one around it."""
+    token = _scopes.set(_scopes.get()[:-1])
+    try:
+        return materialize(result)
+    finally:
+        _scopes.reset(token)

@@ -10,10 +10,10 @@ import pytest
 from pyspark.sql import SparkSession
 
 from lakesteward.operators.skew import HOT_ROWS_SETTING
-from lakesteward.session import build_session
+from lakesteward.session import build_session, session_settings
 from lakesteward.sources.warehouse import Warehouse
 from tests.awkward_tables import awkward_rows, write_tables
-from tests.support import LakeFolder, session_settings
+from tests.support import LakeFolder
 
 
 @pytest.fixture(scope="session")
@@ -46,7 +46,7 @@ def empty_dir(spark, tmp_path_factory) -> str:
 @pytest.fixture
 def split_hot_keys(spark) -> Iterator[None]:
     """Treat every key with more than five rows as hot, so that small tables take the paths meant for large ones."""
-    with session_settings(spark, {HOT_ROWS_SETTING: "5"}):
+    with session_settings(spark, {HOT_ROWS_SETTING: "5", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
 
 

@@ -10,13 +10,12 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from lakesteward.frames import local_frame
-from lakesteward.operators import skew
 from lakesteward.operators.graphs import connected_components, nearest_labelled
 from lakesteward.operators.intervals import version_at
 from lakesteward.operators.ordered import OrderedGroups, following, group_sum, last_known, previous, running_sum
 from lakesteward.operators.skew import HotKeys, lookup
+from lakesteward.session import session_settings
 from tests.comparison import assert_same_rows
-from tests.support import session_settings
 
 pytestmark = pytest.mark.usefixtures("split_hot_keys")
 
@@ -37,11 +36,16 @@ def largest_share(rows) -> float:
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
-@pytest.mark.parametrize("max_hot_keys", [1, 1_000])
-def test_lookup_equals_a_join(spark, rows, monkeypatch, how, max_hot_keys):
-    monkeypatch.setattr(skew, "MAX_HOT_KEYS", max_hot_keys)
+@pytest.mark.parametrize("settings", [{}, SHUFFLE_AS_PLANNED], ids=["broadcast", "salted"])
+def test_lookup_equals_a_join(spark, rows, how, settings):
     partners = local_frame(spark, [(1, "a"), (2, "b"), (99, "c"), (None, "d")], "key bigint, label string")
-    assert_same_rows(lookup(rows, partners, ["key"], how), rows.join(partners, "key", how))
+    with session_settings(spark, settings):
+        assert_same_rows(lookup(rows, partners, ["key"], how), rows.join(partners, "key", how))
+
+
+def test_lookup_in_a_small_table_looks_for_no_hot_keys(spark, rows, monkeypatch):
+    monkeypatch.delattr(HotKeys, "of")
+    assert lookup(rows, local_frame(spark, [(1, "a")], "key int, label string"), ["key"], "inner").count() == 200
 
 
 def test_lookup_spreads_even_identical_rows(spark):
@@ -87,7 +91,17 @@ def test_ordered_group_is_spread_even_when_all_rows_tie(spark):
 
 
 def test_small_keys_are_left_whole(rows):
-    assert sorted(HotKeys.of(rows, ["key"]).pieces.values()) == [12, 32]
+    assert sorted(HotKeys.of(rows, ["key"]).pieces.values()) == [7, 23]
+
+
+def test_every_hot_key_is_split_however_many_there_are(spark):
+    rows = spark.range(15_000).select((F.col("id") % 1_500).alias("key"))
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "1000"}):
+        assert list(HotKeys.of(rows, ["key"]).pieces.values()) == [2] * 1_500
+
+
+def test_ordinary_keys_of_a_large_table_are_not_hot(spark):
+    assert not HotKeys.of(spark.range(200_000).select((F.col("id") % 500).alias("key")), ["key"]).pieces
 
 
 def test_version_at_equals_a_search_through_all_intervals(spark):
