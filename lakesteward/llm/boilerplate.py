@@ -46,7 +46,9 @@ def remove_boilerplate(
     positions, all_lines = F.col(found)["positions"], F.split(text, "\n")
     kept_lines = let(
         all_lines,
-        lambda each: F.transform(F.array_except(F.sequence(F.lit(0), F.size(each) - 1), positions), lambda at: each[at]),
+        lambda each: F.transform(
+            F.array_except(F.sequence(F.lit(0), F.size(each) - 1), positions), lambda position: each[position]
+        ),
     )
     results = {
         text: F.when(positions.isNull(), F.col(text)).otherwise(F.array_join(kept_lines, "\n")),

@@ -146,7 +146,7 @@ def _remaining_edges(members: DataFrame, groups: DataFrame, bodies: DataFrame, s
     reaches = _reaches(unsettled.select("node", "group").distinct().join(bodies, "node"), similarity.shingle_words)
     size, reach = F.col("size"), F.col("reach")
     can_link = similarity.reached(reach, size, F.greatest("least_size", reach))
-    hopeful = materialize(unsettled.join(reaches, "node").where(can_link).select("bucket", "node", "group", size, reach))
+    hopeful = materialize(unsettled.join(reaches, "node").where(can_link).drop("crowd", "mixed", "least_size"))
 
     largest = hopeful.groupBy("bucket", "group").count().groupBy("bucket").agg(F.max_by("group", "count").alias("main"))
     outsiders = lookup(hopeful, materialize(largest), ["bucket"], "inner").where("group != main")

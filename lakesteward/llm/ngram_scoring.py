@@ -119,7 +119,7 @@ def _blocks(texts: DataFrame) -> DataFrame:
 
 
 def _explode(block: pa.Table | pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each n-gram of `width` words in the documents of a one-row table: the place of its last word, and its hash."""
+    """For each n-gram of `width` words in a table of one block: the place of its last word, and its hash."""
     lengths = block["lengths"][0].values.to_numpy()
     hashes = _unpack(block["vocabulary"][0], np.uint64)[_unpack(block["words"][0])]
     heads = ranges(offsets(lengths)[:-1], np.maximum(lengths - width + 1, 0))

@@ -78,23 +78,32 @@ def _iban_check(iban: Column) -> Column:
     """The two check digits that belong to an account number, by ISO 7064 mod 97-10."""
     rotated = F.concat(F.substr(iban, F.lit(5)), F.substring(iban, 1, 2), F.lit("00"))
     values = F.transform(F.regexp_extract_all(rotated, F.lit(r"\w"), 0), lambda sign: F.conv(sign, 36, 10).cast("int"))
-    rest = F.aggregate(values, F.lit(0), lambda rest, value: (rest * F.when(value < 10, 10).otherwise(100) + value) % 97)
+    rest = F.aggregate(values, F.lit(0), lambda high, low: (high * F.when(low < 10, 10).otherwise(100) + low) % 97)
     return F.format_string("%02d", 98 - rest)
 
 
+def _write_iban(match: Column, values: Column) -> Column:
+    return let(_refill_last_digits(match, values), lambda iban: F.overlay(iban, _iban_check(iban), 3))
+
+
 # The country and any letters stay.
 IBAN = Format(
     "iban",
     r"[A-Z]{2}\d{2}(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: \d[A-Z\d]{0,2})?)",
     valid=lambda match: _iban_check(match) == F.substring(match, 3, 2),
     read=lambda match: _decimal(_digits(F.substr(match, F.lit(5)))),
-    write=lambda match, values: let(_refill_last_digits(match, values), lambda new: F.overlay(new, _iban_check(new), 3)),
+    write=_write_iban,
 )
 
 
 def _read_ssn(match: Column) -> Column:
-    area, group, serial = (F.split(match, "-")[part].cast("int") for part in range(3))
-    return F.array(_numeral(area - 1 - (area > 666).cast("int"), 898), _numeral(group - 1, 99), _numeral(serial - 1, 9999))
+    area, group, serial = (F.split(match, "-")[part].cast("int") - 1 for part in range(3))
+    return F.array(_numeral(area - (area >= 666).cast("int"), 898), _numeral(group, 99), _numeral(serial, 9999))
+
+
+def _write_ssn(_: Column, values: Column) -> Column:
+    area, group, serial = (values[part] + 1 for part in range(3))
+    return F.format_string("%03d-%02d-%04d", area + (area >= 666).cast("int"), group, serial)
 
 
 # Areas 000, 666 and from 900, group 00 and serial 0000 are never issued.
@@ -103,23 +112,33 @@ SSN = Format(
     r"\d{3}-\d{2}-\d{4}",
     valid=lambda match: ~match.rlike("^(000|666|9)|-00-|-0000"),
     read=_read_ssn,
-    write=lambda _, new: F.format_string("%03d-%02d-%04d", new[0] + 1 + (new[0] >= 665).cast("int"), new[1] + 1, new[2] + 1),
+    write=_write_ssn,
 )
 
+
+def _can_be_dialled(match: Column) -> Column:
+    """Whether the area code of a North American number starts with 2 to 9."""
+    return F.element_at(_digits(match), -10) >= 2
+
+
+def _read_north_american(match: Column) -> Column:
+    first = F.element_at(_digits(match), -10)
+    leading = F.when(_can_be_dialled(match), _numeral(first - 2, 8)).otherwise(_numeral(first, 2))
+    return F.array_prepend(_decimal(F.slice(_digits(match), -9, 9)), leading)
+
+
+def _write_north_american(match: Column, values: Column) -> Column:
+    first = values[0] + 2 * _can_be_dialled(match).cast("int")
+    return _refill_last_digits(match, F.array_prepend(F.slice(values, 2, 9), first))
+
+
 # Without the country code, a number needs an area code that can be dialled, and its pseudonym gets one.
 NORTH_AMERICAN_PHONE = Format(
     "phone",
     r"\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}|(?:1[.-])?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}",
-    valid=lambda match: match.startswith("+") | (F.element_at(_digits(match), -10) >= 2),
-    read=lambda match: let(
-        F.slice(_digits(match), -10, 10),
-        lambda each: F.array_prepend(
-            _decimal(F.slice(each, 2, 9)), F.when(each[0] >= 2, _numeral(each[0] - 2, 8)).otherwise(_numeral(each[0], 2))
-        ),
-    ),
-    write=lambda match, new: _refill_last_digits(
-        match, F.array_prepend(F.slice(new, 2, 9), new[0] + 2 * (F.element_at(_digits(match), -10) >= 2).cast("int"))
-    ),
+    valid=lambda match: match.startswith("+") | _can_be_dialled(match),
+    read=_read_north_american,
+    write=_write_north_american,
 )
 
 # E.164 allows 15 digits. The first two stay, as they tell the country or region.
@@ -132,21 +151,26 @@ INTERNATIONAL_PHONE = Format(
 )
 
 
-def _octet_range(octet: Column) -> tuple[Column, Column]:
-    """The least octet with as many digits as this one, and how many such octets there are."""
-    return F.element_at(F.lit([0, 10, 100]), F.length(octet)), F.element_at(F.lit([10, 90, 156]), F.length(octet))
+def _octets(match: Column) -> Column:
+    """Each octet's `number`, the `least` one with as many digits, and the `count` of such octets."""
+
+    def describe(octet: Column) -> Column:
+        least, count = (F.element_at(F.lit(by_length), F.length(octet)) for by_length in ([0, 10, 100], [10, 90, 156]))
+        return F.struct(octet.cast("int").alias("number"), least.alias("least"), count.alias("count"))
+
+    return F.transform(F.split(match, r"\."), describe)
+
+
+def _write_ipv4(match: Column, values: Column) -> Column:
+    return refill(match, r"\d+", F.zip_with(_octets(match), values, lambda octet, value: octet.least + value))
 
 
 IPV4 = Format(
     "ipv4",
     r"\d{1,3}(?:\.\d{1,3}){3}",
-    valid=lambda match: F.forall(F.split(match, r"\."), lambda octet: octet.cast("int").between(_octet_range(octet)[0], 255)),
-    read=lambda match: F.transform(
-        F.split(match, r"\."), lambda octet: _numeral(octet.cast("int") - _octet_range(octet)[0], _octet_range(octet)[1])
-    ),
-    write=lambda match, new: F.array_join(
-        F.zip_with(F.split(match, r"\."), new, lambda octet, value: (_octet_range(octet)[0] + value).cast("string")), "."
-    ),
+    valid=lambda match: F.forall(_octets(match), lambda octet: octet.number.between(octet.least, 255)),
+    read=lambda match: F.transform(_octets(match), lambda octet: _numeral(octet.number - octet.least, octet.count)),
+    write=_write_ipv4,
 )
 
 # The 73,049 days of the years 1900 to 2099 are numbered by two numerals.

@@ -38,7 +38,7 @@ def pseudonymize(docs: DataFrame, key: str, formats: Sequence[Format] = FORMATS,
 
 
 def restore(docs: DataFrame, key: str, formats: Sequence[Format] = FORMATS, text: str = "text") -> DataFrame:
-    """Undo `pseudonymize`. A month-first date comes back only if `formats` has no day-first one to read it otherwise."""
+    """Undo `pseudonymize`. A month-first date comes back only if `formats` has no day-first one before it."""
     return _substitute(docs, key, formats, text, -1)
 
 
@@ -50,7 +50,8 @@ def _substitute(docs: DataFrame, key: str, formats: Sequence[Format], text: str,
     original = F.col(text)
 
     def replace(match: Column) -> Column:
-        return let(_accepting_format(match, formats), lambda chosen: _rewrite(match, chosen, formats, secret, direction))
+        accepting = _accepting_format(match, formats)
+        return let(accepting, lambda chosen: _rewrite(match, chosen, formats, secret, direction))
 
     def assemble(found: Column) -> Column:
         kinds = F.coalesce(F.array_compact(found["kind"]), F.array().cast("array<string>"))
@@ -78,7 +79,8 @@ def _rewrite(match: Column, chosen: Column, formats: Sequence[Format], secret: s
 
     kind = of_chosen([form.kind for form in formats])
     numerals = of_chosen([form.read(match) for form in formats])
-    permuted = let(numerals, lambda each: feistel(each["value"], each["radix"], F.concat(F.lit(secret), kind), direction))
+    tweaked = F.concat(F.lit(secret), kind)
+    permuted = let(numerals, lambda each: feistel(each["value"], each["radix"], tweaked, direction))
     written = let(permuted, lambda values: of_chosen([form.write(match, values) for form in formats]))
     return F.struct(kind.alias("kind"), F.when(chosen.isNull(), match).otherwise(written).alias("value"))
 

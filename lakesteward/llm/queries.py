@@ -77,7 +77,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     judged = apply_quality_rules(documents(spark, data_dir))
     base_failed = F.arrays_overlap("failed_rules", F.lit(["length", "repeated_phrases"])).alias("base_failed")
     measures = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    return judged.select("doc_id", *measures, base_failed, "kept", F.array_join("failed_rules", ",").alias("failed_rules"))
+    failed_rules = F.array_join("failed_rules", ",").alias("failed_rules")
+    return judged.select("doc_id", *measures, base_failed, "kept", failed_rules)
 
 
 def backoff_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -112,9 +112,10 @@ def reshard(
     old_files = [_plain_uris(files) for files in old.files]
     home = {file: shard for shard, files in enumerate(old_files) for file in files}
     stretch = F.floor(F.col("row") / _STRETCH_ROWS).alias("stretch")
-    sizes = _scan(spark, old.schema, home).select("file", "row", stretch, document_size(F.col("doc")[text]).alias("size"))
+    sizes = _scan(spark, old.schema, home).withColumn("size", document_size(F.col("doc")[text])).select("*", stretch)
     with workspace(spark):
-        stretches = materialize(sizes.groupBy("file", "stretch").agg(F.sum("size").alias("size"), F.count("*").alias("rows")))
+        per_stretch = sizes.groupBy("file", "stretch")
+        stretches = materialize(per_stretch.agg(F.sum("size").alias("size"), F.count("*").alias("rows")))
         totals = stretches.groupBy("file").agg(F.sum("size"), F.sum("rows")).collect()
         file_sizes = {file: size for file, size, _ in totals}
         shard_sizes = {shard: sum(file_sizes.get(file, 0) for file in files) for shard, files in enumerate(old_files)}
@@ -132,7 +133,8 @@ def reshard(
         if file in file_sizes and file not in affected:
             files[shard].append(file)
     folder = SharedPath(spark, out_dir)
-    for shard, file in _rewrite(spark, old.schema, [block for block in blocks if block.file in affected], folder / "data"):
+    moving = [block for block in blocks if block.file in affected]
+    for shard, file in _rewrite(spark, old.schema, moving, folder / "data"):
         files[shard].append(file)
     folder.publish(MANIFEST, json.dumps({"schema": old.schema.jsonValue(), "files": files}))
     return Resharding(Shards(old.schema, files), transfers, sorted(affected))
@@ -189,7 +191,9 @@ def _rows_at(cuts: set[tuple[str, int]], stretches: DataFrame, sizes: DataFrame)
     return {(file, cut): row for file, cut, row in found.collect()}
 
 
-def _rewrite(spark: SparkSession, schema: StructType, blocks: list[_Block], folder: SharedPath) -> list[tuple[int, str]]:
+def _rewrite(
+    spark: SparkSession, schema: StructType, blocks: list[_Block], folder: SharedPath
+) -> list[tuple[int, str]]:
     """Write each block into the folder of its shard, and return the (shard, file) of all that was written."""
     rows = _scan(spark, schema, sorted({block.file for block in blocks}))
     placed = rows.join(_plan_table(spark, blocks, "file string, start bigint, end bigint, shard int"), "file")

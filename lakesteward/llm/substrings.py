@@ -54,7 +54,7 @@ def remove_repeated_substrings(
         distinct = texts.groupBy("text_key").agg(F.first("data").alias("data"), (F.count("*") > 1).alias("copied"))
         cut = materialize(distinct.withColumn("segments", _segments(F.col("data"), min_length)))
         wanted = materialize(_shared_segments(cut, block_bytes))
-        findings = materialize(_search(cut.select("text_key", "data").join(wanted, "text_key"), min_length, block_bytes))
+        findings = materialize(_search(cut.join(wanted, "text_key"), min_length, block_bytes))
         copies = cut.where("copied").select("text_key", F.lit(0).alias("start"), F.length("data").alias("end"))
         within_blocks = findings.where(F.col("undecided").isNull()).drop("undecided")
         repeats = copies.union(within_blocks).union(_across_blocks(findings, min_length))
@@ -75,7 +75,7 @@ def _segments(data: Column, length: int) -> Column:
 
 
 def _anchored_segments(data: bytes, length: int) -> np.ndarray:
-    """Per run of consecutive windows with one anchor: that anchor, the bytes covered, and the anchor's places in them."""
+    """Per run of consecutive windows with one anchor: that anchor, the bytes covered, and how often they hold it."""
     hashes, gram = mix(octets(data).copy()), 8
     while 6 * gram <= length:
         hashes, gram = hashes[:-gram] * np.uint64(pow(int(GOLDEN), gram, 1 << 64)) + hashes[gram:], 2 * gram
@@ -190,7 +190,7 @@ def _across_blocks(findings: DataFrame, length: int) -> DataFrame:
     undecided = findings.where(F.col("undecided").isNotNull())
     steps = undecided.withColumn("step", F.explode(F.sequence(F.lit(0), F.length("undecided") - length)))
     start, window = F.col("start") + F.col("step"), F.substring("undecided", F.col("step") + 1, length)
-    windows = steps.select("text_key", start.alias("start"), (start + length).alias("end"), digest(window).alias("window"))
+    windows = steps.withColumns({"start": start, "end": start + length, "window": digest(window)})
     blocks = F.count("*").over(Window.partitionBy("window"))
     return windows.withColumn("blocks", blocks).where("blocks > 1").select("text_key", "start", "end")
 

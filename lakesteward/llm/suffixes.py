@@ -81,7 +81,8 @@ class _BackwardSearch:
         """The intervals of all strings that are one symbol longer, at the front, than those of the given intervals."""
         for zeros in self._zeros_before:
             low, high = zeros.take(starts), zeros.take(ends)
-            starts, ends = np.concatenate([low, starts - low + zeros[-1]]), np.concatenate([high, ends - high + zeros[-1]])
+            starts = np.concatenate([low, starts - low + zeros[-1]])
+            ends = np.concatenate([high, ends - high + zeros[-1]])
             filled = np.flatnonzero(starts < ends)
             starts, ends = starts.take(filled), ends.take(filled)
         return starts, ends

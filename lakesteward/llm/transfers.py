@@ -72,7 +72,7 @@ class _Network:
         self.costs += [cost, -cost]
 
     def saturate(self, source: Hashable, sink: Hashable) -> None:
-        """Successive shortest paths. Each search is followed by all paths of that cost and length, so few are needed."""
+        """Successive shortest paths. One search serves all paths of the same cost and length, so few are needed."""
         while sink in (distances := self._distances(source)):
             shortest = {
                 node: deque(
