@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -38,11 +39,6 @@ class SharedPath:
         names = [status.getPath().getName() for status in files.listStatus(path)] if files.exists(path) else []
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def size_bytes(self) -> int:
-        """The length of this file, or of all files below this folder."""
-        files, path = self._resolve()
-        return files.getContentSummary(path).getLength()
-
     def modified(self) -> datetime:
         """The time of the last change, in UTC."""
         files, path = self._resolve()
@@ -58,7 +54,7 @@ class SharedPath:
 
     def publish(self, name: str, text: str) -> None:
         """Add a new small file to this folder. Readers see all of it or none."""
-        files, draft = (self / f"_{name}")._resolve()
+        files, draft = (self / f"_{uuid4().hex}")._resolve()
         stream = files.create(draft, False)
         try:
             stream.write(text.encode())

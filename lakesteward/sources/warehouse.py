@@ -1,9 +1,9 @@
 """Parquet tables that jobs can append to and replace without ever exposing half a write.
 
-Every write goes to a new folder, `<root>/<dataset>/<table>/<number>.<mode>.<tag>.<attempt>`, and counts once a
-marker of the same name exists in the table's `_done` folder. A table's rows are those of its last `replace`
-and the `append`s after it. Before the first `replace`, a plain `<table>.parquet` that other tools wrote takes
-its place. No stored file is ever changed or removed, so a DataFrame keeps its rows while the table moves on.
+Every write goes to a new folder, `<root>/<dataset>/<table>/<number>.<mode>.<tag>.<attempt>`, and counts once the
+marker `_done/<number>` names it. The newest marker lists the folders that make up the table, so no operation reads the
+table's past. Before the first `replace`, a plain `<table>.parquet` that other tools wrote is one of them. No stored
+file is ever changed or removed, so a DataFrame keeps its rows while the table moves on.
 
 Each table expects one writer at a time. As a safeguard, a write is refused if another job finished one since it
 began or, for a `replace`, since the table was last read.
@@ -13,12 +13,14 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterable
+from bisect import bisect_left
+from collections.abc import Iterable, Iterator, Sequence
 from datetime import datetime
 from typing import Any, NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakesteward.frames import local_frame
@@ -27,18 +29,39 @@ from lakesteward.sources.paths import SharedPath
 
 MAIN_DATASET = "Reports"
 
+# A folder whose files are smaller than this on average is worth merging, into files of about the target size.
+SMALL_FILE_BYTES = 16 << 20
+TARGET_FILE_BYTES = 256 << 20
+
+# A table that only grows merges its small files after this many writes.
+WRITES_PER_COMPACTION = 32
+
+# Stands for the plain table in a list of folder names.
+_PLAIN = ""
+
 
 class Write(NamedTuple):
-    """One finished write to a table."""
+    """One write to a table. Its `mode` is `append`, `replace` or `compact`."""
 
-    number: str
+    number: int
     mode: str
     tag: str
     attempt: str
 
     @property
     def name(self) -> str:
-        return ".".join(self)
+        return f"{self.number:08d}.{self.mode}.{self.tag}.{self.attempt}"
+
+
+class _Version(NamedTuple):
+    """What a marker says: the table after one write. Version 0 is the table before any."""
+
+    number: int = 0
+    write: Sequence | None = None
+    schema: dict | None = None
+    parts: Sequence[str] = (_PLAIN,)
+    notes: dict[str, Any] = {}
+    latest_notes: dict[str, Any] = {}
 
 
 class Table:
@@ -49,15 +72,24 @@ class Table:
         self.folder = folder
         self._plain = plain
         self._markers = folder / "_done"
-        self._last_read: list[Write] | None = None
+        self._tags = folder / "_tags"
+        self._last_read: int | None = None
 
     def exists(self) -> bool:
-        return bool(self.writes()) or self._plain.exists()
+        return self._marker(1).exists() or self._plain.exists()
+
+    def version(self) -> int:
+        """The number of finished writes. Markers are numbered without gaps, so it is found by doubling and halving."""
+        beyond = 1
+        while self._marker(beyond).exists():
+            beyond *= 2
+        numbers = range(1, beyond)
+        return bisect_left(numbers, True, beyond // 2, key=lambda number: not self._marker(number).exists())
 
     def read(self, if_missing: str | StructType | None = None) -> DataFrame:
         """The current rows. A missing table raises, unless `if_missing` gives the schema of an empty one."""
-        self._last_read = self.writes()
-        if rows := self._rows_after(self._last_read):
+        self._last_read = self.version()
+        if rows := self._rows(self._at(self._last_read)):
             return rows
         if if_missing is None:
             raise FileNotFoundError(f"no table at {self.folder.uri} or {self._plain.uri}")
@@ -65,97 +97,144 @@ class Table:
 
     def append(self, rows: DataFrame, tag: str | None = None, **notes: Any) -> DataFrame:
         """Add `rows`, matched by name to the table's columns, and return them as stored. Creates the table."""
-        if stored := self._rows_after(self.writes()):
-            unknown = {name.lower() for name in rows.columns} - {name.lower() for name in stored.columns}
+        if stored := self.written(tag):
+            return stored
+        base = self._at(self.version())
+        if base.number and base.number % WRITES_PER_COMPACTION == 0:
+            base = self._compact(base, [part for part in base.parts if part != _PLAIN])
+        if schema := self._schema(base):
+            unknown = {name.lower() for name in rows.columns} - {name.lower() for name in schema.names}
             if unknown:
                 raise ValueError(f"{self.folder.uri} has no columns {sorted(unknown)}")
-            rows = rows.to(stored.schema)
-        return self._write("append", rows, tag, notes)
+            rows = rows.to(schema)
+        return self._write(base, "append", rows, base.parts, tag, notes)
 
     def replace(self, rows: DataFrame, tag: str | None = None, **notes: Any) -> DataFrame:
         """Make `rows` the whole table and return them as stored. They may be computed from the table itself."""
-        return self._write("replace", rows, tag, notes)
+        if stored := self.written(tag):
+            return stored
+        base = self._at(self.version() if self._last_read is None else self._last_read)
+        return self._write(base, "replace", rows, [], tag, notes)
+
+    def compact(self) -> None:
+        """Merge the table's small files, without a shuffle and without changing a row. Large files stay as they are."""
+        base = self._at(self.version())
+        self._compact(base, base.parts)
 
     def written(self, tag: str | None) -> DataFrame | None:
         """The rows stored under this tag, if that write has finished."""
         write = self.find(tag)
         return self.rows_of(write) if write else None
 
-    def writes(self) -> list[Write]:
-        """All finished writes, oldest first."""
-        return [Write(*name.split(".")) for name in self._markers.children()]
+    def writes(self) -> Iterator[Write]:
+        """The finished writes, newest first."""
+        return (Write(*self._at(number).write) for number in range(self.version(), 0, -1))
 
-    def appends(self) -> list[Write]:
-        """The finished appends, oldest first."""
-        return [write for write in self.writes() if write.mode == "append"]
+    def last_append(self) -> Write | None:
+        return next((write for write in self.writes() if write.mode == "append"), None)
 
     def find(self, tag: str | None) -> Write | None:
-        """The finished write with this tag."""
-        return next((write for write in self.writes() if write.tag == tag), None)
+        """The finished write with this tag. Each attempt leaves its name in the tag's folder before it may count."""
+        if tag is None:
+            return None
+        if not re.fullmatch(r"[\w-]+", tag):
+            raise ValueError(f"a tag may hold only letters, digits, '_' and '-': {tag!r}")
+        for number, *rest in (name.split(".") for name in (self._tags / tag).children()):
+            attempt = Write(int(number), *rest)
+            if self._marker(attempt.number).exists() and Write(*self._at(attempt.number).write) == attempt:
+                return attempt
+        return None
 
     def rows_of(self, write: Write) -> DataFrame:
         """The rows that one write stored."""
-        return self._read(write, [self.folder / write.name])
+        return self._rows(self._at(write.number)._replace(parts=[write.name]))
 
     def notes(self, write: Write) -> dict[str, Any]:
         """The keyword arguments stored with a write, from which a restarted job recovers its figures."""
-        return json.loads((self._markers / write.name).read_text())
+        return self._at(write.number).notes
 
     def last_note(self, key: str) -> Any:
         """The newest note under `key`, such as `description`; None if no write carries one."""
-        newest_first = map(self.notes, reversed(self.writes()))
-        return next((notes[key] for notes in newest_first if key in notes), None)
+        return self._at(self.version()).latest_notes.get(key)
 
     def parts(self) -> list[SharedPath]:
         """The Parquet locations that hold the current rows."""
-        return self._parts(self.writes())
+        return self._locations(self._at(self.version()).parts)
+
+    def data_files(self) -> DataFrame:
+        """The `path` and `length` of each file that holds current rows."""
+        return self._files(self.parts())
 
     def unused_folders(self) -> list[str]:
-        """Folders of superseded and unfinished writes, which the owner may reclaim while no job is running."""
-        current = {part.uri for part in self.parts()}
-        return [uri for name in self.folder.children() if (uri := (self.folder / name).uri) not in current]
+        """Folders of superseded and unfinished writes, which the owner may reclaim while no job is running.
 
-    def modified(self) -> datetime:
-        writes = self.writes()
-        return (self._markers / writes[-1].name if writes else self._plain).modified()
-
-    def _rows_after(self, writes: list[Write]) -> DataFrame | None:
-        if writes:
-            return self._read(writes[-1], self._parts(writes))
-        return self.spark.read.parquet(self._plain.uri) if self._plain.exists() else None
-
-    def _parts(self, writes: list[Write]) -> list[SharedPath]:
-        parts = []
-        for write in reversed(writes):
-            parts.append(self.folder / write.name)
-            if write.mode == "replace":
-                return parts
-        return [*parts, self._plain] if self._plain.exists() else parts
-
-    def _read(self, write: Write, parts: list[SharedPath]) -> DataFrame:
-        schema = StructType.fromJson(self.notes(write)["schema"])
-        return self.spark.read.schema(schema).parquet(*(part.uri for part in parts))
-
-    def _write(self, mode: str, rows: DataFrame, tag: str | None, notes: dict[str, Any]) -> DataFrame:
-        if tag is not None and not re.fullmatch(r"[\w-]+", tag):
-            raise ValueError(f"a tag may hold only letters, digits, '_' and '-': {tag!r}")
-        if tag and (stored := self.written(tag)):
-            return stored
+        The last write that changed rows is never among them, even once compacted, as the next run may resume from it.
+        """
+        last_change = next((write.name for write in self.writes() if write.mode != "compact"), None)
+        needed = {*self._at(self.version()).parts, last_change}
+        return [(self.folder / name).uri for name in self.folder.children() if name not in needed]
 
-        builds_on_read = mode == "replace" and self._last_read is not None
-        earlier = self._last_read if builds_on_read else self.writes()
+    def modified(self) -> datetime:
+        number = self.version()
+        return (self._marker(number) if number else self._plain).modified()
+
+    def _marker(self, number: int) -> SharedPath:
+        return self._markers / f"{number:08d}"
+
+    def _at(self, number: int) -> _Version:
+        return _Version(**json.loads(self._marker(number).read_text())) if number else _Version()
+
+    def _locations(self, parts: Sequence[str]) -> list[SharedPath]:
+        plain = [self._plain] if _PLAIN in parts and self._plain.exists() else []
+        return plain + [self.folder / part for part in parts if part != _PLAIN]
+
+    def _rows(self, version: _Version) -> DataFrame | None:
+        uris = [location.uri for location in self._locations(version.parts)]
+        reader = self.spark.read.schema(StructType.fromJson(version.schema)) if version.schema else self.spark.read
+        return reader.parquet(*uris) if uris else None
+
+    def _schema(self, version: _Version) -> StructType | None:
+        if version.schema:
+            return StructType.fromJson(version.schema)
+        return rows.schema if (rows := self._rows(version)) else None
+
+    def _files(self, locations: Sequence[SharedPath]) -> DataFrame:
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        return reader.load([location.uri for location in locations]).select("path", "length")
+
+    def _compact(self, base: _Version, parts: Sequence[str]) -> _Version:
+        """Merge those of `parts` that have small files, and return the version that is current afterwards."""
+        folder = F.element_at(F.split("path", "/"), -2)
+        per_part = self._files(self._locations(parts)).groupBy(F.when(folder.isin(*parts), folder).otherwise(_PLAIN))
+        sizes = per_part.agg(F.count("*").alias("files"), F.sum("length").alias("size"))
+        small = sizes.where(F.col("size") < F.col("files") * SMALL_FILE_BYTES).collect()
+        if sum(part["files"] for part in small) <= 1:
+            return base
+        merged = [part[0] for part in small]
+        files = max(1, sum(part["size"] for part in small) // TARGET_FILE_BYTES)
+        kept = [part for part in base.parts if part not in merged]
+        self._write(base, "compact", self._rows(base._replace(parts=merged)).coalesce(files), kept, None, {})
+        return self._at(base.number + 1)
+
+    def _write(
+        self, base: _Version, mode: str, rows: DataFrame, kept: Sequence[str], tag: str | None, notes: dict[str, Any]
+    ) -> DataFrame:
         attempt = uuid4().hex[:12]
-        write = Write(f"{len(earlier) + 1:08d}", mode, tag or attempt, attempt)
+        write = Write(base.number + 1, mode, tag or attempt, attempt)
         rows.write.parquet((self.folder / write.name).uri)
-        if self.writes() != earlier:
+        if tag:
+            (self._tags / tag).publish(write.name, "")
+        if self._marker(write.number).exists():
             raise RuntimeError(f"another job wrote to {self.folder.uri} meanwhile; this write was not applied")
-        self._finish(write, {**notes, "schema": rows.schema.jsonValue()})
-        if self._last_read == earlier:
-            self._last_read = [*earlier, write]
-        return self.rows_of(write)
+        schema = rows.schema.toNullable().jsonValue()
+        version = _Version(write.number, write, schema, [*kept, write.name], notes, base.latest_notes | notes)
+        self._finish(write, version._asdict())
+        if self._last_read == base.number:
+            self._last_read = write.number
+        return self._rows(version._replace(parts=[write.name]))
 
-    def _finish(self, write: Write, notes: dict[str, Any]) -> None:
-        self._markers.publish(write.name, json.dumps(notes))
+    def _finish(self, write: Write, marker: dict[str, Any]) -> None:
+        self._markers.publish(f"{write.number:08d}", json.dumps(marker))
 
 
 class Warehouse:
@@ -190,4 +269,4 @@ class Warehouse:
     def table_names(self) -> list[str]:
         """The sorted names of all tables in this dataset."""
         plain = {name.removesuffix(".parquet") for name in self._plain_dir.children() if name.endswith(".parquet")}
-        return sorted(plain.union(name for name in self.folder.children() if self.table(name).writes()))
+        return sorted(plain.union(name for name in self.folder.children() if self.table(name).exists()))

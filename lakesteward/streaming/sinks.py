@@ -55,7 +55,7 @@ class KeyedTable:
         entries = self.table.read()
         if wanted is not None:
             entries = entries.join(wanted.select(*self.keys).distinct(), list(self.keys), "left_semi")
-        if len(self.table.parts()) > 1:
+        if self.table.version() > 1 and next(self.table.writes()).mode != "replace":
             newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_batch"))
             entries = entries.withColumn("_rank", F.row_number().over(newest_first)).where("_rank = 1").drop("_rank")
         return entries.where("_live")

@@ -38,10 +38,10 @@ def failing_writes(chosen: Callable[[str, Write], bool], error: type[BaseExcepti
     """Raise when a write that `chosen(table name, write)` picks has stored its rows but doesn't count yet."""
     finish = Table._finish
 
-    def finish_or_fail(table: Table, write: Write, notes: dict) -> None:
+    def finish_or_fail(table: Table, write: Write, marker: dict) -> None:
         if chosen(table.folder.uri.rpartition("/")[2], write):
             raise error
-        finish(table, write, notes)
+        finish(table, write, marker)
 
     with patch.object(Table, "_finish", finish_or_fail):
         yield

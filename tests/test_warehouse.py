@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import json
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from lakesteward.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_scope, shared_root
+from lakesteward.plans.repairs import compact_tables, reclaim_space
+from lakesteward.sources import warehouse as warehouse_module
+from lakesteward.sources.paths import SharedPath
+from lakesteward.sources.scratch import CHECKPOINT_SETTING, hand_over, materialize, scratch_scope, shared_root
 from lakesteward.sources.warehouse import Warehouse
 from tests.comparison import assert_same_rows
-from tests.support import files_below, killed_while_writing
+from tests.support import files_below, killed_while_writing, remover
 
 
 def ids(rows) -> list[int]:
@@ -99,6 +103,68 @@ def test_write_is_refused_if_another_finishes_during_it(spark, warehouse):
     assert ids(table.read()) == [5]
 
 
+def test_an_old_table_costs_hardly_more_file_operations_than_a_new_one(spark, warehouse, monkeypatch):
+    table, resolve, operations = warehouse.table("numbers"), SharedPath._resolve, []
+    table.append(spark.range(1), "first", description="kept")
+    monkeypatch.setattr(SharedPath, "_resolve", lambda path: operations.append(path) or resolve(path))
+
+    def cost_of_use(tag: str) -> int:
+        operations.clear()
+        table.append(spark.range(1), tag)
+        assert table.find("first").number == 1
+        return len(operations)
+
+    when_new, markers = cost_of_use("second"), Path(table.folder.uri, "_done")
+    newest = json.loads((markers / "00000002").read_text())
+    for number in range(3, 2_001):
+        (markers / f"{number:08d}").write_text(json.dumps(newest | {"number": number}))
+    assert cost_of_use("last") <= when_new + 22
+    assert (table.version(), table.last_note("description"), ids(table.read())) == (2_001, "kept", [0, 0, 0])
+
+
+def test_a_growing_table_merges_its_small_files_and_remembers_its_tags(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(warehouse_module, "WRITES_PER_COMPACTION", 3)
+    table = warehouse.table("numbers")
+    for number in [*range(8), 0]:
+        table.append(spark.range(number, number + 1), f"batch-{number}")
+    assert ids(table.read()) == list(range(8))
+    assert len(table.parts()) <= 3
+
+
+def test_compaction_is_all_or_nothing_and_leaves_large_files_alone(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(warehouse_module, "SMALL_FILE_BYTES", 2_000)
+    table = warehouse.table("numbers")
+    large = table.append(spark.range(0, 5_000, numPartitions=1)).inputFiles()
+    for _ in range(2):
+        table.append(spark.range(0, 4, numPartitions=4))
+    before = ids(table.read())
+    with killed_while_writing("numbers"):
+        table.compact()
+    assert ids(table.read()) == before
+    assert [compact_tables(warehouse, ["numbers"]).first()[1:3] for _ in range(2)] == [(9, 2), (2, 2)]
+    assert set(large) < set(table.read().inputFiles())
+
+    table.append(spark.range(1))
+    assert {row["outcome"] for row in reclaim_space(warehouse, remover()).collect()} == {"deleted"}
+    assert ids(table.read()) == [0, *before]
+    assert sum(name.endswith(".parquet") for name in files_below(warehouse.root)) == table.data_files().count()
+
+
+def test_nothing_is_reclaimed_from_a_table_without_old_versions(spark, warehouse):
+    warehouse.table("numbers").append(spark.range(2))
+    stored = files_below(warehouse.root)
+    assert reclaim_space(warehouse, remover()).isEmpty()
+    assert files_below(warehouse.root) == stored
+
+
+def test_a_result_handed_over_belongs_to_the_scope_around(spark):
+    with scratch_scope():
+        with scratch_scope():
+            result = hand_over(materialize(spark.range(2)))
+        assert ids(result) == [0, 1]
+    assert not Path(result.inputFiles()[0].removeprefix("file://")).exists()
+
+
 def test_scope_discards_only_its_own_intermediate_results(spark):
     outside = materialize(spark.range(2))
     with scratch_scope():
