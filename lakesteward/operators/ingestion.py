@@ -68,6 +68,17 @@ def dated_folder(zone: str, as_of: datetime) -> str:
     return f"{zone}/{as_utc(as_of):%Y/%m/%d}"
 
 
+def first_claims(files: DataFrame, taken: DataFrame) -> DataFrame:
+    """The smallest `name` for each `destination` that no object in `taken` holds, marked with `moves`."""
+    return (
+        files.where(F.col("destination").isNotNull())
+        .groupBy("destination")
+        .agg(F.min("name").alias("name"))
+        .join(taken.select(F.col("name").alias("destination")), "destination", "left_anti")
+        .select("name", F.lit(True).alias("moves"))
+    )
+
+
 def plan_archive(files: DataFrame, ledger: DataFrame, archived: DataFrame, folder: str) -> DataFrame:
     """Give each incoming file a `status` and, if it is new, a `destination` in the archive `folder`.
 
@@ -77,14 +88,7 @@ def plan_archive(files: DataFrame, ledger: DataFrame, archived: DataFrame, folde
     file_name = base_name(F.col("name"))
     destination = F.when(~F.col("known"), F.concat(F.lit(f"{folder}/"), file_name))
     files = mark_known(files, ledger).withColumn("destination", destination)
-    movers = (
-        files.where(~F.col("known"))
-        .groupBy("destination")
-        .agg(F.min("name").alias("name"))
-        .join(archived.select(F.col("name").alias("destination")), "destination", "left_anti")
-        .select("name", F.lit(True).alias("moves"))
-    )
     status = F.when(F.col("known"), "known").when(F.col("moves"), "archived").otherwise("conflict")
-    return files.join(movers, "name", "left").select(
-        "name", file_name.alias("file_name"), "file_hash", status.alias("status"), "destination"
+    return files.join(first_claims(files, archived), "name", "left").select(
+        "name", file_name.alias("file_name"), "file_hash", status.alias("status"), "destination", "mtime"
     )

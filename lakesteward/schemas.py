@@ -14,9 +14,14 @@ LEDGER = "collection_name string, file_name string, file_hash string, processed_
 COMPANY_LEDGERS = f"company string, {LEDGER}"
 
 INGESTION_PLANS = """
-    name string, file_name string, file_hash string, status string, destination string, run_date timestamp_ntz"""
+    name string, file_name string, file_hash string, status string, destination string,
+    mtime bigint, run_date timestamp_ntz"""
 
-INGESTION_MOVES = "name string, destination string, outcome string"
+INGESTION_MOVES = """
+    name string, file_hash string, destination string,
+    outcome string, mtime bigint, error string, run_date timestamp_ntz"""
+
+DELETIONS = "name string, outcome string, error string, run_date timestamp_ntz"
 
 DELIVERIES = "extract_id bigint, sheet string, payload string, extracted_at timestamp_ntz"
 

@@ -6,7 +6,6 @@ from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lakesteward.sources.paths import SharedPath
@@ -36,22 +35,6 @@ def read_arrivals(spark: SparkSession, path: str, schema: str, files_per_batch:
     return reader.parquet(f"{parent}/{{{name}}}")
 
 
-def read_uploads(spark: SparkSession, lake_root: str, zone: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """`name` and `content` of the files that appear below a zone of a lake folder, as a stream.
-
-    Spark's file source overlooks empty files, names that start with `_` or `.` and files replaced under the same
-    name. The daily ingestion run picks those up.
-    """
-    root = SharedPath(spark, lake_root).qualified()
-    files = (
-        spark.readStream.format("binaryFile")
-        .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
-        .load(f"{root}/{zone}")
-    )
-    return files.select(F.substr("path", F.lit(len(root) + 2)).alias("name"), "content")
-
-
 def start(
     stream: DataFrame,
     warehouse: Warehouse,
