@@ -6,7 +6,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField, StructType
 
 # The forms that a report digest, a fiscal year and a figure must have.
 DIGEST = r"\A[0-9a-f]{64}\z"
@@ -22,6 +22,7 @@ def parse_object(payload: Column, fields: Iterable[str]) -> Column:
     `from_json` ignores whatever follows the first value. The payload is therefore parsed as the first of two
     list elements: the second, which carries the payload's checksum, is only found if nothing lies between.
     """
+    fields = list(fields)
     element = StructType([StructField(name, StringType()) for name in (*fields, "_checksum")])
     envelope = StructType([StructField("pair", ArrayType(element)), StructField("error", StringType())])
     checksum = F.xxhash64(payload).cast("string")
@@ -29,7 +30,8 @@ def parse_object(payload: Column, fields: Iterable[str]) -> Column:
 
     def first_if_sound(parsed: Column) -> Column:
         sound = parsed["error"].isNull() & (F.get(parsed["pair"], 1)["_checksum"] == checksum)
-        return F.when(sound, F.get(parsed["pair"], 0))
+        first = F.get(parsed["pair"], 0)
+        return F.when(sound, F.struct(*(_as_written(payload, name, first[name]).alias(name) for name in fields)))
 
     return F.transform(F.array(F.from_json(text, envelope, _STRICT)), first_if_sound)[0]
 
@@ -37,10 +39,21 @@ def parse_object(payload: Column, fields: Iterable[str]) -> Column:
 def has_valid_key(payload: Column, fields: Column) -> Column:
     """Whether the parsed fields hold a digest, given as a string, and a four-digit year. Never null."""
     report = fields["hash"]
-    is_string = report.rlike("[a-f]") | payload.contains(F.concat(F.lit('"'), report, F.lit('"')))
+    is_string = report.rlike("[a-f]") | ~_is_bare_number(payload, "hash")
     return F.coalesce(report.rlike(DIGEST) & is_string & fields["year"].rlike(YEAR), F.lit(False))
 
 
 def is_number_or_null(text: Column) -> Column:
     """Whether a parsed field is absent, null or a JSON number, which may be quoted and padded with spaces."""
     return text.isNull() | text.rlike(NUMBER)
+
+
+def _is_bare_number(payload: Column, field: str) -> Column:
+    """Reading a field as text hides its JSON type. This parses the payload again, so it is for rare cases only."""
+    return F.from_json(payload, StructType([StructField(field, DoubleType())]))[field].isNotNull()
+
+
+def _as_written(payload: Column, field: str, text: Column) -> Column:
+    """Spark spells a bare number beyond the range of a double as a word in quotes; spell it as a number again."""
+    overflowed = text.isin('"Infinity"', '"-Infinity"') & _is_bare_number(payload, field)
+    return F.when(overflowed, F.regexp_replace(text, '"(-?)Infinity"', "$11e999")).otherwise(text)

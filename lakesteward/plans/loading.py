@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from lakesteward import schemas
 from lakesteward.operators.deliveries import accepted_rows, judge_deliveries, rejected, replace_versions, winning_rows
 from lakesteward.session import concurrently
-from lakesteward.sources.scratch import materialize
+from lakesteward.sources.scratch import materialize, scratch_scope
 from lakesteward.sources.warehouse import Table, Warehouse
 
 RECEIPTS_TABLE = "delivery_receipts"
@@ -35,25 +35,28 @@ FINANCIALS = Target("Financials", "financials", schemas.FINANCIALS)
 TARGETS = (ENVIRONMENTAL, FINANCIALS)
 
 
+@scratch_scope()
 def load_metrics(warehouse: Warehouse, deliveries: DataFrame, targets: Sequence[Target] = TARGETS) -> DataFrame:
-    """Append valid deliveries to their tables and quarantine the rest. Returns the receipts of all loads so far.
+    """Append valid deliveries to their tables and quarantine the rest. Returns all receipts so far for these targets.
 
-    Each delivery first gets a receipt with its verdict. Receipts are what recognises a redelivery, and what lets
-    the next call finish a load that stopped between two tables.
+    Each delivery first gets a receipt with its verdict and the table it was meant for. Receipts are what recognises
+    a redelivery to that table, and what lets the next call finish a load that stopped between two tables.
     """
     receipts = warehouse.table(RECEIPTS_TABLE)
-    fresh = _unseen(deliveries, receipts)
-    if receipts.exists():
+    matches = (F.when(F.col("sheet") == target.sheet, target.table) for target in targets)
+    table_of_sheet = F.coalesce(*matches, F.lit(""))
+    fresh = _unseen(deliveries.withColumn("target_table", table_of_sheet), receipts, "target_table")
+    if resumed := receipts.exists():
         _distribute_last_load(warehouse, receipts)
         fresh = materialize(fresh)
-        if fresh.isEmpty():
-            return receipts.read()
-    judged = judge_deliveries(fresh, {target.sheet: target.schema_in(warehouse) for target in targets})
-    receipts.append(judged, targets=targets)
-    _distribute_last_load(warehouse, receipts)
-    return receipts.read()
+    if not (resumed and fresh.isEmpty()):
+        judged = judge_deliveries(fresh, {target.sheet: target.schema_in(warehouse) for target in targets})
+        receipts.append(judged, targets=targets)
+        _distribute_last_load(warehouse, receipts)
+    return receipts.read().where(F.col("target_table") == table_of_sheet)
 
 
+@scratch_scope()
 def upsert_metrics(warehouse: Warehouse, deliveries: DataFrame, target: Target = FINANCIALS) -> DataFrame:
     """Merge one sheet's deliveries into its table, in place of older versions, and return the table.
 
@@ -63,32 +66,32 @@ def upsert_metrics(warehouse: Warehouse, deliveries: DataFrame, target: Target =
     stored = table.read(if_missing=target.declared_schema)
     own = deliveries.where(F.col("sheet") == target.sheet)
     judged = materialize(judge_deliveries(own, {target.sheet: stored.schema}))
-    _append_any(quarantine, _unseen(rejected(judged), quarantine))
+    _append_any(quarantine, _unseen(rejected(judged), quarantine, "status"))
     winners = materialize(winning_rows(stored, accepted_rows(judged, target.sheet, stored.schema)))
     return stored if winners.isEmpty() else table.replace(replace_versions(stored, winners))
 
 
 def _distribute_last_load(warehouse: Warehouse, receipts: Table) -> None:
     """Give each table that the newest receipts were judged for its share of them, unless it has it already."""
-    load = receipts.writes()[-1]
-    if load.mode != "append":
+    load = receipts.last_append()
+    if load is None:
         return
-    judged = receipts.rows_of(load)
-    shares = {QUARANTINE_TABLE: _unseen(rejected(judged), warehouse.table(QUARANTINE_TABLE))}
+    judged = receipts.rows_of(load).drop("target_table")
+    shares = {QUARANTINE_TABLE: _unseen(rejected(judged), warehouse.table(QUARANTINE_TABLE), "status")}
     for target in (Target(*fields) for fields in receipts.notes(load)["targets"]):
         rows = accepted_rows(judged, target.sheet, target.schema_in(warehouse)).select("row.*")
         shares[target.table] = shares[target.table].unionByName(rows) if target.table in shares else rows
     concurrently(warehouse.spark, lambda name: _append_any(warehouse.table(name), shares[name], load.tag), shares)
 
 
-def _unseen(deliveries: DataFrame, table: Table) -> DataFrame:
-    """One copy of each delivery that `table` lacks. If ids rise with time, their range spares reading old files."""
+def _unseen(deliveries: DataFrame, table: Table, scope: str) -> DataFrame:
+    """One copy of each delivery that `table` lacks with the same `scope`. Rising ids spare reading old files."""
     once = deliveries.dropDuplicates(["extract_id"])
     if not table.exists():
         return once
     lowest, highest = deliveries.agg(F.min("extract_id"), F.max("extract_id")).first()
-    held = table.read().select("extract_id").where(F.col("extract_id").between(lowest, highest))
-    return once.join(held, "extract_id", "left_anti")
+    held = table.read().select("extract_id", scope).where(F.col("extract_id").between(lowest, highest))
+    return once.join(held, ["extract_id", scope], "left_anti")
 
 
 def _append_any(table: Table, rows: DataFrame, tag: str | None = None) -> None:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 import random
 
 import pytest
@@ -11,7 +12,14 @@ from pyspark.sql import functions as F
 from lakesteward import schemas
 from lakesteward.frames import local_frame
 from lakesteward.functions.payloads import parse_object
-from lakesteward.plans.loading import ENVIRONMENTAL, QUARANTINE_TABLE, RECEIPTS_TABLE, load_metrics, upsert_metrics
+from lakesteward.plans.loading import (
+    ENVIRONMENTAL,
+    QUARANTINE_TABLE,
+    RECEIPTS_TABLE,
+    TARGETS,
+    load_metrics,
+    upsert_metrics,
+)
 from tests.comparison import assert_same_rows
 from tests.support import NOW, ago, files_below, killed_while_writing
 
@@ -73,6 +81,31 @@ def test_stopped_load_is_finished_even_by_a_load_for_other_tables(warehouse, del
     assert_loaded(warehouse)
 
 
+@pytest.mark.parametrize("order", [1, -1])
+def test_loads_for_different_tables_do_not_hide_deliveries_from_each_other(warehouse, deliveries, order):
+    copy = ENVIRONMENTAL._replace(table="environmental_copy")
+    for targets in [[copy], TARGETS][::order]:
+        assert load_metrics(warehouse, deliveries, targets).count() == 4
+    assert_same_rows(warehouse.read(copy.table), warehouse.read("environmental"))
+    assert_same_rows(warehouse.read("financials"), [STORED, DELIVERED])
+
+
+def test_a_value_is_judged_by_its_json_type(spark, warehouse):
+    digits, start = "1" * 64, payload()[:-1]
+    verdicts = [
+        (start + ', "revenue": -1e999}', "loaded"),
+        (start + ', "revenue": "1e999"}', "loaded"),
+        (payload(revenue="Infinity"), "bad_value"),
+        (payload(revenue='"Infinity"'), "bad_value"),
+        (payload(hash=int(digits), company=digits), "bad_key"),
+        (payload(hash=digits), "loaded"),
+    ]
+    rows = [(number, "Financials", text, NOW) for number, (text, _) in enumerate(verdicts)]
+    receipts = load_metrics(warehouse, local_frame(spark, rows, schemas.DELIVERIES))
+    assert_same_rows(receipts.select("extract_id", "status"), enumerate(status for _, status in verdicts))
+    assert_same_rows(warehouse.read("financials").select("revenue"), [(-math.inf,), (math.inf,), (None,)])
+
+
 def test_upsert_is_all_or_nothing_and_repeatable(warehouse, deliveries):
     with killed_while_writing("financials"):
         upsert_metrics(warehouse, deliveries)
