@@ -18,6 +18,9 @@ _REGISTER_BITS = 14
 # A quantile's rank is off by at most the number of rows divided by this.
 _QUANTILE_ACCURACY = 2_000
 
+# The large sketches of the input splits are merged into this many first, so that no task has to take them all.
+_SKETCH_MERGERS = 256
+
 
 def _distinct_sketch(*columns: str) -> Column:
     # Hashed first, because the sketch takes a single column and skips empty text.
@@ -43,6 +46,13 @@ def monthly_summaries(ledger: DataFrame) -> DataFrame:
     )
 
 
+def merge_summaries(summaries: DataFrame) -> DataFrame:
+    """Combine the summaries of each month into one."""
+    return summaries.groupBy("month_start").agg(
+        F.sum("entries").alias("entries"), F.hll_union_agg("digests").alias("digests")
+    )
+
+
 def ledger_growth(summaries: DataFrame) -> DataFrame:
     """Estimates of the distinct files per month and to date. The window sees one summary per month."""
     to_date = F.hll_union_agg("digests").over(Window.orderBy("month_start"))
@@ -73,10 +83,17 @@ def approx_hot_documents(table: DataFrame, share: float = 0.01) -> DataFrame:
     cutoff = 0.75 * share
     # With this many counters, a report's row count is off by less than a tenth of the share.
     counters = ceil(40 / share)
-    top = F.call_function("approx_top_k", F.col("hash"), F.lit(ceil(1 / cutoff) * 2), F.lit(counters))
+    sketch = F.call_function("approx_top_k_accumulate", F.col("hash"), F.lit(counters))
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(counters))
+    top = F.call_function("approx_top_k_estimate", merged, F.lit(ceil(1 / cutoff) * 2))
     return (
         table.where(all_present("hash"))
-        .agg(top.alias("top"), F.count("*").alias("hashed_rows"))
+        .withColumn("merger", F.spark_partition_id() % _SKETCH_MERGERS)
+        .groupBy("merger")
+        .agg(sketch.alias("sketch"), F.count("*").alias("rows"))
+        # Grouped by a constant, since Spark can't combine no sketches at all.
+        .groupBy(F.lit(True))
+        .agg(top.alias("top"), F.sum("rows").alias("hashed_rows"))
         .select(F.inline("top").alias("hash", "estimated_rows"), "hashed_rows")
         .where(F.col("estimated_rows") >= F.col("hashed_rows") * cutoff)
     )

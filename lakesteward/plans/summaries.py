@@ -6,24 +6,26 @@ from pyspark.sql import DataFrame
 
 from lakesteward import schemas
 from lakesteward.operators.screening import build_filter, screen_files, words_needed
-from lakesteward.operators.sketches import monthly_summaries
-from lakesteward.sources.scratch import materialize
+from lakesteward.operators.sketches import merge_summaries, monthly_summaries
 from lakesteward.sources.warehouse import Warehouse
 
 MONTHS_TABLE = "ledger_monthly_summaries"
 FILTER_TABLE = "ledger_bloom_filter"
 
 
-def summarise_months(warehouse: Warehouse, ledger_rows: DataFrame) -> DataFrame:
-    """Store a summary of each month that occurs in `ledger_rows`, and return the summaries of all months.
+def summarise_months(warehouse: Warehouse, ledger: DataFrame) -> DataFrame:
+    """Rebuild the summaries of all months from the whole `ledger`, and return them."""
+    return warehouse.table(MONTHS_TABLE).replace(monthly_summaries(ledger))
 
-    Other months keep their stored summary, so adding a month needs only that month's rows.
+
+def add_to_months(warehouse: Warehouse, new_rows: DataFrame, tag: str) -> DataFrame:
+    """Merge further ledger rows, however late, into the summaries of their months, and return those of all months.
+
+    No earlier ledger row is needed. `tag` names the delivery, so that a retry doesn't count it twice.
     """
-    table, months = warehouse.table(MONTHS_TABLE), monthly_summaries(ledger_rows)
-    if table.exists():
-        months = materialize(months)
-        months = table.read().join(months, "month_start", "left_anti").unionByName(months)
-    return table.replace(months)
+    table, months = warehouse.table(MONTHS_TABLE), monthly_summaries(new_rows)
+    table.replace(merge_summaries(table.read(if_missing=months.schema).unionByName(months)), tag)
+    return table.read()
 
 
 def build_ledger_filter(warehouse: Warehouse) -> None:

@@ -53,8 +53,10 @@ def test_ledger_growth(spark, data_dir):
 
 def test_adding_a_month_needs_only_its_rows(spark, medium_dir, warehouse):
     ledger, is_recent = both_ledgers(spark, medium_dir), F.col("processed_at") >= "2026-02-01"
-    for rows in (ledger.where(~is_recent), ledger.where(is_recent), ledger.where(is_recent)):
-        months = summaries.summarise_months(warehouse, rows)
+    is_delivered_later = is_recent | (F.col("file_hash") < "1")
+    summaries.summarise_months(warehouse, ledger.where(~is_delivered_later))
+    for _ in range(2):
+        months = summaries.add_to_months(warehouse, ledger.where(is_delivered_later), "march")
     at_once = estimates.approx_ledger_growth(spark, medium_dir).collect()
     expected = [(month, entries, near(files), near(to_date)) for month, entries, files, to_date in sorted(at_once)]
     assert sorted(sketches.ledger_growth(months).collect()) == expected
@@ -107,7 +109,7 @@ def test_filter_of_a_large_ledger_is_small_and_rarely_wrong(spark, warehouse):
     passed = summaries.screen_against_ledger(warehouse, files).where("maybe_known")
     assert passed.where("id < 100000").count() == 100_000
     assert passed.where("id >= 100000").count() < 500
-    assert warehouse.table(summaries.FILTER_TABLE).parts()[0].size_bytes() < 5 * 100_000
+    assert warehouse.table(summaries.FILTER_TABLE).data_files().groupBy().sum("length").first()[0] < 5 * 100_000
 
 
 def test_every_key_with_energy_gets_a_positive_estimate(spark, data_dir):
