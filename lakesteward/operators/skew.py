@@ -58,6 +58,11 @@ class HotKeys:
         hot = hits.where(F.col("count") > piece_hits).collect()
         return cls(tuple(columns), {key: min(ceil(count / piece_hits), most_pieces) for key, count in hot})
 
+    @classmethod
+    def against(cls, per_key: DataFrame, rows: DataFrame, columns: Sequence[str]) -> HotKeys:
+        """The keys to split for a join with `per_key`: none, and no job to find them, if Spark will broadcast that."""
+        return cls(tuple(columns), {}) if fits_broadcast(per_key) else cls.of(rows, columns)
+
     def contains_row(self) -> Column:
         return F.xxhash64(*self.columns).isin(*self.pieces)
 
@@ -72,23 +77,15 @@ def scatter(rows: DataFrame) -> Column:
     return F.xxhash64(F.spark_partition_id(), *(rows[name] for name in hashable))
 
 
-def cluster_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Bring the rows of each key into one partition, or those of a hot key into several."""
-    hot = HotKeys.of(rows, keys)
-    salt = F.pmod(scatter(rows), hot.pieces_of_row()) if hot.pieces else F.lit(0)
-    return rows.withColumn("_salt", salt).repartition(task_count(rows.sparkSession), *keys, "_salt").drop("_salt")
-
-
 def lookup(
     rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "left", hot: HotKeys | None = None
 ) -> DataFrame:
     """Join `rows` to a table with at most one row per key; `how` is left, inner, left_semi or left_anti.
 
     The rows of a hot key are dealt over several salts, and its one partner is repeated for each. Pass `hot` when
-    a cheaper table than `rows` shows which keys are large. Nothing is salted if `per_key` is small enough for Spark
-    to broadcast. The columns of `rows` come first, in their order.
+    a cheaper table than `rows` shows which keys are large. The columns of `rows` come first, in their order.
     """
-    hot = HotKeys(tuple(keys), {}) if fits_broadcast(per_key) else hot or HotKeys.of(rows, keys)
+    hot = hot or HotKeys.against(per_key, rows, keys)
     added = [] if how in ("left_semi", "left_anti") else per_key.drop(*keys).columns
     if not hot.pieces:
         return rows.join(per_key, list(keys), how).select(*rows.columns, *added)

@@ -5,22 +5,26 @@ from __future__ import annotations
 from datetime import datetime
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakesteward.config import DEFAULTS, Settings
-from lakesteward.frames import stack
+from lakesteward.frames import stack, task_count
 from lakesteward.functions.names import company_key
 from lakesteward.functions.times import as_utc
 from lakesteward.operators.ingestion import dated_folder
-from lakesteward.operators.skew import cluster_by
+from lakesteward.operators.skew import lookup
 from lakesteward.session import concurrently
 from lakesteward.sources.lake import Lake
-from lakesteward.sources.scratch import materialize
-from lakesteward.sources.sheets import SHEET_COLUMN, sheet_location, sheet_name, write_sheets
+from lakesteward.sources.scratch import materialize, scratch_scope
+from lakesteward.sources.sheets import SHEET_COLUMN, WORKSHEET_ROWS, sheet_location, sheet_name, write_sheets
 from lakesteward.sources.warehouse import Warehouse
 
+# Rows are dealt to the parts of a sheet by their hash, so parts are planned this full to leave room for chance.
+_PART_FILL = 0.9
 
+
+@scratch_scope()
 def export_company_metrics(
     lake: Lake, warehouse: Warehouse, as_of: datetime, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -30,20 +34,37 @@ def export_company_metrics(
     it replaces goes to the lake's remover; without one it stays until the zone's retention ends.
     """
     edition = f"{dated_folder(settings.export_zone, as_of)}/edition-{uuid4().hex[:12]}"
-    key = F.coalesce(company_key(F.col("company")), F.lit(""))
 
     def export(name: str) -> DataFrame:
-        rows, folder = materialize(warehouse.read(name).distinct()), f"{lake.store.uri}/{edition}/{name}"
-        write_sheets(cluster_by(rows.withColumn(SHEET_COLUMN, sheet_name(key)), [SHEET_COLUMN]), folder)
-        return (
-            rows.groupBy(key.alias("company_key"), F.lit(name).alias("table_name"))
-            .agg(F.count("*").alias("exported_rows"), F.count_distinct("hash").alias("report_count"))
-            .withColumn("location", sheet_location(folder, sheet_name(F.col("company_key"))))
-        )
+        return publish_sheets(warehouse.read(name).distinct(), name, f"{lake.store.uri}/{edition}")
 
     index = warehouse.table(f"company_export_{as_utc(as_of):%Y%m%d}")
     replaced = index.last_note("edition")
     sheets = index.replace(stack(concurrently(warehouse.spark, export, settings.metric_tables)), edition=edition)
     if replaced and lake.store.remover:
-        lake.expire(lake.list_objects(replaced))
+        # Listed directly, as an inventory report may be older than that edition.
+        lake.expire(Lake(lake.spark, lake.store).list_objects(replaced))
     return sheets
+
+
+def publish_sheets(rows: DataFrame, name: str, edition: str, worksheet_rows: int = WORKSHEET_ROWS) -> DataFrame:
+    """Write each company's share of the distinct `rows` as one sheet in `<edition>/<name>`, and describe the sheets.
+
+    A sheet is one file unless its rows don't fit a worksheet. It then has several `parts`, which different tasks
+    write to folders that end in `-part1`, `-part2` and so on, and its `location` ends in `-part*`.
+    """
+    folder, count, parts = f"{edition}/{name}", F.col("exported_rows"), F.col("parts")
+    keyed = materialize(rows).withColumn("company_key", F.coalesce(company_key(F.col("company")), F.lit("")))
+    sheets = materialize(
+        keyed.groupBy("company_key", F.lit(name).alias("table_name"))
+        .agg(F.count("*").alias("exported_rows"), F.count_distinct("hash").alias("report_count"))
+        .withColumn("parts", F.when(count > worksheet_rows, F.ceil(count / worksheet_rows / _PART_FILL)).otherwise(1))
+    )
+
+    def sheet(part: Column) -> Column:
+        return F.concat_ws("-part", sheet_name(F.col("company_key")), F.when(parts > 1, part))
+
+    placed = lookup(keyed, materialize(sheets.where(parts > 1).select("company_key", parts)), ["company_key"])
+    placed = placed.select(*rows.columns, sheet(F.pmod(F.xxhash64(*rows.columns), parts) + 1).alias(SHEET_COLUMN))
+    write_sheets(placed.repartition(task_count(rows.sparkSession), SHEET_COLUMN), folder)
+    return sheets.withColumn("location", sheet_location(folder, sheet(F.lit("*"))))

@@ -13,7 +13,7 @@ from lakesteward.plans import export, loading
 from lakesteward.plans import ingestion as ingestion_job
 from lakesteward.queries.inputs import AS_OF, incoming_fingerprints, incoming_reports, open_warehouse, read
 from lakesteward.sources.lake import Lake
-from lakesteward.sources.objects import ObjectStore
+from lakesteward.sources.objects import ObjectStore, Remover
 
 REGISTRATION_TIME = AS_OF.replace(hour=6, microsecond=750_000)
 
@@ -68,8 +68,16 @@ def upsert_metrics(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 def export_company_metrics(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: datetime = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    as_of: datetime = AS_OF,
+    remover: Remover | None = None,
 ) -> DataFrame:
-    """Write one CSV sheet per company and metric table to a lake in `out_dir`, and list the sheets."""
+    """Write one CSV sheet per company and metric table to a lake in `out_dir`, and list the sheets.
+
+    `remover`, the owner's delete function, gets the files of the day's earlier edition.
+    """
     warehouse = open_warehouse(spark, data_dir, out_dir)
-    return export.export_company_metrics(Lake(spark, ObjectStore(f"{warehouse.root}/lake")), warehouse, as_of)
+    lake = Lake(spark, ObjectStore(f"{warehouse.root}/lake", remover))
+    return export.export_company_metrics(lake, warehouse, as_of).drop("parts")

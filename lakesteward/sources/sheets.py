@@ -9,7 +9,7 @@ from pyspark.sql.types import AtomicType, StringType, StructField, StructType
 SHEET_COLUMN = "sheet"
 
 # The rows that fit below the header of a worksheet.
-_ROWS_PER_FILE = 1_048_575
+WORKSHEET_ROWS = 1_048_575
 
 _DIALECT = {
     "header": "true",
@@ -41,7 +41,7 @@ def write_sheets(rows: DataFrame, folder: str) -> None:
     """
     flat = [F.col(field.name) if _is_flat(field) else F.to_json(field.name).alias(field.name) for field in rows.schema]
     writer = rows.select(*flat).write.partitionBy(SHEET_COLUMN)
-    writer.options(maxRecordsPerFile=_ROWS_PER_FILE, **_DIALECT).csv(folder)
+    writer.options(maxRecordsPerFile=WORKSHEET_ROWS, **_DIALECT).csv(folder)
 
 
 def read_sheet(spark: SparkSession, location: str, schema: StructType) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 
 from lakesteward.config import DEFAULTS, Settings
 from lakesteward.frames import local_frame
-from lakesteward.plans.export import export_company_metrics
+from lakesteward.plans.export import export_company_metrics, publish_sheets
 from lakesteward.queries import ingestion
 from lakesteward.queries.inputs import read_all
 from lakesteward.sources.sheets import read_sheet
@@ -59,3 +59,13 @@ def test_rerun_replaces_the_days_export(spark, folder, warehouse, may_delete):
     assert [sheet["company_key"] for sheet in warehouse.read("company_export_20260301").collect()] == ["new"]
     assert sum(name.endswith(".csv") for name in folder.contents()) == (1 if may_delete else 2)
     assert "processed/excel/2026/03/01/by_hand.xlsx" in folder.contents()
+
+
+def test_only_a_sheet_beyond_the_worksheet_limit_has_parts(spark, tmp_path, split_hot_keys):
+    rows = spark.range(210_000).selectExpr("string(id) AS hash", "if(id < 60000, 'Large', 'Huge') AS company")
+    huge, large = sorted(publish_sheets(rows, "notes", str(tmp_path), worksheet_rows=60_000).collect())
+    assert (large["parts"], len(list(Path(large["location"]).glob("*.csv")))) == (1, 1)
+    parts = sorted(tmp_path.glob("notes/sheet=huge-*/*.csv"))
+    assert [part.parent.name[-6:] for part in parts] == ["-part1", "-part2", "-part3"] and huge["parts"] == 3
+    assert all(len(part.read_text().splitlines()) <= 60_001 for part in parts)
+    assert read_sheet(spark, huge["location"], rows.schema).distinct().count() == huge["exported_rows"] == 150_000

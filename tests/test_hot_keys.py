@@ -45,7 +45,8 @@ def test_lookup_equals_a_join(spark, rows, how, settings):
 
 def test_lookup_in_a_small_table_looks_for_no_hot_keys(spark, rows, monkeypatch):
     monkeypatch.delattr(HotKeys, "of")
-    assert lookup(rows, local_frame(spark, [(1, "a")], "key int, label string"), ["key"], "inner").count() == 200
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1m"}):
+        assert lookup(rows, local_frame(spark, [(1, "a")], "key int, label string"), ["key"], "inner").count() == 200
 
 
 def test_lookup_spreads_even_identical_rows(spark):
