@@ -66,17 +66,12 @@ def load_health(table: DataFrame, as_of: datetime, recent_days: int = 7) -> Data
     ).withColumn("fresh", F.col("recent_rows") > 0)
 
 
-def screen_duplicates(table: DataFrame, key: str = "hash") -> DataFrame:
-    """One row: `duplicates_found` as the maintenance log records it, and whether any row `may_repeat` another.
+def count_duplicates(table: DataFrame, key: str = "hash") -> DataFrame:
+    """One row: `duplicates_found` as the maintenance log records it. If that is zero, no row repeats another.
 
-    The log counts all rows beyond one per non-null key, which includes further years and real revisions. Repeats
-    are ruled out by a hash of each row, at a fraction of the cost of comparing the rows.
+    The log counts all rows beyond one per non-null key, which includes further years and real revisions.
     """
-    rows = F.count("*")
-    return table.agg(
-        (rows - F.count_distinct(key)).alias("duplicates_found"),
-        (rows > F.count_distinct(F.xxhash64(*table.columns))).alias("may_repeat"),
-    )
+    return table.agg((F.count("*") - F.count_distinct(key)).alias("duplicates_found"))
 
 
 def duplicate_report(table: DataFrame, key: str = "hash") -> DataFrame:

@@ -96,6 +96,14 @@ def apply_scd1(
     return joined.withColumns(overwritten).drop("new_val").toDF(*table.columns)
 
 
+def overwritten_rows(
+    table: DataFrame, revisions: DataFrame, keys: Sequence[str] = REPORT_KEY, hot: HotKeys | None = None
+) -> DataFrame:
+    """The rows that `apply_scd1` changes, as they were, behind a `short_hash` and their key's old and new figure."""
+    rows = lookup(table, revisions.select(*keys, "old_val", "new_val"), keys, "inner", hot)
+    return rows.select(F.substring("hash", 1, 8).alias("short_hash"), "old_val", "new_val", *table.columns)
+
+
 def figure_history(table: DataFrame, measure: str, keys: Sequence[str] = REPORT_KEY) -> DataFrame:
     """One numbered version, with its validity interval, for each change of a key's usable figure."""
     usable = table.where(all_present(*keys, "processed_at") & is_usable(F.col(measure)))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lakesteward.config import MEASURES
 from lakesteward.frames import stack_named
 from lakesteward.operators import facts, revisions
-from lakesteward.plans.maintenance import overwrite_revisions
+from lakesteward.plans.maintenance import overwrite_log, overwrite_revisions
 from lakesteward.queries.inputs import AS_OF, open_warehouse, read
 from lakesteward.session import concurrently
 
@@ -35,7 +35,16 @@ def detect_revisions_all_measures(spark: SparkSession, data_dir: str) -> DataFra
 
 def apply_scd1(spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: datetime = AS_OF) -> DataFrame:
     """The environmental table after overwriting all versions of each revised carbon figure with the newest."""
-    return overwrite_revisions(open_warehouse(spark, data_dir, out_dir).table("environmental"), CARBON, as_of)
+    return overwrite_revisions(open_warehouse(spark, data_dir, out_dir), "environmental", CARBON, as_of)
+
+
+def log_overwrites(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: datetime = AS_OF
+) -> DataFrame:
+    """Overwrite the revised carbon figures, and return the lasting record of every row as it was before."""
+    warehouse = open_warehouse(spark, data_dir, out_dir)
+    overwrite_revisions(warehouse, "environmental", CARBON, as_of)
+    return overwrite_log(warehouse, "environmental").read()
 
 
 def emissions_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

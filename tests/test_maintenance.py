@@ -14,6 +14,7 @@ from lakesteward.operators.revisions import detect_revisions
 from lakesteward.plans.maintenance import (
     LOG_TABLE,
     REJECTED_GROUPS_TABLE,
+    overwrite_log,
     overwrite_revisions,
     remove_duplicates,
     run_maintenance,
@@ -85,6 +86,7 @@ def assert_maintained(warehouse):
     assert_same_rows(snapshot_of(warehouse, "Environmental", NOW).read(), DISTINCT)
     assert_same_rows(snapshot_of(warehouse, "Brands", NOW).read(), warehouse.read("Brands"))
     assert_same_rows(warehouse.read(schemas.HISTORY_TABLE), NEW_HISTORY)
+    assert overwrite_log(warehouse, "Environmental").read().count() == sum(row[-1] == NOW for row in OVERWRITTEN)
 
 
 def test_run_changes_every_table_once(filled):
@@ -132,9 +134,21 @@ def test_failed_overwrite_is_logged_and_made_up_by_a_rerun(filled):
 def test_clean_tables_are_not_rewritten(spark, filled):
     brands, unrevised = filled.table("Brands"), filled.table("unrevised")
     unrevised.replace(local_frame(spark, [row for row in DISTINCT if row[0] == "c"], EMISSIONS))
-    assert (remove_duplicates(brands), remove_duplicates(unrevised)) == (0, 2)
-    overwrite_revisions(unrevised, "carbon_emissions", NOW)
-    assert len(brands.writes()) == len(unrevised.writes()) == 1
+    assert remove_duplicates(brands) == 0
+    overwrite_revisions(filled, "unrevised", "carbon_emissions", NOW)
+    assert brands.version() == unrevised.version() == 1
+
+
+@pytest.mark.parametrize("table", ["Environmental", "Environmental_overwrites"])
+def test_each_overwrite_is_logged_once_and_can_be_undone(filled, table):
+    with killed_while_writing(table):
+        overwrite_revisions(filled, "Environmental", "carbon_emissions", NOW)
+    for _ in range(2):
+        current = overwrite_revisions(filled, "Environmental", "carbon_emissions", NOW)
+    logged = overwrite_log(filled, "Environmental").read()
+    assert {row[:5] for row in logged.where("hash = 'a'").collect()} == {(LOG_ROW[0], NOW, "a", 10.0, 12.0)}
+    untouched = current.join(logged, ["hash", "year"], "left_anti")
+    assert_same_rows(untouched.union(logged.select(current.columns)), DISTINCT)
 
 
 def test_rerun_replaces_only_that_days_snapshots(filled):
