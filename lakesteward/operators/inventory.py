@@ -87,3 +87,21 @@ def duplicate_content(files: DataFrame) -> DataFrame:
         )
         .where(F.col("copies") > 1)
     )
+
+
+def refresh_manifest(listing: DataFrame, stored: DataFrame, moves: DataFrame) -> DataFrame:
+    """Give each listed object its true creation time and its `origin`.
+
+    An object whose stamp is still that in the `stored` manifest keeps its row there. One whose stamp is that of a
+    move's copy was `archived` at the time of that run. Any other was `uploaded`.
+    """
+    stamp = ["name", "mtime"]
+    known = stored.select(*stamp, F.struct("size_bytes", "created_at", "origin").alias("known"))
+    copies = moves.groupBy(F.col("destination").alias("name"), "mtime").agg(F.min("run_date").alias("archived_at"))
+    arrival = F.struct(
+        "size_bytes",
+        F.coalesce("archived_at", "created_at").alias("created_at"),
+        F.when(F.col("archived_at").isNull(), "uploaded").otherwise("archived").alias("origin"),
+    )
+    joined = listing.join(known, stamp, "left").join(copies, stamp, "left")
+    return joined.withColumn("facts", F.coalesce("known", arrival)).select("name", "facts.*", "mtime")

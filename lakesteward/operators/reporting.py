@@ -2,21 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakesteward.frames import stack
+from lakesteward.frames import local_frame, stack
 from lakesteward.functions.times import as_utc, instant
 
+_FINDINGS = """
+    total_objects bigint, total_size_mb double, layer string, deleted bigint, status string, overall_status string"""
 
-def governance_report(
-    totals: DataFrame, catalog: DataFrame, purge: DataFrame, checks: DataFrame, as_of: datetime
-) -> DataFrame:
-    """Total the lake's figures before the purge, the catalog, the purge summary and the compliance checks."""
-    parts = [totals, catalog.select("layer"), purge.select("deleted"), checks.select("status", "overall_status")]
-    return stack(parts).agg(
+
+def governance_report(findings: Sequence[DataFrame], as_of: datetime) -> DataFrame:
+    """Total those that a run produced of: the lake's totals, the catalog, the purge summary, the compliance checks."""
+    return stack([local_frame(findings[0].sparkSession, [], _FINDINGS), *findings]).agg(
         F.lit(f"gov_{as_utc(as_of):%Y%m%d}").alias("report_id"),
         instant(as_of).alias("report_date"),
         F.max("total_objects").alias("gcs_objects"),

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import datetime
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,14 +25,24 @@ def with_rule(objects: DataFrame, rules: Mapping[str, int]) -> DataFrame:
     return objects.withColumns(retention_rule(F.col("name"), rules))
 
 
+def with_expiry(manifest: DataFrame, rules: Mapping[str, int]) -> DataFrame:
+    """Add `expires_at`; it is null for an undated object and one under no rule."""
+    max_days = retention_rule(F.col("name"), rules)["max_days"]
+    return manifest.withColumn("expires_at", F.col("created_at") + days(max_days))
+
+
 def is_expired(as_of: datetime) -> Column:
     """Whether an object is strictly older than its rule allows. Undated objects and those under no rule are not."""
     return F.coalesce(F.col("created_at") < instant(as_of) - days(F.col("max_days")), F.lit(False))
 
 
 def find_expired(manifest: DataFrame, rules: Mapping[str, int], as_of: datetime) -> DataFrame:
-    """The manifest's rows that are past retention, with their rule."""
-    return with_rule(manifest, rules).where(is_expired(as_of))
+    """The manifest's rows that are past retention, with their rule. The test is in a form that scans can apply."""
+    overdue = (
+        in_zone(F.col("name"), zone) & (F.col("created_at") < instant(as_of) - days(max_days))
+        for zone, max_days in rules.items()
+    )
+    return with_rule(manifest.where(reduce(or_, overdue, F.lit(False))), rules)
 
 
 def purge_summary(manifest: DataFrame, deleted: DataFrame, as_of: datetime, settings: Settings = DEFAULTS) -> DataFrame:

@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 
 from lakesteward import schemas
 from lakesteward.config import DEFAULTS, Settings
-from lakesteward.frames import stack
+from lakesteward.frames import local_frame, stack
 from lakesteward.operators.ingestion import reports_in, select_new_files
 from lakesteward.operators.retention import find_expired
-from lakesteward.plans.governance import DELETIONS_TABLE, run_governance, run_tag, take_inventory
+from lakesteward.plans.governance import GovernanceFailed, deletions_of, run_governance, run_tag, take_inventory
 from lakesteward.plans.ingestion import files_registered, run_ingestion
 from lakesteward.plans.maintenance import run_maintenance
 from lakesteward.sources.lake import Lake
+from lakesteward.sources.scratch import scratch_scope
 from lakesteward.sources.warehouse import Warehouse
 
 # When each job runs, in UTC.
@@ -29,22 +30,27 @@ INGESTION_TIME = time(6)
 UNREAD_TABLE = "expired_unread_reports"
 
 
+@scratch_scope()
 def run_cycle(lake: Lake, warehouse: Warehouse, day: date, settings: Settings = DEFAULTS) -> DataFrame:
     """Run maintenance, governance and ingestion on `day`, and return one row of their main figures.
 
     `lost_files` counts the deleted reports whose content the ledger lacks; `expired_unread_reports` lists them.
-    A failed maintenance gate doesn't stop the other two jobs.
+    A failed gate, step, delete or move doesn't stop the other jobs, but makes the `status` `failed`.
     """
     lake.require_remover()
     maintained = run_maintenance(warehouse, datetime.combine(day, MAINTENANCE_TIME), settings)
 
     governed_at = datetime.combine(day, GOVERNANCE_TIME)
     unread = _note_unread_reports(lake, warehouse, governed_at, settings)
-    governed = run_governance(lake, warehouse, governed_at, settings)
-    deleted = warehouse.table(DELETIONS_TABLE).written(run_tag(governed_at)).where(F.col("outcome") == "deleted")
+    try:
+        governed, sound = run_governance(lake, warehouse, governed_at, settings), True
+    except GovernanceFailed as failure:
+        governed, sound = failure.report, False
+    deleted = deletions_of(warehouse, run_tag(governed_at), "deleted")
 
     ingested_at = datetime.combine(day, INGESTION_TIME)
-    run_ingestion(lake, warehouse, ingested_at, settings)
+    ingested = run_ingestion(lake, warehouse, ingested_at, settings)
+    sound &= stack([maintained, ingested]).where(F.col("status").isin("failed", "partial")).isEmpty()
 
     counted = {
         "lost_files": unread.join(deleted, "name", "left_semi"),
@@ -59,7 +65,9 @@ def run_cycle(lake: Lake, warehouse: Warehouse, day: date, settings: Settings =
             *(rows.agg(F.count("*").alias(name)) for name, rows in counted.items()),
         ]
     )
-    return figures.agg(*(F.max(name).alias(name) for name in figures.columns))
+    status = F.lit("completed" if sound else "failed").alias("status")
+    summary = figures.agg(*(F.max(name).alias(name) for name in figures.columns), status)
+    return local_frame(lake.spark, summary.collect(), summary.schema)
 
 
 def _note_unread_reports(lake: Lake, warehouse: Warehouse, as_of: datetime, settings: Settings) -> DataFrame:

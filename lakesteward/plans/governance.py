@@ -7,7 +7,7 @@ A run stores its listings of the warehouse and the lake before it changes either
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -15,16 +15,17 @@ from pyspark.sql import functions as F
 
 from lakesteward import schemas
 from lakesteward.config import DEFAULTS, Settings
-from lakesteward.frames import local_frame, stack
+from lakesteward.frames import local_frame, per_table, stack
 from lakesteward.functions.times import as_utc, instant
 from lakesteward.operators.catalog import build_catalog, classify_tables
-from lakesteward.operators.inventory import lake_totals, usage_by_prefix
+from lakesteward.operators.inventory import lake_totals, refresh_manifest, usage_by_prefix
 from lakesteward.operators.personal_data import count_scanned, find_personal_data, scan_verdicts
 from lakesteward.operators.reporting import governance_report
 from lakesteward.operators.retention import find_expired, purge_summary
+from lakesteward.plans.ingestion import files_archived
 from lakesteward.session import concurrently
 from lakesteward.sources.lake import Lake
-from lakesteward.sources.scratch import materialize
+from lakesteward.sources.scratch import scratch_scope
 from lakesteward.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -49,27 +50,55 @@ FREE_TEXT = (
     ("table_metadata", "description"),
 )
 
+# The most tables that one job measures, which keeps its plan small.
+_TABLES_PER_JOB = 200
 
+
+class GovernanceFailed(RuntimeError):
+    """A step or a delete of a governance run failed. The run's `report` row has been stored all the same."""
+
+    def __init__(self, reason: str, report: DataFrame) -> None:
+        super().__init__(reason)
+        self.report = report
+
+
+@scratch_scope()
 def run_governance(
     lake: Lake, warehouse: Warehouse, as_of: datetime, settings: Settings = DEFAULTS, dry_run: bool = False
 ) -> DataFrame:
     """Govern the lake and the warehouse by the rules in `settings`, and return the run's report row.
 
-    A dry run does everything but delete.
+    A dry run does everything but delete. After a failed step or delete, compliance is still checked and the row is
+    still appended before `GovernanceFailed` is raised. The next run deletes what this one left.
     """
     if not dry_run:
         lake.require_remover()
     tag, reports = run_tag(as_of, dry_run), warehouse.table(REPORT_TABLE)
-    if report := reports.written(tag):
-        return report
-
-    listing = warehouse.table(LISTING_TABLE)
-    tables = listing.written(tag) or listing.replace(table_listing(warehouse), tag)
-    manifest = take_inventory(lake, warehouse, tag)
-    catalog = refresh_catalog(warehouse, manifest, tables, as_of, settings, tag)
-    purge = purge_expired(lake, warehouse, manifest, as_of, settings, dry_run, tag)
-    report = governance_report(lake_totals(manifest), catalog, purge, compliance_checks(warehouse), as_of)
-    return reports.append(report, tag)
+    if not reports.find(tag):
+        findings, failure = [], None
+        try:
+            listing = warehouse.table(LISTING_TABLE)
+            tables = listing.written(tag) or listing.replace(table_listing(warehouse), tag)
+            manifest = take_inventory(lake, warehouse, tag)
+            findings.append(lake_totals(manifest))
+            findings.append(refresh_catalog(warehouse, manifest, tables, as_of, settings, tag))
+            findings.append(purge_expired(lake, warehouse, manifest, as_of, settings, dry_run, tag))
+            if refused := deletions_of(warehouse, tag, "failed").first():
+                failure = f"some deletes failed, such as that of {refused['name']}: {refused['error']}"
+        except Exception as error:
+            log.exception("a step of governance failed; the later ones are skipped")
+            failure = f"{type(error).__name__}: {error}"
+        reports.append(governance_report([*findings, compliance_checks(warehouse)], as_of), tag, failure=failure)
+    write = reports.find(tag)
+    if failure := reports.notes(write)["failure"]:
+        raise GovernanceFailed(failure, reports.rows_of(write))
+    return reports.rows_of(write)
+
+
+def deletions_of(warehouse: Warehouse, tag: str, outcome: str) -> DataFrame:
+    """The objects whose delete had this outcome in the run `tag`."""
+    outcomes = warehouse.table(DELETIONS_TABLE).written(tag) or local_frame(warehouse.spark, [], schemas.DELETIONS)
+    return outcomes.where(F.col("outcome") == outcome)
 
 
 def run_tag(as_of: datetime, dry_run: bool = False) -> str:
@@ -77,30 +106,62 @@ def run_tag(as_of: datetime, dry_run: bool = False) -> str:
     return f"gov_{as_utc(as_of):%Y%m%d_%H%M%S}" + ("-dry" if dry_run else "")
 
 
+@scratch_scope()
 def take_inventory(lake: Lake, warehouse: Warehouse, tag: str | None = None) -> DataFrame:
-    """List the whole lake into `lake_manifest`, unless the run `tag` has done so, and return the manifest."""
+    """List the whole lake into `lake_manifest`, unless the run `tag` has done so, and return the manifest.
+
+    Unchanged objects keep the size and creation time that the manifest had, unless the lake has attributes of its own.
+    """
     table = warehouse.table(MANIFEST_TABLE)
-    return table.written(tag) or table.replace(lake.list_objects(), tag)
+    if manifest := table.written(tag):
+        return manifest
+    listing = lake.list_objects()
+    if table.exists() and lake.attributes is None:
+        return table.replace(refresh_manifest(listing, table.read(), files_archived(warehouse)), tag)
+    return table.replace(listing.withColumn("origin", F.lit("kept")), tag)
 
 
 def measure_tables(warehouse: Warehouse, names: Iterable[str] | None = None) -> DataFrame:
-    """A listing, shaped like `table_metadata`, of the tables found in the dataset, or of those among `names`."""
+    """A listing, shaped like `table_metadata`, of the tables found in the dataset, or of those among `names`.
 
-    def measure(name: str) -> tuple:
+    A table that can't be read is listed without rows and size.
+    """
+
+    def describe(name: str) -> tuple:
         table = warehouse.table(name)
         try:
             rows = table.read()
-            row_count, columns = rows.count(), rows.dtypes
         except Exception:
-            log.exception("could not read %s; it is listed without rows and columns", name)
-            row_count, columns = None, None
-        size_bytes = sum(part.size_bytes() for part in table.parts())
-        identity = (f"{warehouse.dataset}.{name}", warehouse.dataset, name)
-        return *identity, row_count, size_bytes, columns, table.modified(), table.last_note("description"), None
+            log.exception("could not open %s", name)
+            rows = None
+        return name, rows, table.modified(), table.last_note("description")
 
     found = warehouse.table_names()
-    chosen = found if names is None else sorted(set(names).intersection(found))
-    return local_frame(warehouse.spark, concurrently(warehouse.spark, measure, chosen), schemas.TABLE_METADATA)
+    tables = concurrently(warehouse.spark, describe, found if names is None else sorted(set(names).intersection(found)))
+    sizes, dataset = _rows_and_bytes([(name, rows) for name, rows, *_ in tables if rows]), warehouse.dataset
+    listing = [
+        (f"{dataset}.{name}", dataset, name, *sizes.get(name, (None, None)), rows and rows.dtypes, *facts, None)
+        for name, rows, *facts in tables
+    ]
+    return local_frame(warehouse.spark, listing, schemas.TABLE_METADATA)
+
+
+def _rows_and_bytes(tables: Sequence[tuple[str, DataFrame]]) -> dict[str, tuple[int, int]]:
+    """Each table's rows and the bytes of the files that hold them, from one job that reads no column.
+
+    If the job fails, it is halved until the tables at fault are alone.
+    """
+    if 0 < len(tables) <= _TABLES_PER_JOB:
+        origins = per_table(dict(tables), lambda rows: rows.select(rows.metadataColumn("_metadata").alias("file")))
+        files = origins.groupBy("table_name", "file.file_path", "file.file_size").count()
+        try:
+            totals = files.groupBy("table_name").sum("count", "file_size").collect()
+            return {name: (0, 0) for name, _ in tables} | {name: (rows, size) for name, rows, size in totals}
+        except Exception:
+            if len(tables) == 1:
+                log.exception("could not read %s", tables[0][0])
+    half = len(tables) // 2
+    return _rows_and_bytes(tables[:half]) | _rows_and_bytes(tables[half:]) if half else {}
 
 
 def table_listing(warehouse: Warehouse) -> DataFrame:
@@ -130,6 +191,7 @@ def refresh_catalog(
     return warehouse.table(CATALOG_TABLE).replace(entries, tag)
 
 
+@scratch_scope()
 def purge_expired(
     lake: Lake,
     warehouse: Warehouse,
@@ -152,14 +214,15 @@ def purge_expired(
         )
         deleted = outcomes.where(F.col("outcome") == "deleted")
 
-    summary = materialize(purge_summary(manifest, deleted, as_of, settings))
-    for rule in summary.collect():
+    summary = purge_summary(manifest, deleted, as_of, settings)
+    rules = summary.collect()
+    for rule in rules:
         log.info("%s/: %d expired, %d deleted", rule["prefix"], rule["expired"], rule["deleted"])
         if rule["backlog_warning"]:
             log.warning("%d files in %s/ were deleted, perhaps without being ingested", rule["deleted"], rule["prefix"])
         if not dry_run and rule["deleted"] < rule["expired"]:
             log.error("some expired objects in %s/ were not deleted; see %s", rule["prefix"], DELETIONS_TABLE)
-    return summary
+    return local_frame(warehouse.spark, rules, summary.schema)
 
 
 def compliance_checks(warehouse: Warehouse) -> DataFrame:

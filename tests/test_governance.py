@@ -13,10 +13,12 @@ from lakesteward.frames import local_frame
 from lakesteward.plans import governance
 from lakesteward.plans.cycle import UNREAD_TABLE, run_cycle
 from lakesteward.plans.governance import CATALOG_TABLE, DELETIONS_TABLE, REPORT_TABLE, purge_expired, run_governance
+from lakesteward.plans.ingestion import run_ingestion
 from lakesteward.queries.catalog import DATASET_TABLES, table_inventory
 from lakesteward.queries.inputs import read
+from lakesteward.sources.lake import InventoryLake, Lake
 from tests.comparison import assert_same_rows
-from tests.support import NOW, ago, killed_while_writing, remover, sha256
+from tests.support import NOW, ago, failing_writes, killed_while_writing, remover, sha256
 
 # Name, size in bytes and age in days.
 OBJECTS = [
@@ -99,6 +101,30 @@ def test_failed_delete_spares_the_others(filled, folder, warehouse):
     assert "PermissionError" in warehouse.read(DELETIONS_TABLE).where("outcome = 'failed'").first()["error"]
 
 
+def test_refused_delete_is_reported_once_and_then_signalled(filled, folder, warehouse):
+    for _ in range(2):
+        with pytest.raises(governance.GovernanceFailed, match="incoming/a.pdf"):
+            run_governance(folder.lake_with(remover(refusing="a.pdf")), warehouse, NOW)
+    assert_same_rows(warehouse.read(REPORT_TABLE), [(*REPORT[:5], 1, *REPORT[6:])])
+
+
+def test_failed_step_deletes_nothing_but_still_yields_a_report(filled, folder, warehouse):
+    with pytest.raises(governance.GovernanceFailed), failing_writes(lambda name, _: name == CATALOG_TABLE):
+        run_governance(folder.lake, warehouse, NOW)
+    assert_same_rows(warehouse.read(REPORT_TABLE), [(*REPORT[:4], 0, 0, "COMPLIANT", 0, 0)])
+    assert len(folder.contents()) == len(OBJECTS)
+
+
+def test_tables_are_measured_without_a_job_for_each(spark, warehouse):
+    for rows in range(8):
+        warehouse.table(f"table_{rows}").replace(spark.range(rows))
+    spark.sparkContext.addJobTag("measuring")
+    listing = governance.measure_tables(warehouse)
+    spark.sparkContext.removeJobTag("measuring")
+    assert 0 < len(spark.sparkContext._jsc.sc().statusTracker().getJobIdsForTag("measuring")) <= 3
+    assert_same_rows(listing.select("name", "row_count"), [(f"table_{rows}", rows) for rows in range(8)])
+
+
 @pytest.mark.parametrize("rules", [{"processed": 1, "processed/pdfs": 2}, {"": 1}, {"incoming/": 1}, {"incoming": -1}])
 def test_overlapping_and_malformed_rules_are_rejected(rules):
     with pytest.raises(ValueError, match="retention rule"):
@@ -144,14 +170,52 @@ def test_scan_stores_the_rows_it_finds(spark, warehouse):
     assert [json.loads(found["row"])["id"] for found in warehouse.read(governance.FINDINGS_TABLE).collect()] == [1, 1]
 
 
-def test_cycle_names_lost_reports_and_survives_a_failed_gate(spark, folder, warehouse):
+def inventory_of(folder, warehouse, *more: tuple) -> InventoryLake:
+    rows = [*folder.lake.list_objects().drop("mtime").collect(), *more]
+    report, journal = local_frame(folder.spark, rows, schemas.MANIFEST), warehouse.sibling("Lake").table("journal")
+    return InventoryLake(folder.spark, folder.lake.store, report, NOW, journal)
+
+
+def test_second_purge_from_an_inventory_deletes_nothing(filled, folder, warehouse):
+    lake = inventory_of(folder, warehouse)
+    purges = [purge_expired(lake, warehouse, lake.list_objects(), NOW, dry_run=False) for _ in range(2)]
+    assert [tuple(purge.groupBy().sum("deleted", "remaining").first()) for purge in purges] == [(2, 3), (0, 3)]
+
+
+def test_unreadable_name_in_an_inventory_fails_only_that_file(folder, warehouse):
+    folder.put("incoming/a.pdf", b"A")
+    lake = inventory_of(folder, warehouse, ("incoming//b.pdf", 1, NOW))
+    first, second = (run_ingestion(lake, warehouse, NOW).select("file_name", "status") for _ in range(2))
+    assert_same_rows(first, [("a.pdf", "archived"), ("b.pdf", "failed")])
+    assert_same_rows(second, [("b.pdf", "failed")])
+
+
+def test_manifest_keeps_true_creation_times_through_moves_and_new_uploads(spark, folder, warehouse):
+    for name in ("snapshots/old", "incoming/again.txt", "incoming/new.pdf"):
+        folder.put(name, b"A", ago(days=1))
+    truth = local_frame(spark, [(name, 1, ago(days=60)) for name in folder.contents()], schemas.MANIFEST)
+    governance.take_inventory(Lake(spark, folder.lake.store, truth, ago(days=1)), warehouse)
+    run_ingestion(folder.lake, warehouse, NOW)
+    folder.put("incoming/again.txt", b"A", ago(hours=1))
+    archived = "processed/pdfs/2026/03/01/new.pdf"
+    expected = [("snapshots/old", ago(days=60), "kept"), ("incoming/again.txt", ago(hours=1), "uploaded")]
+    for _ in range(2):
+        manifest = governance.take_inventory(folder.lake, warehouse)
+        assert_same_rows(manifest.select("name", "created_at", "origin"), [*expected, (archived, NOW, "archived")])
+    purge_expired(folder.lake, warehouse, manifest, NOW, dry_run=False)
+    assert folder.contents().keys() == {"incoming/again.txt", archived}
+
+
+@pytest.mark.parametrize("listed", [True, False], ids=["listing", "inventory"])
+def test_cycle_names_lost_reports_and_survives_a_failed_gate(spark, folder, warehouse, listed):
     folder.put("incoming/lost.pdf", b"lost", ago(days=7))
     folder.put("incoming/known.pdf", b"known", ago(days=7))
     folder.put("incoming/fresh.pdf", b"fresh", ago(days=7, hours=-3))
     ledger = local_frame(spark, [("old", "known.pdf", sha256(b"known"), None)], schemas.LEDGER)
     warehouse.table(schemas.LEDGER_TABLE).append(ledger)
 
-    assert_same_rows(run_cycle(folder.lake, warehouse, NOW.date()), [(0, 0, 2, 1, 1, 2, 1)])
+    lake = folder.lake if listed else inventory_of(folder, warehouse)
+    assert_same_rows(run_cycle(lake, warehouse, NOW.date()), [(0, 0, 2, 1, 1, 2, 1, "failed")])
     assert warehouse.read("maintenance_log").first()["status"] == "failed"
     assert_same_rows(warehouse.read(UNREAD_TABLE), [("incoming/lost.pdf", sha256(b"lost"))])
     assert folder.contents() == {"processed/pdfs/2026/03/01/fresh.pdf": b"fresh"}
