@@ -24,6 +24,7 @@ def extract_pages(files: DataFrame, parse: Callable[[bytes], list[str]] = page_t
 
     Files are parsed where they are read, so only their text is shuffled. `parse` gives the text of each page, or
     nothing for an unreadable file; pass one built on a full PDF library for files that the default can't read.
+    Whatever error it raises makes only that file unreadable.
     """
     contents = use_all_cores(files.select(digest(F.col("content")).alias("file_hash"), "content"), "file_hash")
     return (
@@ -40,9 +41,15 @@ def extract_pages(files: DataFrame, parse: Callable[[bytes], list[str]] = page_t
 
 
 def _read_pages(parse: Callable[[bytes], list[str]], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pages_of(content: pa.Scalar) -> list[str]:
+        try:
+            return list(parse(content.as_py()))
+        except Exception:
+            return []
+
     for batch in batches:
         contents = dict(zip(batch["file_hash"].to_pylist(), batch["content"]))
-        pages = pa.array([parse(content.as_py()) for content in contents.values()], pa.list_(pa.string()))
+        pages = pa.array([pages_of(content) for content in contents.values()], pa.list_(pa.string()))
         yield pa.record_batch({"file_hash": pa.array(list(contents), pa.string()), "pages": pages})
 
 
