@@ -18,30 +18,51 @@ from lakesteward.frames import stack
 from lakesteward.functions.times import instant
 from lakesteward.functions.values import all_present
 
-# Maps pages to rows of `file_hash`, `page_number` and the fields of STATEMENT.
+# Maps pages to rows of `file_hash`, `page_number`, `place` (their order on the page) and the fields of STATEMENT.
 Reader = Callable[[DataFrame], DataFrame]
 STATEMENT = "struct<year: bigint, measure: string, value: double, currency: string>"
 
 SHEET_MEASURES = {"Environmental": MEASURES["environmental"], "Financials": MEASURES["financials"]}
 
-_TONNES = r"(?:t|tonnes?|tons?)"
-_MILLIONS = r"(?:[a-z]{3}\h)?(?:millions?|m)\b|(?-i:M[A-Z]{3})\b"
-
-# A measure, the words that must come before its figure, if any, and the unit that must follow it.
-_CUES = (
-    ("carbon_emissions", "", rf"{_TONNES}\h*(?:of\h|de\h)?CO2"),
-    ("carbon_emissions", r"emitted|[eé]missions", rf"{_TONNES}\b(?!\h(?:of|de)\b)"),
-    ("energy_mwh", "", r"MWh"),
-    ("water_m3", r"water|\beau\b", r"m3|m³|cubic met"),
-    ("renewable_pct", r"renewable|renouvelable", r"%"),
-    ("revenue", r"revenue|turnover|chiffre d['’]affaires", _MILLIONS),
-    ("net_income", r"net income|net profit|résultat net", _MILLIONS),
-    ("total_assets", r"total assets|total de l['’]actif", _MILLIONS),
+_CURRENCY = r"(?-i:EUR|USD|GBP|CHF|JPY|CNY|CAD|AUD|SEK|DKK|NOK)"
+_TONNES = r"(?:(?-i:[kM]?t)|tonnes?|tons?)(?:\b|(?=CO2))"
+_MONEY_SCALE = r"(?:millions?|billions?|milliards?|mn|bn|m)\b"
+_MONEY = rf"(?:(?-i:[A-Z]{{3}})\h)?{_MONEY_SCALE}(?:\h{_CURRENCY})?|(?-i:Md?[A-Z]{{3}})\b"
+
+# The power of ten that these words and prefixes of a unit stand for.
+_SCALES = (
+    (3, r"\b(?:thousand|mille|milliers|(?-i:kt|GWh))"),
+    (6, r"\b(?:million|mn\b|m\b(?!³)|(?-i:Mt|M[A-Z]{3}\b))"),
+    (9, r"\b(?:billion|milliard|bn\b|(?-i:Md[A-Z]{3}\b))"),
+)
+
+# For each kind of unit, its measures and the words that name them. The words nearest before a figure decide.
+_KINDS = (
+    (rf"{_TONNES}\h*(?:of\h|de\h)?CO2\w*", {"carbon_emissions": "^"}),
+    (rf"{_TONNES}(?!\h(?:of|de)\b)", {"carbon_emissions": r"emitted|[eé]missions"}),
+    (r"[MG]Wh", {"energy_mwh": "^"}),
+    (r"m3|m³|cubic met\w+", {"water_m3": r"water|\beau\b"}),
+    (r"%", {"renewable_pct": r"renewable|renouvelable"}),
 )
-_ANY_UNIT = "|".join(dict.fromkeys(unit for _, _, unit in _CUES))
+_MONEY_MEASURES = {
+    "revenue": r"revenue|turnover|chiffre d['’]affaires",
+    "net_income": r"net income|net profit|résultat net",
+    "total_assets": r"total assets|total de l['’]actif",
+}
+_SCALE_WORD = r"(?:(?:thousand|mille|milliers|millions?|billions?|milliards?)\h(?:de\h)?)?"
+_UNIT = rf"{_SCALE_WORD}(?:{'|'.join(unit for unit, _ in _KINDS)}|{_TONNES})|{_MONEY}"
 _FIGURE = r"(?<![\w.,])-?(?:\d{1,3}(?:[\h,.]\d{3})+|\d+)(?:[.,]\d+)?"
-_YEAR = rf"(?iu)(?<![\d.,])(?:19|20)\d\d(?![.,]?\d|\h*(?:{_ANY_UNIT}))"
-_CURRENCY = r"(?<=\b|\bM)(?:EUR|USD|GBP|CHF|JPY|CNY|CAD|AUD|SEK|DKK|NOK)\b"
+_QUANTITY = rf"(?iu)({_FIGURE})\h*({_UNIT})"
+
+# A year that isn't named only for comparison; and one that follows a figure within the same clause.
+_YEAR = r"(?<![\d.,]|compared with |compared to |than in |versus |since |par rapport à )((?:19|20)\d\d)(?![.,]?\d)"
+_FOLLOWING_YEAR = rf"\A(?:(?!\b(?:and|but|while|et|mais)\b)[^,;\d])*?(?:\b(?:in|for|en|pour)\h(?:FY\h?)?|\(){_YEAR}"
+
+# A line break inside a sentence: after a comma or a word that ends no sentence, or before one that starts none.
+_WRAP = (
+    r"(?<=[,:]|\b(?:of|in|to|and|was|were|de|en|et))\h*\n\h*"
+    rf"|(?<![.;!?\s])\h*\n\h*(?=[\p{{Ll}}\d]|CO2|[MG]Wh|(?:Md?)?{_CURRENCY})"
+)
 
 PROMPT = (
     "List the figures that this page of a company report states, as a JSON array of objects with the fields "
@@ -51,14 +72,28 @@ PROMPT = (
 
 
 def read_by_rules(pages: DataFrame) -> DataFrame:
-    """The figures that a sentence gives with their unit and a year, and those in tables headed by years."""
-    lines = pages.select("file_hash", "page_number", F.posexplode(F.split("page_text", "\n")).alias("position", "line"))
+    """Every figure that a sentence gives with its unit and a year, and those in tables headed by years."""
+    # Blank lines around table rows keep them out of the sentences that are joined across lines.
+    text = F.regexp_replace(F.regexp_replace("page_text", r"(?m)^.*\|.*$", "\n$0\n"), rf"(?:{_WRAP})(?!\n)", " ")
+    lines = pages.select("file_hash", "page_number", F.posexplode(F.split(text, "\n")).alias("position", "line"))
     lines, is_table_row = lines.where(F.col("line").rlike("[0-9]")), F.col("line").contains("|")
-    prose = lines.where(~is_table_row).withColumn("sentence", F.explode(F.split("line", r"(?<=[.;])\h+")))
-    found = F.array_distinct(F.array_compact(F.array(*(_statement(*cue) for cue in _CUES))))
-    sentences = stack([prose, _cells_as_sentences(lines.where(is_table_row))])
-    dated = sentences.withColumn("year", F.regexp_substr("sentence", F.lit(_YEAR))).where(all_present("year"))
-    return dated.select("file_hash", "page_number", F.inline(found))
+    sentences = F.posexplode(F.split("line", r"(?<=[.;])\h+")).alias("part", "sentence")
+    prose = lines.where(~is_table_row).select("*", sentences)
+    quantities = stack([prose, _cells_as_sentences(lines.where(is_table_row))]).select(
+        "*", F.posexplode(F.regexp_extract_all("sentence", F.lit(_QUANTITY), 0)).alias("index", "quantity")
+    )
+    gaps, index = F.split("sentence", _QUANTITY), F.col("index")
+    in_context = quantities.select(
+        "file_hash",
+        "page_number",
+        F.array("position", "part", index).alias("place"),
+        F.regexp_extract("quantity", _QUANTITY, 1).alias("figure"),
+        F.regexp_extract("quantity", _QUANTITY, 2).alias("unit"),
+        F.array_join(F.slice(gaps, 1, index + 1), ";").alias("before"),
+        F.array_join(F.slice(gaps, index + 2, F.size(gaps)), ";").alias("after"),
+    )
+    statements = in_context.select("file_hash", "page_number", "place", F.inline(F.array(_statement())))
+    return statements.where(all_present("year", "measure"))
 
 
 def model_reader(
@@ -79,7 +114,8 @@ def model_reader(
 
     def read(pages: DataFrame) -> DataFrame:
         answers = F.from_json(ask.asNondeterministic()("page_text"), f"array<{STATEMENT}>")
-        return pages.where(F.col("page_text") != "").select("file_hash", "page_number", F.inline(answers))
+        stated = pages.where(F.col("page_text") != "").select("*", F.posexplode(answers).alias("place", "statement"))
+        return stated.select("file_hash", "page_number", "place", "statement.*")
 
     return read
 
@@ -89,12 +125,12 @@ def metric_rows(
 ) -> DataFrame:
     """One row per report and year with the figures found. The company is the first line of the cover page.
 
-    Where a report states a figure several times, the earliest page counts.
+    Where a report states a figure several times, the first statement counts.
     """
     measures = [name for names in sheets.values() for name in names]
 
     def first_stated(condition: Column, column: str) -> Column:
-        return F.min(F.when(condition, F.struct("page_number", "value", "currency")))[column]
+        return F.min(F.when(condition, F.struct("page_number", "place", "value", "currency")))[column]
 
     figures = (
         read(pages)
@@ -127,12 +163,31 @@ def as_deliveries(rows: DataFrame, as_of: datetime, sheets: Mapping[str, Sequenc
     return payloads.select(extract_id, "sheet", "payload", instant(as_of).alias("extracted_at"))
 
 
-def _statement(measure: str, words: str, unit: str) -> Column:
-    """What `sentence` states about one measure; null if nothing."""
-    sentence, pattern = F.col("sentence"), rf"(?iu)(?:{words or '^'}).*?({_FIGURE})\h*(?:{unit})"
-    currency = F.when(F.lit(unit == _MILLIONS), F.regexp_substr(sentence, F.lit(_CURRENCY)))
-    fields = F.struct("year", F.lit(measure), _plain_number(F.regexp_extract(sentence, pattern, 1)), currency)
-    return F.when(sentence.rlike(pattern), fields.try_cast(STATEMENT))
+def _statement() -> Column:
+    """What a `figure` and its `unit` state, given the rest of the sentence `before` and `after` them."""
+    unit, before, after = F.col("unit"), F.col("before"), F.col("after")
+
+    def found(text: Column, pattern: str) -> Column:
+        return F.nullif(F.regexp_extract(text, f"(?iu){pattern}", 1), F.lit(""))
+
+    def nearest_named(measures: Mapping[str, str]) -> Column:
+        last_words = F.regexp_extract(before, rf"(?iu).*({'|'.join(measures.values())})", 1)
+        return F.coalesce(*(F.when(last_words.rlike(f"(?iu){words}"), name) for name, words in measures.items()))
+
+    is_money = unit.rlike(rf"(?iu)\A(?:{_MONEY})\z")
+    measure = F.coalesce(
+        F.when(is_money, nearest_named(_MONEY_MEASURES)),
+        *(
+            F.when(F.concat(unit, after).rlike(rf"(?iu)\A{_SCALE_WORD}(?:{kind})"), nearest_named(measures))
+            for kind, measures in _KINDS
+        ),
+    )
+    year = F.coalesce(found(after, _FOLLOWING_YEAR), found(before, f".*{_YEAR}"), found(after, _YEAR))
+    # Money is kept in millions. The scale goes into the exponent, so that no multiplication blurs the figure.
+    power = F.coalesce(*(F.when(unit.rlike(f"(?iu){words}"), power) for power, words in _SCALES), F.lit(0))
+    value = F.concat_ws("e", _plain_number(F.col("figure")), power - 6 * is_money.cast("int"))
+    currency = F.coalesce(*(found(text, rf".*(?<=\b|\bM|\bMd)({_CURRENCY})\b") for text in (unit, before, after)))
+    return F.struct(year, measure, value, F.when(is_money, currency)).try_cast(STATEMENT)
 
 
 def _plain_number(figure: Column) -> Column:
@@ -152,7 +207,7 @@ def _cells_as_sentences(rows: DataFrame) -> DataFrame:
     return (
         rows.withColumn("cells", F.split(F.trim("line"), r"\h*\|\h*"))
         .withColumn("years", F.last(header, ignorenulls=True).over(reading_order))
-        .select("*", F.posexplode("cells").alias("column", "cell"))
-        .where(F.col("column") > 0)
-        .withColumn("sentence", F.concat_ws(" ", label, F.get("years", "column"), F.lit(":"), "cell", unit))
+        .select("*", F.posexplode("cells").alias("part", "cell"))
+        .where(F.col("part") > 0)
+        .withColumn("sentence", F.concat_ws(" ", label, F.get("years", "part"), F.lit(":"), "cell", unit))
     )

@@ -1,26 +1,51 @@
-"""Reading new reports: storing their pages, indexing their passages and loading the figures they state."""
+"""Reading new reports: storing their pages, indexing their passages, and publishing and loading their figures."""
 
 from __future__ import annotations
 
 from datetime import datetime
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lakesteward import schemas
 from lakesteward.config import DEFAULTS, Settings
-from lakesteward.frames import use_all_cores
+from lakesteward.frames import stack, use_all_cores
+from lakesteward.functions.times import instant
 from lakesteward.operators.documents import Embedder, embed_words, extract_pages, split_passages
 from lakesteward.operators.extraction import Reader, as_deliveries, metric_rows, read_by_rules
-from lakesteward.operators.ingestion import reports_in, select_new_contents
-from lakesteward.plans.loading import load_metrics
-from lakesteward.sources.lake import Lake
-from lakesteward.sources.scratch import materialize
+from lakesteward.operators.ingestion import dated_folder, select_new_contents
+from lakesteward.plans.export import publish_sheets
+from lakesteward.plans.ingestion import files_archived, files_registered, inspect_incoming, run_ingestion
+from lakesteward.plans.loading import ENVIRONMENTAL, FINANCIALS, load_metrics
+from lakesteward.sources.lake import Lake, readable
+from lakesteward.sources.scratch import hand_over, materialize, scratch_scope
 from lakesteward.sources.warehouse import Table, Warehouse
 
 PAGES_TABLE = "report_pages"
 METRICS_TABLE = "report_metrics"
+SHEETS_TABLE = "report_sheets"
 
 
+@scratch_scope()
+def run_daily_flow(
+    lake: Lake,
+    warehouse: Warehouse,
+    as_of: datetime,
+    settings: Settings = DEFAULTS,
+    embed: Embedder = embed_words,
+    read: Reader = read_by_rules,
+) -> DataFrame:
+    """Take the incoming reports from PDF to warehouse, then record and archive them. Returns ingestion's outcome.
+
+    Both halves work on one look at the incoming zone, so no file is recorded before its figures are loaded.
+    """
+    incoming = inspect_incoming(lake, settings)
+    read_new_reports(lake, warehouse, as_of, settings, embed, read, incoming)
+    return hand_over(run_ingestion(lake, warehouse, as_of, settings, incoming))
+
+
+@scratch_scope()
 def read_new_reports(
     lake: Lake,
     warehouse: Warehouse,
@@ -28,22 +53,52 @@ def read_new_reports(
     settings: Settings = DEFAULTS,
     embed: Embedder = embed_words,
     read: Reader = read_by_rules,
+    incoming: DataFrame | None = None,
 ) -> DataFrame:
-    """Read, index and load the incoming reports that the ledger lacks, and return their metric rows.
+    """Index the incoming reports that the ledger lacks, publish and load their figures, and return those.
 
-    Run it before ingestion, which makes those reports known. Only one file of each content is opened.
+    Only one file of each content is opened. Every step skips what it has done before, so a restart repeats nothing.
     """
-    incoming = reports_in(lake.list_objects(settings.incoming_zone), settings.incoming_zone, settings.report_suffix)
     ledger = warehouse.table(schemas.LEDGER_TABLE).read(if_missing=schemas.LEDGER)
-    pages = materialize(extract_pages(lake.read(select_new_contents(lake.fingerprint(incoming), ledger))))
+    contents = select_new_contents(readable(incoming or inspect_incoming(lake, settings)), ledger)
+    pages = materialize(extract_pages(lake.read(contents)))
+    if pages.isEmpty():
+        return hand_over(metric_rows(pages, read))
     store_pages(warehouse, pages)
     index_pages(warehouse, pages, settings.collection, embed)
     reports = pages.select(pages["file_hash"].alias("hash")).distinct()
-    rows = extract_metrics(warehouse, pages, read).join(reports, "hash", "left_semi")
+    rows = hand_over(extract_metrics(warehouse, pages, read).join(reports, "hash", "left_semi"))
+
+    sheets, tag = warehouse.table(SHEETS_TABLE), f"reports_{reports.agg(F.bit_xor(F.xxhash64('hash'))).first()[0]}"
+    if not sheets.find(tag):
+        edition = f"{lake.store.uri}/{dated_folder(settings.export_zone, as_of)}/extracted-{uuid4().hex[:12]}"
+        sheets.append(publish_sheets(rows, METRICS_TABLE, edition), tag)
     load_metrics(warehouse, as_deliveries(rows, as_of))
     return rows
 
 
+def audit_daily_flow(warehouse: Warehouse, as_of: datetime, settings: Settings = DEFAULTS) -> DataFrame:
+    """Per content that the flow of `as_of` recorded: its carbon and revenue figures, and its rows in each table."""
+    contents = files_registered(warehouse, as_of).select("file_hash").distinct()
+    counted = {
+        "page_count": warehouse.table(PAGES_TABLE).read("file_hash string, status string").where("status = 'ok'"),
+        "ledger_rows": warehouse.table(schemas.LEDGER_TABLE).read(schemas.LEDGER),
+        "archived_files": files_archived(warehouse),
+        "passages": vector_index(warehouse, settings.collection).read("file_hash string"),
+    }
+    marks = stack(rows.select("file_hash", F.lit(True).alias(name)) for name, rows in counted.items())
+    counts = marks.groupBy("file_hash").agg(*(F.count(name).alias(name) for name in counted))
+    figures = stack(
+        warehouse.table(target.table)
+        .read(target.declared_schema)
+        .where((F.col("processed_at") == instant(as_of)) & F.col(measure).isNotNull())
+        .select("hash", F.lit(measure), "year", measure)
+        .toDF("file_hash", "measure", "year", "loaded_value")
+        for target, measure in ((ENVIRONMENTAL, "carbon_emissions"), (FINANCIALS, "revenue"))
+    )
+    return contents.join(figures, "file_hash", "left").join(counts, "file_hash")
+
+
 def store_pages(warehouse: Warehouse, pages: DataFrame) -> DataFrame:
     """Add the pages of reports that `report_pages` doesn't hold yet, and return the table."""
     table = warehouse.table(PAGES_TABLE)
@@ -56,10 +111,12 @@ def vector_index(warehouse: Warehouse, collection: str) -> Table:
     return warehouse.table(f"{collection}_vectors")
 
 
-def index_pages(warehouse: Warehouse, pages: DataFrame, collection: str, embed: Embedder = embed_words) -> DataFrame:
+def index_pages(
+    warehouse: Warehouse, pages: DataFrame, collection: str, embed: Embedder = embed_words, tag: str | None = None
+) -> DataFrame:
     """Embed the passages of reports that the collection's index doesn't hold yet, and return the index."""
     index = vector_index(warehouse, collection)
-    index.append(embed(split_passages(_not_in(index, use_all_cores(pages, "file_hash", "page_number")))))
+    index.append(embed(split_passages(_not_in(index, use_all_cores(pages, "file_hash", "page_number")))), tag)
     return index.read()
 
 

@@ -9,10 +9,13 @@ from lakesteward.config import DEFAULTS
 from lakesteward.frames import stack
 from lakesteward.operators.documents import extract_pages, search_passages
 from lakesteward.operators.extraction import metric_rows
+from lakesteward.operators.ingestion import fingerprint_files, reports_in, select_new_contents
 from lakesteward.operators.quality import verify_figures
 from lakesteward.plans import reports
 from lakesteward.queries.inputs import incoming_reports, open_warehouse, read
-from lakesteward.sources.scratch import materialize
+from lakesteward.sources.scratch import materialize, scratch_scope
+
+_BACKFILL = "backfill"
 
 
 def extract_report_text(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -20,12 +23,14 @@ def extract_report_text(spark: SparkSession, data_dir: str, out_dir: str | None
     return reports.store_pages(open_warehouse(spark, data_dir, out_dir), _all_pages(spark, data_dir))
 
 
+@scratch_scope()
 def index_report_vectors(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The collection's vector index after adding the embedded passages of all new incoming reports."""
     warehouse = open_warehouse(spark, data_dir, out_dir)
     return reports.index_pages(warehouse, _new_pages(spark, data_dir), DEFAULTS.collection)
 
 
+@scratch_scope()
 def search_report_passages(
     spark: SparkSession,
     data_dir: str,
@@ -33,10 +38,22 @@ def search_report_passages(
     question: str = "How many tonnes of CO2e were emitted in 2024?",
     limit: int = 20,
 ) -> DataFrame:
-    """Index the new incoming reports, and retrieve the passages closest to a question."""
-    return search_passages(index_report_vectors(spark, data_dir, out_dir), question, limit)
+    """The passages of the stored vector index that are closest to a question.
+
+    The first question to an `out_dir` adds the incoming and archived reports that the index lacks. Later ones only
+    read it, and the daily flow keeps it current.
+    """
+    warehouse = open_warehouse(spark, data_dir, out_dir)
+    index = reports.vector_index(warehouse, DEFAULTS.collection)
+    if not index.find(_BACKFILL):
+        objects, zones = read(spark, data_dir, "lake_objects"), (DEFAULTS.incoming_zone, DEFAULTS.archive_zone)
+        files = stack(reports_in(objects, zone, DEFAULTS.report_suffix) for zone in zones)
+        pages = _pages_unknown_to(index.read(), files) if index.exists() else materialize(extract_pages(files))
+        reports.index_pages(warehouse, pages, DEFAULTS.collection, tag=_BACKFILL)
+    return search_passages(index.read(), question, limit)
 
 
+@scratch_scope()
 def extract_report_metrics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """One row per new incoming report and fiscal year, with the figures that the rule-based reader finds."""
     return reports.extract_metrics(open_warehouse(spark, data_dir, out_dir), _new_pages(spark, data_dir))
@@ -54,6 +71,10 @@ def _all_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _new_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    # Known reports are dropped after parsing, which shuffles their text rather than their bytes.
-    known = read(spark, data_dir, "file_hashes").select("file_hash").distinct()
-    return materialize(extract_pages(incoming_reports(spark, data_dir)).join(known, "file_hash", "left_anti"))
+    return _pages_unknown_to(read(spark, data_dir, "file_hashes"), incoming_reports(spark, data_dir))
+
+
+def _pages_unknown_to(known: DataFrame, files: DataFrame) -> DataFrame:
+    """Parse one file of each content whose digest `known` lacks, and no other."""
+    names = materialize(select_new_contents(fingerprint_files(files), known).select("name"))
+    return materialize(extract_pages(files.join(names, "name", "left_semi")))
