@@ -5,29 +5,36 @@ from __future__ import annotations
 import argparse
 import logging
 import pkgutil
+import signal
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 from inspect import signature
+from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakesteward import schemas
 from lakesteward.config import DEFAULTS, Settings
 from lakesteward.frames import local_frame
 from lakesteward.functions.times import as_utc
 from lakesteward.plans.cycle import run_cycle
 from lakesteward.plans.export import export_company_metrics
-from lakesteward.plans.governance import run_governance
+from lakesteward.plans.governance import GovernanceFailed, run_governance
 from lakesteward.plans.ingestion import run_ingestion
 from lakesteward.plans.loading import load_metrics
 from lakesteward.plans.maintenance import run_maintenance
-from lakesteward.plans.reports import read_new_reports
+from lakesteward.plans.repairs import compact_tables, reclaim_space, repair_archive, unused_folders
+from lakesteward.plans.reports import read_new_reports, run_daily_flow
 from lakesteward.queries import all_queries
 from lakesteward.session import build_session
 from lakesteward.sources.lake import InventoryLake, Lake
 from lakesteward.sources.objects import ObjectStore
 from lakesteward.sources.scratch import scratch_scope
 from lakesteward.sources.warehouse import MAIN_DATASET, Warehouse
+from lakesteward.streaming.watcher import watch_uploads
+
+JOURNAL_TABLE = "lake_journal"
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -39,12 +46,37 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("lakesteward").setLevel(logging.INFO)
     with scratch_scope():
-        result = args.run(build_session(args.master), args)
+        try:
+            result = args.run(build_session(args.master), args)
+        except GovernanceFailed as failure:
+            logging.getLogger(__name__).error("%s", failure)
+            failure.report.show()
+            return 1
         result.show(args.show, truncate=False if args.run is _unused_folders else 80)
-        is_job_verdict = args.run in (_ingest, _maintain)
+        is_job_verdict = args.run in (_daily, _ingest, _maintain, _cycle, _repair_archive)
         return int(is_job_verdict and not result.where(F.col("status").isin("failed", "partial")).isEmpty())
 
 
+def _daily(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Do read-reports and then ingest, on the same files."""
+    files = run_daily_flow(_lake(spark, args), _warehouse(spark, args), args.as_of, args.config)
+    return files.groupBy("status").count()
+
+
+def _watch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Keep recording new uploads in the ledger, until the process is told to terminate."""
+    warehouse, stop = _warehouse(spark, args), Event()
+    signal.signal(signal.SIGTERM, lambda *_: stop.set())
+    watch_uploads(_lake(spark, args), warehouse, stop, args.every, args.config)
+    return warehouse.table(schemas.LEDGER_TABLE).read(if_missing=schemas.LEDGER).groupBy("collection_name").count()
+
+
+def _repair_archive(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Mend the differences between the ledger and the archive."""
+    outcomes = repair_archive(_lake(spark, args), _warehouse(spark, args), args.as_of, args.config)
+    return outcomes.groupBy(F.col("outcome").alias("status")).count()
+
+
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Record new incoming reports in the ledger and move them to the archive."""
     files = run_ingestion(_lake(spark, args), _warehouse(spark, args), args.as_of, args.config)
@@ -81,11 +113,16 @@ def _cycle(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return run_cycle(_lake(spark, args), _warehouse(spark, args), as_utc(args.as_of).date(), args.config)
 
 
+def _compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Merge the small files of the given tables, by default the ledger and the metric tables."""
+    return compact_tables(_warehouse(spark, args), args.tables or (schemas.LEDGER_TABLE, *args.config.metric_tables))
+
+
 def _unused_folders(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """List the dataset's superseded and unfinished table versions, which you may delete."""
-    warehouse = _warehouse(spark, args)
-    folders = [(uri,) for name in warehouse.table_names() for uri in warehouse.table(name).unused_folders()]
-    return local_frame(spark, folders, "folder string")
+    """List the dataset's superseded and unfinished table versions or, with --remover, hand their files to it."""
+    if args.remover:
+        return reclaim_space(_warehouse(spark, args), args.remover).groupBy("outcome").count()
+    return local_frame(spark, [(uri,) for uri in unused_folders(_warehouse(spark, args))], "folder string")
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -108,10 +145,13 @@ def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
 
 def _lake(spark: SparkSession, args: argparse.Namespace) -> Lake:
     store = ObjectStore(args.lake, args.remover)
+    if not (args.inventory or args.attributes):
+        return Lake(spark, store)
+    path, taken_at = args.inventory or args.attributes
+    report = spark.read.parquet(path), datetime.fromisoformat(taken_at)
     if args.inventory:
-        path, taken_at = args.inventory
-        return InventoryLake(spark, store, spark.read.parquet(path), datetime.fromisoformat(taken_at))
-    return Lake(spark, store, spark.read.parquet(args.attributes) if args.attributes else None)
+        return InventoryLake(spark, store, *report, _warehouse(spark, args).table(JOURNAL_TABLE))
+    return Lake(spark, store, *report)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -128,15 +168,17 @@ def _parser() -> argparse.ArgumentParser:
         "--as-of", type=datetime.fromisoformat, default=datetime.now(UTC), help="the run's time; repeat it to resume"
     )
 
-    lake_job = argparse.ArgumentParser(add_help=False, parents=[job])
-    lake_job.add_argument("--lake", required=True, help="root folder or URI of the lake")
-    listing = lake_job.add_mutually_exclusive_group()
-    listing.add_argument("--attributes", help="Parquet table of the objects' true sizes and creation times")
-    listing.add_argument("--inventory", nargs=2, metavar=("PATH", "TAKEN_AT"), help="such a table, instead of listing")
-    lake_job.add_argument(
+    deleting_job = argparse.ArgumentParser(add_help=False, parents=[job])
+    deleting_job.add_argument(
         "--remover", type=pkgutil.resolve_name, metavar="MODULE:FUNCTION", help="your function that deletes an object"
     )
 
+    lake_job = argparse.ArgumentParser(add_help=False, parents=[deleting_job])
+    lake_job.add_argument("--lake", required=True, help="root folder or URI of the lake")
+    listing, dated_table = lake_job.add_mutually_exclusive_group(), {"nargs": 2, "metavar": ("PATH", "TAKEN_AT")}
+    listing.add_argument("--attributes", **dated_table, help="Parquet table of true sizes and creation times")
+    listing.add_argument("--inventory", **dated_table, help="such a table, instead of listing")
+
     parser = argparse.ArgumentParser(prog="lakesteward", description="Keep a report lake and its warehouse in order.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
@@ -145,14 +187,18 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(run=run)
         return subparser
 
+    command("daily", _daily, lake_job)
     command("read-reports", _read_reports, lake_job)
     command("ingest", _ingest, lake_job)
+    command("watch", _watch, lake_job).add_argument("--every", type=float, default=300, metavar="SECONDS")
     command("load", _load, job).add_argument("--deliveries", required=True, help="Parquet table of deliveries")
     command("export", _export, lake_job)
     command("maintain", _maintain, job)
     command("govern", _govern, lake_job).add_argument("--dry-run", action="store_true", help="delete nothing")
     command("cycle", _cycle, lake_job)
-    command("unused-folders", _unused_folders, job)
+    command("repair-archive", _repair_archive, lake_job)
+    command("compact", _compact, job).add_argument("tables", nargs="*", metavar="TABLE")
+    command("unused-folders", _unused_folders, deleting_job)
     query = command("query", _query, common)
     query.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="one of: %(choices)s")
     query.add_argument("--data-dir", required=True, help="folder of <table>.parquet tables")

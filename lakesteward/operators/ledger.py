@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from lakesteward.config import DEFAULTS, Settings
 from lakesteward.frames import per_table, stack, stack_named
-from lakesteward.functions.names import in_zone
+from lakesteward.functions.names import base_name, in_zone
 from lakesteward.functions.times import date_in, days, instant, month_start, seconds_between, whole_seconds
 from lakesteward.functions.values import all_of, all_present, nulls_last
 from lakesteward.operators.graphs import connected_components
-from lakesteward.operators.ingestion import reports_in, with_address
+from lakesteward.operators.ingestion import dated_folder, first_claims, reports_in, with_address
 from lakesteward.operators.ordered import exact_quantiles
 from lakesteward.operators.skew import lookup
 from lakesteward.sources.scratch import materialize
@@ -107,6 +107,33 @@ def reconcile_with_lake(
     return counts.withColumn("status", status).drop("last_recorded")
 
 
+def plan_repairs(ledger: DataFrame, files: DataFrame, as_of: datetime, settings: Settings = DEFAULTS) -> DataFrame:
+    """For each digest on which ledger and archive disagree: the `outcome` to aim for, from which `name` and whither.
+
+    An unrecorded file is `recorded`, an unmoved one `moved`, and a missing one `restored` from a copy anywhere in the
+    lake or else `lost`. A destination goes to the smallest name that wants it, if it is free; the rest are `conflict`.
+    """
+    name, status = F.col("name"), F.col("status")
+    zones = {"unrecorded": settings.archive_zone, "unmoved": settings.incoming_zone}
+    # Each status names the first of these zones that has the digest, so the best source is the first by zone and name.
+    zone_order = F.coalesce(*(F.when(in_zone(name, zone), at) for at, zone in enumerate(zones.values())), F.lit(2))
+    sources = files.groupBy("file_hash").agg(F.min(F.struct(zone_order, "name", "mtime")).alias("source"))
+    faults = reconcile_with_lake(ledger, files, as_of, settings).where(status.isin(*zones, "missing"))
+    destination = F.concat(F.lit(f"{dated_folder(settings.archive_zone, as_of)}/"), base_name(name))
+    wanted = faults.join(sources, "file_hash", "left").select("file_hash", status, "source.name", "source.mtime")
+    wanted = wanted.withColumn("destination", F.when(status != "unrecorded", destination))
+    outcome = (
+        F.when(name.isNull(), "lost")
+        .when(status == "unrecorded", "recorded")
+        .when(F.col("moves"), F.when(status == "unmoved", "moved").otherwise("restored"))
+        .otherwise("conflict")
+    )
+    decided = wanted.where(name.isNotNull()).join(first_claims(wanted, files), "name", "left")
+    return stack([decided, wanted.where(name.isNull())]).select(
+        "file_hash", outcome.alias("outcome"), "name", "destination", "mtime"
+    )
+
+
 def document_lineage(ledger: DataFrame, metric_tables: Mapping[str, DataFrame]) -> DataFrame:
     """For each digest, its rows in the ledger and in each metric table, counted under that table's key.
 

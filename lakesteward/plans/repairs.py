@@ -1,7 +1,8 @@
-"""Jobs run on demand to recover or slim down the ledger, the history and the metric tables."""
+"""Jobs run on demand to recover or slim down the archive, the ledger, the history and the metric tables."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -9,13 +10,82 @@ from pyspark.sql import functions as F
 
 from lakesteward import schemas
 from lakesteward.config import DEFAULTS, Settings
+from lakesteward.frames import local_frame, stack
+from lakesteward.functions.times import as_utc, instant
 from lakesteward.operators import history, ledger, snapshots
-from lakesteward.sources.scratch import materialize
+from lakesteward.plans.ingestion import register_files
+from lakesteward.session import concurrently
+from lakesteward.sources.lake import Lake, readable
+from lakesteward.sources.objects import ObjectStore, Remover
+from lakesteward.sources.scratch import hand_over, materialize, scratch_scope
 from lakesteward.sources.warehouse import Table, Warehouse
 
 COMPACT_LEDGER_TABLE = "file_hashes_compact"
 UNIDENTIFIED_FILES_TABLE = "file_hashes_without_digest"
 REBUILT_LEDGER_TABLE = "file_hashes_rebuilt"
+REPAIR_PLANS_TABLE = "archive_repair_plans"
+REPAIRS_TABLE = "archive_repairs"
+
+
+@scratch_scope()
+def repair_archive(lake: Lake, warehouse: Warehouse, as_of: datetime, settings: Settings = DEFAULTS) -> DataFrame:
+    """Record unrecorded files, finish moves and restore lost reports from copies; store and return each outcome.
+
+    This reads the whole lake. The plan is stored first, so a stopped repair is completed by one with the same `as_of`.
+    A move or copy that goes wrong has the outcome `failed`, `missing` or `conflict`, and doesn't stop the others.
+    """
+    tag = f"repair_{as_utc(as_of):%Y%m%d_%H%M%S}"
+    plans, repairs, entries = map(warehouse.table, (REPAIR_PLANS_TABLE, REPAIRS_TABLE, schemas.LEDGER_TABLE))
+    if done := repairs.written(tag):
+        return done
+    if not plans.find(tag):
+        files = readable(lake.inspect(lake.list_objects()))
+        plans.replace(ledger.plan_repairs(entries.read(if_missing=schemas.LEDGER), files, as_of, settings), tag)
+    plan, aim, result = plans.written(tag), F.col("outcome"), F.col("result")
+
+    register_files(entries, plan.where(aim == "recorded"), settings.collection, as_of)
+    results = stack(lake.move(plan.where(aim == kind), kind == "restored") for kind in ("moved", "restored"))
+    carried_out = plan.join(results.select("name", aim.alias("result"), "error"), "name")
+    as_planned = result.isNull() | (result == "archived") | ((result == "copied") & (aim == "restored"))
+    outcomes = stack([carried_out, plan.where(~aim.isin("moved", "restored"))]).select(
+        "file_hash",
+        F.when(as_planned, aim).otherwise(result).alias("outcome"),
+        F.col("name").alias("source_name"),
+        "destination",
+        "error",
+        instant(as_of).alias("run_date"),
+    )
+    return repairs.append(outcomes, tag)
+
+
+def compact_tables(warehouse: Warehouse, names: Iterable[str]) -> DataFrame:
+    """Merge the small files of each table, and report its files before and after, and its bytes after."""
+
+    def compact(name: str) -> tuple:
+        table = warehouse.table(name)
+        files_before = table.data_files().count()
+        table.compact()
+        return name, files_before, *table.data_files().agg(F.count("*"), F.sum("length")).first()
+
+    report = "table_name string, files_before bigint, files_after bigint, bytes_after bigint"
+    return local_frame(warehouse.spark, concurrently(warehouse.spark, compact, names), report)
+
+
+def unused_folders(warehouse: Warehouse) -> list[str]:
+    """The superseded and unfinished versions of all tables in the dataset."""
+    return [uri for name in warehouse.table_names() for uri in warehouse.table(name).unused_folders()]
+
+
+@scratch_scope()
+def reclaim_space(warehouse: Warehouse, remover: Remover) -> DataFrame:
+    """Hand the files in `unused_folders` to the owner's delete function, and return each one's `outcome`.
+
+    Run it while no other job is, as a running one may still be reading an older version.
+    """
+    files = Lake(warehouse.spark, ObjectStore(warehouse.folder.qualified(), remover))
+    folders = [uri.removeprefix(f"{warehouse.folder.uri}/") for uri in unused_folders(warehouse)]
+    nothing = local_frame(warehouse.spark, [], "name string, mtime bigint")
+    return hand_over(files.expire(files.list_objects(*folders) if folders else nothing))
 
 
 def compact_ledger(warehouse: Warehouse) -> DataFrame:

@@ -9,6 +9,7 @@ from lakesteward.sources.warehouse import Warehouse
 from tests.support import ago, drawing, pdf, remover
 
 delete_object = remover()
+refuse_one_object = remover(refusing="stale.txt")
 
 
 @pytest.fixture
@@ -43,6 +44,25 @@ def test_failed_gate_gives_exit_code_one(job):
     assert main(["maintain", *job, "--as-of", "2099-01-01"]) == 1
 
 
+def test_failures_in_governance_and_the_cycle_give_exit_code_one(spark, folder, tmp_path):
+    folder.put("incoming/stale.txt", b"old", ago(days=40))
+    job = ["--warehouse", f"{tmp_path}/warehouse", "--lake", str(folder.root)]
+    assert main(["govern", *job, "--as-of", "2026-03-01", "--remover", f"{__name__}:refuse_one_object"]) == 1
+    assert main(["cycle", *job, "--as-of", "2026-03-08", "--remover", f"{__name__}:delete_object"]) == 1
+    assert Warehouse(spark, f"{tmp_path}/warehouse").read("governance_report").count() == 2
+
+
+def test_daily_flow_and_upkeep_commands(spark, folder, tmp_path):
+    folder.put("incoming/new.pdf", pdf(drawing("Acme", "In 2025 we emitted 2 tonnes.")))
+    folder.put("processed/pdfs/2026/01/01/unrecorded.pdf", b"old")
+    job, deleting = ["--warehouse", f"{tmp_path}/warehouse"], ["--remover", f"{__name__}:delete_object"]
+    for command in ("daily", "repair-archive"):
+        assert main([command, *job, *deleting, "--lake", str(folder.root)]) == 0
+    assert main(["compact", *job, "file_hashes"]) == main(["unused-folders", *job, *deleting]) == 0
+    ledger = Warehouse(spark, f"{tmp_path}/warehouse").read("file_hashes")
+    assert (ledger.count(), len(ledger.inputFiles())) == (2, 1)
+
+
 def test_usage_mistakes_are_explained(job, tmp_path, capsys):
     (tmp_path / "settings.toml").write_text('colection = "misspelt"')
     mistakes = {
