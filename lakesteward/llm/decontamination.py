@@ -75,7 +75,7 @@ def cut_contamination(found: DataFrame, text: str = "text") -> DataFrame:
 def _bounded_parts(items: DataFrame, size: int) -> Iterator[list[tuple[str | None, bytes]]]:
     """The items in lists of at most `size` bytes, or of one longer item. No items make one empty list."""
     part, filled = [], 0
-    for item_id, text in items.select(F.col("item_id").cast("string"), utf8("text")).distinct().toLocalIterator():
+    for item_id, text in items.select(F.col("item_id").cast("string"), utf8("text")).toLocalIterator():
         weight = len(text) + len(item_id or "") + 1
         if part and filled + weight > size:
             yield part

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,12 +19,31 @@ _LEAN_ON_DISK = {
     "spark.sql.parquet.compression.codec": "zstd",
 }
 
+_open_workspaces: dict[SparkSession, tuple[int, ExitStack]] = {}
+_workspace_lock = Lock()
+
 
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[None]:
-    """A `scratch_scope` for corpus-sized steps, each of which frees its shuffle files as soon as it is stored."""
-    with session_settings(spark, _LEAN_ON_DISK), scratch_scope():
-        yield
+    """A `scratch_scope` for corpus-sized steps, each of which frees its shuffle files as soon as it is stored.
+
+    The settings for that hold for the whole session, so they are restored when its last open workspace is left.
+    """
+    with _workspace_lock:
+        count, settings = _open_workspaces.get(spark, (0, ExitStack()))
+        if not count:
+            settings.enter_context(session_settings(spark, _LEAN_ON_DISK))
+        _open_workspaces[spark] = count + 1, settings
+    try:
+        with scratch_scope():
+            yield
+    finally:
+        with _workspace_lock:
+            count, _ = _open_workspaces.pop(spark)
+            if count > 1:
+                _open_workspaces[spark] = count - 1, settings
+            else:
+                settings.close()
 
 
 def utf8(text: Column | str) -> Column:

@@ -46,7 +46,8 @@ def case() -> tuple[list[str | None], list[tuple]]:
     ]
     disguised = passages[1].replace(" ", " -\n").replace("t", "T")
     long = f"{prose(chance, 100_000)} {passages[2]}"
-    return [*ODD_TEXTS, *leaks, disguised, " ".join(passages), "é É", "ends with one", "two begins", long], items * 2
+    texts = [*ODD_TEXTS, *leaks, disguised, " ".join(passages), "é É", "ends with one", "two begins", long]
+    return texts, items + items[:1]
 
 
 @pytest.mark.parametrize("broadcast_bytes", [400, 10**6])
