@@ -28,7 +28,8 @@ def test_a_days_commands(spark, job, folder, small_dir, tmp_path, capsys):
     assert main(["load", *job, "--deliveries", f"{small_dir}/extracted_metrics.parquet"]) == 0
     for command in ("govern", "read-reports", "ingest"):
         assert main([command, *lake_job]) == 0
-    assert list(folder.contents()) == ["processed/pdfs/2026/03/01/new.pdf"]
+    sheets = {name for name in folder.contents() if name.startswith("processed/excel/2026/03/01/")}
+    assert sheets and folder.contents().keys() - sheets == {"processed/pdfs/2026/03/01/new.pdf"}
     assert main(["export", *lake_job]) == 0
 
     inventory = ["--inventory", f"{small_dir}/lake_objects.parquet", "2026-03-01"]
