@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from lakesteward.llm.expressions import let
 from lakesteward.llm.tables import add_fields, utf8
 from lakesteward.llm.words import ALPHANUMERIC, Words, chunks, true_runs, window_hashes
 from lakesteward.sources.scratch import materialize
@@ -68,8 +69,12 @@ def cut_contamination(found: DataFrame, text: str = "text") -> DataFrame:
     """Take the spans that `find_contamination` marked out of each text."""
     spans, data = F.col("hit_spans"), F.col(text).cast("binary")
     starts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.length(data))
-    between = F.zip_with(starts, ends, lambda start, end: F.substring(data, start + 1, end - start).cast("string"))
-    return found.withColumn(text, F.when(F.size(spans) > 0, F.array_join(between, "")).otherwise(F.col(text)))
+
+    def outside_spans(whole: Column) -> Column:
+        pieces = F.zip_with(starts, ends, lambda start, end: F.substring(whole, start + 1, end - start).cast("string"))
+        return F.array_join(pieces, "")
+
+    return found.withColumn(text, F.when(F.size(spans) > 0, let(data, outside_spans)).otherwise(F.col(text)))
 
 
 def _bounded_parts(items: DataFrame, size: int) -> Iterator[list[tuple[str | None, bytes]]]:
