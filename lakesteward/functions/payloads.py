@@ -31,7 +31,8 @@ def parse_object(payload: Column, fields: Iterable[str]) -> Column:
     def first_if_sound(parsed: Column) -> Column:
         sound = parsed["error"].isNull() & (F.get(parsed["pair"], 1)["_checksum"] == checksum)
         first = F.get(parsed["pair"], 0)
-        return F.when(sound, F.struct(*(_as_written(payload, name, first[name]).alias(name) for name in fields)))
+        texts = F.struct(*(_as_written(payload, name, first[name]).alias(name) for name in fields))
+        return F.when(sound & first.isNotNull(), texts)
 
     return F.transform(F.array(F.from_json(text, envelope, _STRICT)), first_if_sound)[0]
 
