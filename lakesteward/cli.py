@@ -30,6 +30,7 @@ from lakesteward.queries import all_queries
 from lakesteward.session import build_session
 from lakesteward.sources.lake import InventoryLake, Lake
 from lakesteward.sources.objects import ObjectStore
+from lakesteward.sources.paths import SharedPath
 from lakesteward.sources.scratch import scratch_scope
 from lakesteward.sources.warehouse import MAIN_DATASET, Warehouse
 from lakesteward.streaming.watcher import watch_uploads
@@ -144,7 +145,8 @@ def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
 
 
 def _lake(spark: SparkSession, args: argparse.Namespace) -> Lake:
-    store = ObjectStore(args.lake, args.remover)
+    # A path without a scheme lies on the default file system, like that of the warehouse.
+    store = ObjectStore(args.lake if "://" in args.lake else SharedPath(spark, args.lake).qualified(), args.remover)
     if not (args.inventory or args.attributes):
         return Lake(spark, store)
     path, taken_at = args.inventory or args.attributes

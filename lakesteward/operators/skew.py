@@ -7,6 +7,7 @@ library mostly have an aggregate on the join key as one side, which rules that o
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from math import ceil
@@ -67,8 +68,11 @@ class HotKeys:
         return F.xxhash64(*self.columns).isin(*self.pieces)
 
     def pieces_of_row(self) -> Column:
-        by_key = F.create_map(*(F.lit(number).cast("bigint") for entry in self.pieces.items() for number in entry))
-        return F.when(self.contains_row(), by_key[F.xxhash64(*self.columns)]).otherwise(1)
+        keys_by_count = defaultdict(list)
+        for key, count in self.pieces.items():
+            keys_by_count[count].append(key)
+        counts = (F.when(F.xxhash64(*self.columns).isin(keys), count) for count, keys in keys_by_count.items())
+        return F.when(self.contains_row(), F.coalesce(*counts, F.lit(1))).otherwise(1).cast("bigint")
 
 
 def scatter(rows: DataFrame) -> Column:
@@ -80,9 +84,9 @@ def scatter(rows: DataFrame) -> Column:
 def lookup(
     rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "left", hot: HotKeys | None = None
 ) -> DataFrame:
-    """Join `rows` to a table with at most one row per key; `how` is left, inner, left_semi or left_anti.
+    """Join `rows` to a table with few rows per key, usually one; `how` is left, inner, left_semi or left_anti.
 
-    The rows of a hot key are dealt over several salts, and its one partner is repeated for each. Pass `hot` when
+    The rows of a hot key are dealt over several salts, and its partners are repeated for each. Pass `hot` when
     a cheaper table than `rows` shows which keys are large. The columns of `rows` come first, in their order.
     """
     hot = hot or HotKeys.against(per_key, rows, keys)

@@ -12,6 +12,7 @@ from lakesteward.plans import repairs
 from lakesteward.plans.maintenance import version_collections
 from lakesteward.queries.inputs import AS_OF, open_warehouse, read
 from lakesteward.schemas import COMPANY_LEDGERS_TABLE, HISTORY_TABLE
+from lakesteward.sources.scratch import scratch_scope
 
 
 def collection_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,6 +32,7 @@ def apply_scd2_changed_only(
     return version_collections(open_warehouse(spark, data_dir, out_dir), as_of, Settings(version_changes_only=True))
 
 
+@scratch_scope()
 def backfill_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The history rebuilt from the ledgers, as daily runs that version only changes would have written it."""
     warehouse = open_warehouse(spark, data_dir, out_dir)

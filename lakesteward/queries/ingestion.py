@@ -14,6 +14,8 @@ from lakesteward.plans import ingestion as ingestion_job
 from lakesteward.queries.inputs import AS_OF, incoming_fingerprints, incoming_reports, open_warehouse, read
 from lakesteward.sources.lake import Lake
 from lakesteward.sources.objects import ObjectStore, Remover
+from lakesteward.sources.paths import SharedPath
+from lakesteward.sources.scratch import scratch_scope
 
 REGISTRATION_TIME = AS_OF.replace(hour=6, microsecond=750_000)
 
@@ -37,6 +39,7 @@ def select_new_contents(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingestion.with_address(contents, DEFAULTS.lake_uri).select("file_hash", "path", "file_name", "copies")
 
 
+@scratch_scope()
 def register_files(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: datetime = REGISTRATION_TIME
 ) -> DataFrame:
@@ -79,5 +82,5 @@ def export_company_metrics(
     `remover`, the owner's delete function, gets the files of the day's earlier edition.
     """
     warehouse = open_warehouse(spark, data_dir, out_dir)
-    lake = Lake(spark, ObjectStore(f"{warehouse.root}/lake", remover))
+    lake = Lake(spark, ObjectStore(SharedPath(spark, f"{warehouse.root}/lake").qualified(), remover))
     return export.export_company_metrics(lake, warehouse, as_of).drop("parts")

@@ -12,6 +12,7 @@ from lakesteward.operators import facts, revisions
 from lakesteward.plans.maintenance import overwrite_log, overwrite_revisions
 from lakesteward.queries.inputs import AS_OF, open_warehouse, read
 from lakesteward.session import concurrently
+from lakesteward.sources.scratch import scratch_scope
 
 CARBON = "carbon_emissions"
 
@@ -47,6 +48,7 @@ def log_overwrites(
     return overwrite_log(warehouse, "environmental").read()
 
 
+@scratch_scope()
 def emissions_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every value that a carbon figure has had, as a version with a validity interval."""
     warehouse = open_warehouse(spark, data_dir, out_dir)
@@ -59,6 +61,7 @@ def restatements_across_reports(spark: SparkSession, data_dir: str) -> DataFrame
     return revisions.restatements(read(spark, data_dir, "environmental"), CARBON)
 
 
+@scratch_scope()
 def company_year_facts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The current revenue, emissions and headcount per company and year, with carbon intensity and trend."""
     warehouse = open_warehouse(spark, data_dir, out_dir)
