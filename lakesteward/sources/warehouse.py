@@ -168,10 +168,13 @@ class Table:
     def unused_folders(self) -> list[str]:
         """Folders of superseded and unfinished writes, which the owner may reclaim while no job is running.
 
-        The last write that changed rows is never among them, even once compacted, as the next run may resume from it.
+        If the last write that changed rows has a tag or notes, the next run may resume from it, so it is not among them
+        even once it has been compacted.
         """
-        last_change = next((write.name for write in self.writes() if write.mode != "compact"), None)
-        needed = {*self._at(self.version()).parts, last_change}
+        needed = set(self._at(self.version()).parts)
+        last = next((write for write in self.writes() if write.mode != "compact"), None)
+        if last and (last.tag != last.attempt or self.notes(last)):
+            needed.add(last.name)
         return [(self.folder / name).uri for name in self.folder.children() if name not in needed]
 
     def modified(self) -> datetime:
