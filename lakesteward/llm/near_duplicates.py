@@ -2,7 +2,7 @@
 
 Exact copies become one node first. Within a bucket, members are compared with one hub, not with each other, so the
 number of pairs grows like the number of documents. A star can miss a link between two members that are both unlike
-the hub. So where a bucket still spans several groups, the members that could possibly link become hubs in turn.
+the hub. So the members of buckets that still span several groups go through an exact filter on their rarest shingles.
 """
 
 from __future__ import annotations
@@ -135,24 +135,26 @@ def _star_edges(members: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _remaining_edges(members: DataFrame, groups: DataFrame, bodies: DataFrame, similarity: Similarity) -> DataFrame:
-    """Every pair in a bucket that could still join two groups, as stars from the members outside its largest group.
+    """Edges that include every link between two groups that have members in one bucket.
 
-    A text's `reach` bounds what it has in common with any text of another group. That rules out, without a single
-    comparison, the crowds that share a bucket only because they quote the same passage.
+    Two texts meet at the rarest shingle they share, and have no more in common than either has from there on. That
+    rules out, without comparing them, the crowds that only quote the same passage and the near misses around a large
+    family. What is left at a shingle becomes stars from the texts outside its largest group.
     """
     grouped = members.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
     spans = grouped.groupBy("bucket").agg(_several("group").alias("mixed"), F.min("size").alias("least_size"))
-    unsettled = materialize(lookup(grouped, materialize(spans.where("mixed")), ["bucket"], "inner"))
-    reaches = _reaches(unsettled.select("node", "group").distinct().join(bodies, "node"), similarity.shingle_words)
+    mixed = lookup(grouped, materialize(spans.where("mixed")), ["bucket"], "inner", HotKeys.of(members, ["bucket"]))
+    unsettled = mixed.groupBy("node", "group", "size").agg(F.min("least_size").alias("least_size"))
     size, reach = F.col("size"), F.col("reach")
     can_link = similarity.reached(reach, size, F.greatest("least_size", reach))
-    hopeful = materialize(unsettled.join(reaches, "node").where(can_link).drop("crowd", "mixed", "least_size"))
+    hopeful = materialize(_crossing_shingles(unsettled.join(bodies, "node"), similarity.shingle_words).where(can_link))
 
-    largest = hopeful.groupBy("bucket", "group").count().groupBy("bucket").agg(F.max_by("group", "count").alias("main"))
-    outsiders = lookup(hopeful, materialize(largest), ["bucket"], "inner").where("group != main")
+    per_group = hopeful.groupBy("shingle", "group").count()
+    largest = materialize(per_group.groupBy("shingle").agg(F.max_by("group", "count").alias("main")))
+    outsiders = lookup(hopeful, largest, ["shingle"], "inner").where("group != main")
     described = (F.col(name).alias(f"hub_{name}") for name in ("group", "size", "reach"))
-    hubs = outsiders.select("bucket", "main", F.col("node").alias("hub"), *described)
-    edges = lookup(hopeful, hubs, ["bucket"], "inner").where("group = main OR group < hub_group")
+    hubs = outsiders.select("shingle", "main", F.col("node").alias("hub"), *described)
+    edges = lookup(hopeful, hubs, ["shingle"], "inner").where("group = main OR group < hub_group")
     return edges.where(similarity.reached(F.least(reach, "hub_reach"), size, F.col("hub_size")))
 
 
@@ -160,8 +162,8 @@ def _several(column: str) -> Column:
     return F.min(column) != F.max(column)
 
 
-def _reaches(texts: DataFrame, width: int) -> DataFrame:
-    """Per `node`, how many of its shingles a text of another `group` has too."""
+def _crossing_shingles(texts: DataFrame, width: int) -> DataFrame:
+    """Each text once per `shingle` that another `group` has too. `reach` counts those from its commonest to this."""
 
     @F.arrow_udf("array<bigint>")
     def shingle_hashes(data: pa.Array) -> pa.Array:
@@ -172,10 +174,11 @@ def _reaches(texts: DataFrame, width: int) -> DataFrame:
             lists.append(pa.ListArray.from_arrays(borders, hashes.view(np.int64)))
         return pa.concat_arrays(lists)
 
-    shingles = materialize(texts.select("node", "group", F.explode(shingle_hashes("data")).alias("shingle")))
-    crossing = shingles.groupBy("shingle").agg(_several("group").alias("crosses")).where("crosses")
-    shared = lookup(shingles.drop("group"), materialize(crossing.select("shingle")), ["shingle"], "left_semi")
-    return shared.groupBy("node").agg(F.count("*").alias("reach"))
+    shingles = materialize(texts.withColumn("shingle", F.explode(shingle_hashes("data"))).drop("data"))
+    counted = shingles.groupBy("shingle").agg(F.count("*").alias("texts"), _several("group").alias("crosses"))
+    crossing = lookup(shingles, materialize(counted.where("crosses").drop("crosses")), ["shingle"], "inner")
+    commonest_first = Window.partitionBy("node").orderBy(F.desc("texts"), "shingle")
+    return crossing.withColumn("reach", F.row_number().over(commonest_first))
 
 
 def _confirm(edges: DataFrame, bodies: DataFrame, similarity: Similarity) -> DataFrame:
