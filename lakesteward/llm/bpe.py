@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from lakesteward.llm.merging import MergeTable
+from lakesteward.llm.tables import add_fields
 from lakesteward.llm.words import offsets, ranges
 
 # Each distinct word is merged once per this much text, which also bounds a task's memory.
@@ -81,11 +82,9 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataF
 
     @F.arrow_udf("array<int>")
     def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = Encoder(Vocabulary(**shared.value))
-        for texts in batches:
-            yield pa.concat_arrays([encoder.encode(part) for part in _slices(texts, pc.binary_length(texts))])
+        return Encoder(Vocabulary(**shared.value)).encode_all(batches)
 
-    return docs.withColumn("token_ids", encode_texts(F.make_valid_utf8(F.coalesce(text, F.lit("")))))
+    return docs.withColumn("token_ids", encode_texts(_valid_text(text)))
 
 
 def decode(docs: DataFrame, vocabulary: Vocabulary, ids: Column | str = "token_ids") -> DataFrame:
@@ -101,11 +100,29 @@ def decode(docs: DataFrame, vocabulary: Vocabulary, ids: Column | str = "token_i
         tokens = pa.array(shared.value, pa.string())
         for lists in batches:
             sizes = pc.multiply(pc.list_value_length(lists).fill_null(0), 4)
-            yield pa.concat_arrays([_spell(part, tokens) for part in _slices(lists, sizes)])
+            yield from (_spell(part, tokens) for part in _slices(lists, sizes))
 
     return docs.withColumn("decoded", decode_ids(ids))
 
 
+def round_trip(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
+    """`encode` and then `decode`, with one Python process per task where calling both would need two.
+
+    This also adds `token_bytes`: the ids as little-endian unsigned 32-bit integers, as training jobs read them.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(vars(vocabulary))
+
+    @F.arrow_udf("token_ids array<int>, token_bytes binary, decoded string")
+    def encode_and_decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        tokens = pa.array(shared.value["tokens"], pa.string())
+        for ids in Encoder(Vocabulary(**shared.value)).encode_all(batches):
+            packed = pa.array([each.values.to_numpy().astype("<u4").tobytes() for each in ids], pa.binary())
+            columns = [ids, packed, _spell(ids, tokens)]
+            yield pa.StructArray.from_arrays(columns, ["token_ids", "token_bytes", "decoded"])
+
+    return add_fields(docs, encode_and_decode(_valid_text(text)))
+
+
 class Encoder:
     """Encodes batches of texts inside a task. Equal runs of text are split once, and equal words merged once."""
 
@@ -120,6 +137,10 @@ class Encoder:
         self._find_recent = re.compile(f"[^{re.escape(''.join(settled))}]").search
         self._splitter = Tokenizer.from_str(vocabulary.splitter)
 
+    def encode_all(self, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        """The ids of all texts in order, handed on a slice at a time so that those of a whole batch are never held."""
+        return (self.encode(part) for texts in batches for part in _slices(texts, pc.binary_length(texts)))
+
     def encode(self, texts: pa.Array) -> pa.Array:
         """One list of ids per text. No word or special token spans white space, so runs between it are independent."""
         runs = pc.ascii_split_whitespace(texts)
@@ -158,6 +179,10 @@ class Encoder:
         return pa.ListArray.from_arrays(offsets(counts), ids)
 
 
+def _valid_text(text: str) -> Column:
+    return F.make_valid_utf8(F.coalesce(text, F.lit("")))
+
+
 def _byte_signs() -> list[str]:
     """The character that spells each byte in a vocabulary: itself if visible, else the next one from U+0100."""
     substitutes = map(chr, range(0x100, 0x200))

@@ -6,13 +6,10 @@ Every query returns one row per document. Bulky results, such as token ids, are
 
 from __future__ import annotations
 
-import hashlib
 import logging
 import os
-from collections.abc import Iterator
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakesteward.frames import use_all_cores
@@ -58,11 +55,11 @@ def tokenize(docs: DataFrame, vocabulary_path: str | None = None) -> DataFrame:
     The vocabulary is by default `VOCABULARY_FILE` in the folder that the variable TOKENIZER_DIR names.
     """
     vocabulary = bpe.Vocabulary.from_file(vocabulary_path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
-    return bpe.decode(bpe.encode(docs, vocabulary), vocabulary).select(
+    return bpe.round_trip(docs, vocabulary).select(
         "doc_id",
         "token_ids",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
-        _ids_sha256(F.col("token_ids")).alias("ids_sha256"),
+        F.sha2("token_bytes", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
@@ -148,15 +145,3 @@ def balanced_shards(spark: SparkSession, data_dir: str, out_dir: str | None = No
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
-
-
-def _ids_sha256(ids: Column) -> Column:
-    """The digest of token ids written as little-endian unsigned 32-bit integers."""
-
-    @F.arrow_udf("string")
-    def hash_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for lists in batches:
-            digests = [hashlib.sha256(each.values.to_numpy().astype("<u4")).hexdigest() for each in lists]
-            yield pa.array(digests, pa.string())
-
-    return hash_ids(ids)

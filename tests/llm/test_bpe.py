@@ -98,5 +98,5 @@ def test_digests_of_a_table(spark, small_dir, library):
         for doc, ids in zip(docs, library_ids(library, [doc["text"] for doc in docs]))
     ]
     digests = token_digests(spark, small_dir)
-    assert plan_of(digests).count("encode_texts") == 1
+    assert plan_of(digests).count("EvalPython") == 1
     assert_same_rows(digests, expected)
