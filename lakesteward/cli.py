@@ -116,7 +116,9 @@ def _cycle(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Merge the small files of the given tables, by default the ledger and the metric tables."""
-    return compact_tables(_warehouse(spark, args), args.tables or (schemas.LEDGER_TABLE, *args.config.metric_tables))
+    warehouse = _warehouse(spark, args)
+    usual = [name for name in (schemas.LEDGER_TABLE, *args.config.metric_tables) if warehouse.table(name).exists()]
+    return compact_tables(warehouse, args.tables or usual)
 
 
 def _unused_folders(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

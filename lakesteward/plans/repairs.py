@@ -80,7 +80,7 @@ def unused_folders(warehouse: Warehouse) -> list[str]:
 def reclaim_space(warehouse: Warehouse, remover: Remover) -> DataFrame:
     """Hand the files in `unused_folders` to the owner's delete function, and return each one's `outcome`.
 
-    Run it while no other job is, as a running one may still be reading an older version.
+    Run it while no other job is, as a running one may still be reading an older version. Emptied folders stay.
     """
     files = Lake(warehouse.spark, ObjectStore(warehouse.folder.qualified(), remover))
     folders = [uri.removeprefix(f"{warehouse.folder.uri}/") for uri in unused_folders(warehouse)]
