@@ -27,6 +27,8 @@ PIECES = st.characters(codec="utf-8") | st.sampled_from(
 
 
 def tokenizer_file(name: str = VOCABULARY_FILE) -> str:
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("set TOKENIZER_DIR to the folder that holds the vocabulary files")
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
