@@ -71,14 +71,13 @@ def fit_language_model(
     usable = usable.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     with workspace(spark):
         drawn = usable.withColumn("draw", F.xxhash64("text"))
-        place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-        ranked = drawn.select("lang", "draw").distinct().withColumn("place", place)
-        chosen = materialize(ranked.where(F.col("place") <= texts_per_language))
-        languages = sorted(row.lang for row in chosen.where("place = 1").take(max_languages + 1))
-        if len(languages) > max_languages:
+        draws = materialize(drawn.select("lang", "draw").distinct())
+        counts = dict(draws.groupBy("lang").count().take(max_languages + 1))
+        if len(counts) > max_languages:
             raise ValueError(f"column {label} has more than {max_languages} different labels")
+        chosen = materialize(_least_draws(draws, counts, texts_per_language))
         sample = drawn.join(F.broadcast(chosen), ["lang", "draw"], "left_semi").dropDuplicates(["lang", "draw"])
-        tree = _hierarchy(languages, families)
+        tree = _hierarchy(list(counts), families)
         duels = [(node, pair) for node, classes in tree.items() for pair in combinations(classes.values(), 2)]
         weights = _fit_machines(sample, [pair for _, pair in duels])
     columns = {node: [at for at, (owner, _) in enumerate(duels) if owner == node] for node in tree}
@@ -101,6 +100,15 @@ def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text")
     return add_fields(docs, predict_language(utf8(text)))
 
 
+def _least_draws(draws: DataFrame, counts: Mapping[str, int], wanted: int) -> DataFrame:
+    """The `wanted` least draws of each language. Draws are uniform, so only an ample share of the range is ranked."""
+    limits = [(language, ((2 * wanted + 100) / count - 0.5) * 2**64) for language, count in counts.items()]
+    limit = F.broadcast(local_frame(draws.sparkSession, limits, "lang string, limit double"))
+    shortlist = draws.join(limit, "lang").where(F.col("draw") < F.col("limit"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
+    return shortlist.withColumn("place", place).where(F.col("place") <= wanted)
+
+
 def _hierarchy(
     languages: Sequence[str], families: Mapping[str, Sequence[str]]
 ) -> dict[str | None, dict[str, list[str]]]:
