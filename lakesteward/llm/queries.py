@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakesteward.frames import use_all_cores
+from lakesteward.frames import estimated_bytes
 from lakesteward.llm import bpe
 from lakesteward.llm.boilerplate import remove_boilerplate
 from lakesteward.llm.decontamination import find_contamination
@@ -36,9 +36,14 @@ SHARD_COUNT = 40
 PSEUDONYM_KEY_SETTING = "spark.lakesteward.pseudonymSecret"
 DEMONSTRATION_KEY = "demonstration only"
 
+# By default, Spark cuts files into splits no smaller than this.
+_LEAST_SPLIT_BYTES = 4 << 20
+
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return use_all_cores(read(spark, data_dir, "documents"))
+    """The whole table, spread over the cores if it is too small to give each a split."""
+    docs, cores = read(spark, data_dir, "documents"), spark.sparkContext.defaultParallelism
+    return docs.repartition(cores) if estimated_bytes(docs) < cores * _LEAST_SPLIT_BYTES else docs
 
 
 def predict_languages(spark: SparkSession, data_dir: str) -> DataFrame:
