@@ -5,13 +5,15 @@ partitions and joined to the counts there, and the counts go back to be turned i
 
 A corpus has about as many distinct n-grams as words, and a Spark row for each would cost several times the text. So
 documents are gathered in blocks, and a row carries all distinct n-grams that one block has in one partition, as a
-packed column. However common an n-gram is, it travels once per block.
+packed column. However common an n-gram is, it travels once per block, and the rows of a partition are streamed past
+its counts, so a task's memory doesn't depend on the number of blocks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from math import ceil
 
 import numpy as np
@@ -21,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from lakesteward.frames import stack, task_count
+from lakesteward.llm.packing import pack, unpack
 from lakesteward.llm.tables import utf8, workspace
 from lakesteward.llm.words import ALPHANUMERIC, Words, chunks, offsets, ranges, window_hashes
 from lakesteward.operators.skew import PIECES_PER_TASK
@@ -29,7 +32,7 @@ from lakesteward.sources.scratch import hand_over, materialize
 ORDER = 3
 BACKOFF = 0.4
 
-# What a task holds at a time: the text of one block, or the n-grams of one partition.
+# What a task holds at a time: the text of one block, or the distinct n-grams of one partition.
 _BLOCK_BYTES = 4 << 20
 _PARTITION_NGRAMS = 2_000_000
 
@@ -87,17 +90,6 @@ def score_documents(
     return scores.withColumn("perplexity", perplexity).withColumnRenamed("id", doc_id)
 
 
-def _pack(values: np.ndarray) -> bytes:
-    """Unsigned integers as their width and then byte plane by byte plane, so that the high planes compress away."""
-    narrow = values.astype(np.min_scalar_type(values.max(initial=0)))
-    return bytes([narrow.itemsize]) + narrow.view(np.uint8).reshape(-1, narrow.itemsize).T.copy().tobytes()
-
-
-def _unpack(packed: pa.Scalar, kind: type = np.int64) -> np.ndarray:
-    data = np.frombuffer(packed.as_buffer(), np.uint8)
-    return data[1:].reshape(data[0], -1).T.ravel().view(f"<u{data[0]}").astype(kind, copy=False)
-
-
 def _blocks(texts: DataFrame) -> DataFrame:
     """Store per `block` its documents' `ids` and `lengths`, and their `words` as places in a `vocabulary` of hashes."""
 
@@ -109,8 +101,8 @@ def _blocks(texts: DataFrame) -> DataFrame:
                 block = {
                     "ids": pa.ListArray.from_arrays([0, len(chunk)], batch["id"][first : first + len(chunk)]),
                     "lengths": [words.counts()],
-                    "vocabulary": [_pack(coded.dictionary.to_numpy())],
-                    "words": [_pack(coded.indices.to_numpy().astype(np.int64))],
+                    "vocabulary": pack(coded.dictionary.to_numpy()),
+                    "words": pack(coded.indices.to_numpy()),
                 }
                 yield pa.record_batch(block)
 
@@ -121,11 +113,16 @@ def _blocks(texts: DataFrame) -> DataFrame:
 def _explode(block: pa.Table | pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray]:
     """For each n-gram of `width` words in a table of one block: the place of its last word, and its hash."""
     lengths = block["lengths"][0].values.to_numpy()
-    hashes = _unpack(block["vocabulary"][0], np.uint64)[_unpack(block["words"][0])]
+    hashes = unpack(block["vocabulary"], np.uint64).values[unpack(block["words"]).values]
     heads = ranges(offsets(lengths)[:-1], np.maximum(lengths - width + 1, 0))
     return heads + width - 1, window_hashes(hashes, width)[heads]
 
 
+def _run_borders(parts: np.ndarray) -> np.ndarray:
+    """Where each run of one partition number starts, followed by where the last one ends."""
+    return np.append(np.flatnonzero(np.diff(parts, prepend=-1)), len(parts))
+
+
 def _deal(blocks: DataFrame, width: int, parts: int) -> DataFrame:
     """Per block and hash partition, the distinct n-grams in ascending order and how often the block has each."""
 
@@ -133,9 +130,9 @@ def _deal(blocks: DataFrame, width: int, parts: int) -> DataFrame:
         for block in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
             ngrams, counts = np.unique(_explode(block, width)[1], return_counts=True)
             part = ((ngrams >> 32) * np.uint64(parts) >> 32).view(np.int64)
-            starts = np.flatnonzero(np.diff(part, prepend=-1))
-            columns = (list(map(_pack, np.split(values, starts)[1:])) for values in (ngrams, counts))
-            yield pa.record_batch([part[starts], pa.repeat(block["block"][0], len(starts)), *columns], schema=_NGRAMS)
+            borders = _run_borders(part)
+            keys = [part[borders[:-1]], pa.repeat(block["block"][0], len(borders) - 1)]
+            yield pa.record_batch([*keys, pack(ngrams, borders), pack(counts, borders)], schema=_NGRAMS)
 
     return blocks.drop("ids").mapInArrow(deal_ngrams, from_arrow_schema(_NGRAMS))
 
@@ -144,34 +141,55 @@ def _count(blocks: DataFrame, order: int, min_count: int) -> NgramCounts:
     words = blocks.select(F.explode("lengths").alias("length")).agg(F.sum("length")).first()[0] or 0
     parts = max(PIECES_PER_TASK * task_count(blocks.sparkSession), ceil(words / _PARTITION_NGRAMS))
 
-    def add_counts(rows: pa.Table) -> pa.Table:
-        ngrams = np.concatenate([_unpack(packed, np.uint64) for packed in rows["ngrams"]])
-        distinct, inverse = np.unique(ngrams, return_inverse=True)
-        totals = np.zeros(len(distinct), np.int64)
-        np.add.at(totals, inverse, np.concatenate([_unpack(packed) for packed in rows["counts"]]))
-        kept = totals >= min_count
-        return pa.table({"part": rows["part"][:1], "ngrams": [_pack(distinct[kept])], "counts": [_pack(totals[kept])]})
+    def add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tallies, unmerged = [], 0
+        for rows in batches:
+            if unmerged >= _PARTITION_NGRAMS:
+                tallies, unmerged = [_merge(tallies)], 0
+            ngrams, counts = unpack(rows["ngrams"], np.uint64).values, unpack(rows["counts"]).values
+            tallies.append((ngrams, counts))
+            part, unmerged = rows["part"][:1], unmerged + len(ngrams)
+        ngrams, counts = _merge(tallies)
+        kept = counts >= min_count
+        yield pa.record_batch({"part": part, "ngrams": pack(ngrams[kept]), "counts": pack(counts[kept])})
 
     schema = "part bigint, ngrams binary, counts binary"
     dealt = (_deal(blocks, width, parts).drop("block") for width in range(1, order + 1))
     return NgramCounts([rows.groupBy("part").applyInArrow(add_counts, schema) for rows in dealt], parts, words)
 
 
+def _merge(tallies: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams of several (n-grams, counts), in ascending order, and their summed counts."""
+    ngrams, counts = map(np.concatenate, zip(*tallies))
+    distinct, inverse = np.unique(ngrams, return_inverse=True)
+    totals = np.zeros(len(distinct), np.int64)
+    np.add.at(totals, inverse, counts)
+    return distinct, totals
+
+
 def _join(dealt: DataFrame, table: DataFrame) -> DataFrame:
-    """Left-join n-grams to a count table, partition by partition: each row's `counts`, zero where there is no match."""
+    """Left-join n-grams to a count table, partition by partition: each row's `counts`, zero where there is no match.
 
-    def join_counts(rows: pa.Table, counted: pa.Table) -> pa.Table:
-        known = np.concatenate([*(_unpack(packed, np.uint64) for packed in counted["ngrams"]), [~np.uint64(0)]])
-        totals = np.concatenate([*(_unpack(packed) for packed in counted["counts"]), [0]])
-        found = []
-        for packed in rows["ngrams"]:
-            ngrams = _unpack(packed, np.uint64)
-            at = np.searchsorted(known, ngrams)
-            found.append(_pack(np.where(known[at] == ngrams, totals[at], 0)))
-        return pa.table({"part": rows["part"], "block": rows["block"], "counts": pa.array(found, pa.binary())})
+    The table's row for a partition has no block, so it sorts before the rows that look it up.
+    """
 
-    together = dealt.groupBy("part").cogroup(table.groupBy("part"))
-    return together.applyInArrow(join_counts, "part bigint, block bigint, counts binary")
+    def join_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held_part = None
+        for batch in batches:
+            parts = batch["part"].to_numpy()
+            for start, end in pairwise(_run_borders(parts)):
+                first_dealt = start + batch["block"][start:end].null_count
+                counted, rows = batch[start:first_dealt], batch[first_dealt:end]
+                if parts[start] != held_part:
+                    known = np.append(unpack(counted["ngrams"], np.uint64).values, ~np.uint64(0))
+                    held_part, totals = parts[start], np.append(unpack(counted["counts"]).values, 0)
+                ngrams, borders = unpack(rows["ngrams"], np.uint64)
+                at = np.searchsorted(known, ngrams)
+                found = pack(np.where(known[at] == ngrams, totals[at], 0), borders)
+                yield rows.select(["part", "block"]).append_column("counts", found)
+
+    together = stack([dealt, table]).repartition("part").sortWithinPartitions("part", F.asc_nulls_first("block"))
+    return together.mapInArrow(join_counts, "part bigint, block bigint, counts binary")
 
 
 def _sum_scores(
@@ -187,7 +205,7 @@ def _sum_scores(
             last_words, ngrams = _explode(block, width)
             distinct = np.unique(ngrams, return_inverse=True)[1]
             packed = counted["counts"].filter(counted["width"].to_numpy() == width)
-            seen = np.concatenate([np.empty(0, np.int64), *map(_unpack, packed)])[distinct]
+            seen = unpack(packed).values[distinct]
             if held_out:
                 _, pair, own = np.unique(owners[last_words] << 32 | distinct, return_inverse=True, return_counts=True)
                 seen -= own[pair]

@@ -11,6 +11,7 @@ import pytest
 
 from lakesteward.llm import ngram_scoring
 from lakesteward.llm.ngram_scoring import count_ngrams, score_documents
+from lakesteward.session import session_settings
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import ODD_TEXTS, by_id, corpus, prose
 
@@ -55,6 +56,23 @@ def test_each_document_is_scored_against_all_others(spark, monkeypatch, order):
     assert_same_rows(score_documents(corpus(spark, texts), order=order), expected)
 
 
+def test_a_phrase_of_every_block_is_counted_and_joined_a_few_rows_at_a_time(spark, monkeypatch):
+    unpack, batch_rows = ngram_scoring.unpack, 7
+
+    def unpack_few_hashes(column, *kind):
+        assert not kind or len(column) <= batch_rows
+        return unpack(column, *kind)
+
+    monkeypatch.setattr(ngram_scoring, "unpack", unpack_few_hashes)
+    monkeypatch.setattr(ngram_scoring, "_BLOCK_BYTES", 1)
+    monkeypatch.setattr(ngram_scoring, "_PARTITION_NGRAMS", 10)
+    texts = [f"all rights reserved {at % 7} own{at}" for at in range(90)]
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_rows)}):
+        scores = score_documents(corpus(spark, texts))
+    others = (texts[:at] + texts[at + 1 :] for at in range(len(texts)))
+    assert_same_rows(scores, [(at, *expected_row(texts[at], rest, 3)) for at, rest in enumerate(others)])
+
+
 def test_documents_are_scored_against_another_corpus(spark):
     training, texts = sample_texts(2)[10:], [*sample_texts(3), prose(random.Random(4), 100_000, "a b c")]
     scores = score_documents(corpus(spark, texts), count_ngrams(corpus(spark, training)))
