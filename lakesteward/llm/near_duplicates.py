@@ -139,7 +139,7 @@ def _remaining_edges(members: DataFrame, groups: DataFrame, bodies: DataFrame, s
 
     Two texts meet at the rarest shingle they share, and have no more in common than either has from there on. That
     rules out, without comparing them, the crowds that only quote the same passage and the near misses around a large
-    family. What is left at a shingle becomes stars from the texts outside its largest group.
+    family.
     """
     grouped = members.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
     spans = grouped.groupBy("bucket").agg(_several("group").alias("mixed"), F.min("size").alias("least_size"))
@@ -148,13 +148,31 @@ def _remaining_edges(members: DataFrame, groups: DataFrame, bodies: DataFrame, s
     size, reach = F.col("size"), F.col("reach")
     can_link = similarity.reached(reach, size, F.greatest("least_size", reach))
     hopeful = materialize(_crossing_shingles(unsettled.join(bodies, "node"), similarity.shingle_words).where(can_link))
+    return _stars_at_shingles(hopeful, similarity)
 
-    per_group = hopeful.groupBy("shingle", "group").count()
-    largest = materialize(per_group.groupBy("shingle").agg(F.max_by("group", "count").alias("main")))
-    outsiders = lookup(hopeful, largest, ["shingle"], "inner").where("group != main")
-    described = (F.col(name).alias(f"hub_{name}") for name in ("group", "size", "reach"))
-    hubs = outsiders.select("shingle", "main", F.col("node").alias("hub"), *described)
-    edges = lookup(hopeful, hubs, ["shingle"], "inner").where("group = main OR group < hub_group")
+
+def _stars_at_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Edges from the smaller to the larger of two texts that may link if a `shingle` is the rarest they share.
+
+    The smaller one needs at least the `reach` for a partner of its own size (Xiao and others, 2008), and only such
+    texts become hubs. A crowd that could link with a shorter text, but not among itself, is therefore never joined
+    with itself. Nor is the largest group at a shingle.
+    """
+    size, reach = F.col("size"), F.col("reach")
+
+    def hubs(rows: DataFrame) -> DataFrame:
+        described = (F.col(name).alias(f"hub_{name}") for name in ("group", "size", "reach"))
+        able = rows.where(similarity.reached(reach, size, size))
+        return able.select("shingle", F.col("node").alias("hub"), *described)
+
+    per_shingle = texts.groupBy("shingle", "group").count().groupBy("shingle")
+    largest = per_shingle.agg(F.max_by("group", "count").alias("main"), _several("group").alias("mixed"))
+    sided = materialize(lookup(texts, materialize(largest.where("mixed").drop("mixed")), ["shingle"], "inner"))
+    outsiders, hot = sided.where("group != main"), HotKeys.of(sided, ["shingle"])
+    from_outsiders = lookup(sided, hubs(outsiders), ["shingle"], "inner", hot)
+    from_largest = lookup(hubs(sided.where("group = main")), outsiders, ["shingle"], "inner", hot)
+    edges = from_outsiders.unionByName(from_largest).where("group != hub_group")
+    edges = edges.where("hub_size < size OR hub_size = size AND hub < node")
     return edges.where(similarity.reached(F.least(reach, "hub_reach"), size, F.col("hub_size")))
 
 

@@ -80,6 +80,21 @@ def test_pairs_grow_like_the_documents_in_families_and_around_passages(spark, mo
     assert sum(compared) < 10 * len(texts)
 
 
+def test_a_short_excerpt_does_not_pair_up_the_crowd_that_quotes_its_passage(spark, monkeypatch):
+    lookup, joined = near_duplicates.lookup, []
+
+    def counting(left, right, keys, *arguments):
+        result = lookup(left, right, keys, *arguments)
+        if {"shingle", "hub"} <= set(result.columns):
+            joined.append(result.count())
+        return result
+
+    monkeypatch.setattr(near_duplicates, "lookup", counting)
+    crowd = [f"{numbered('quote', 0, 80)} {numbered(f'own{at}-', 0, 20)}" for at in range(400)]
+    assert_like_all_pairs(spark, [numbered("quote", 0, 70), *crowd])
+    assert joined and sum(joined) < 10 * len(crowd)
+
+
 def test_one_row_of_each_group_stays(spark):
     start, end = numbered("a", 0, 30_000), numbered("b", 0, 30_000)
     rows = [(2, start), (2, start), (None, start), (5, start + " x"), (3, f"{start} {end}"), (7, None), (8, None)]
