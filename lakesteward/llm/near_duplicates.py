@@ -15,10 +15,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakesteward.llm.components import connected_groups, merge_groups
 from lakesteward.llm.minhash import band_keys, signatures
 from lakesteward.llm.tables import join_by_text, spare_name, text_key, utf8, workspace
 from lakesteward.llm.words import NON_BLANK, Words, chunks, offsets
-from lakesteward.operators.graphs import connected_components
 from lakesteward.operators.skew import HotKeys, lookup
 from lakesteward.sources.scratch import hand_over, materialize
 
@@ -58,11 +58,10 @@ def group_near_duplicates(
         texts = materialize(_distinct_texts(docs, similarity, doc_id, text))
         members = materialize(_shared_buckets(texts))
         bodies = materialize(texts.select("node", "data").join(members.select("node").distinct(), "node"))
-        links = _confirm(_star_edges(members, similarity), bodies, similarity)
-        groups = _groups(links)
-        missed = _confirm(_remaining_edges(members, groups, bodies, similarity), bodies, similarity)
-        if not missed.isEmpty():
-            groups = _groups(links.union(missed))
+        hot = HotKeys.of(members, ["bucket"])
+        groups = connected_groups(_confirm(_star_edges(members, hot, similarity), bodies, similarity))
+        missed = _confirm(_remaining_edges(members, hot, groups, bodies, similarity), bodies, similarity)
+        groups = merge_groups(groups, missed)
         first_ids = groups.join(texts, "node").groupBy("group").agg(F.min("first_id").alias("group_id"))
         labelled = texts.join(lookup(groups, materialize(first_ids), ["group"], "inner"), "node", "left")
         per_text = hand_over(labelled.select("text_key", "size", F.coalesce("group_id", "first_id").alias("least_id")))
@@ -121,7 +120,7 @@ def _shared_buckets(texts: DataFrame) -> DataFrame:
     return lookup(members, crowds, ["bucket"], "inner")
 
 
-def _star_edges(members: DataFrame, similarity: Similarity) -> DataFrame:
+def _star_edges(members: DataFrame, hot: HotKeys, similarity: Similarity) -> DataFrame:
     """An edge from each bucket's hub to its other members. The hub is the one whose buckets are the most crowded.
 
     That is the most typical text of a family, and mostly the same in all bands, so few distinct edges remain.
@@ -130,11 +129,13 @@ def _star_edges(members: DataFrame, similarity: Similarity) -> DataFrame:
     hubs = rated.groupBy("bucket").agg(F.max(F.struct("company", "node", "size")).alias("best"))
     hubs = materialize(hubs.select("bucket", F.col("best.node").alias("hub"), F.col("best.size").alias("hub_size")))
     size, hub_size = F.col("size"), F.col("hub_size")
-    edges = lookup(members, hubs, ["bucket"], "inner").where("node != hub")
+    edges = lookup(members, hubs, ["bucket"], "inner", hot).where("node != hub")
     return edges.where(similarity.reached(F.least(size, hub_size), size, hub_size))
 
 
-def _remaining_edges(members: DataFrame, groups: DataFrame, bodies: DataFrame, similarity: Similarity) -> DataFrame:
+def _remaining_edges(
+    members: DataFrame, hot: HotKeys, groups: DataFrame, bodies: DataFrame, similarity: Similarity
+) -> DataFrame:
     """Edges that include every link between two groups that have members in one bucket.
 
     Two texts meet at the rarest shingle they share, and have no more in common than either has from there on. That
@@ -143,7 +144,7 @@ def _remaining_edges(members: DataFrame, groups: DataFrame, bodies: DataFrame, s
     """
     grouped = members.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
     spans = grouped.groupBy("bucket").agg(_several("group").alias("mixed"), F.min("size").alias("least_size"))
-    mixed = lookup(grouped, materialize(spans.where("mixed")), ["bucket"], "inner", HotKeys.of(members, ["bucket"]))
+    mixed = lookup(grouped, materialize(spans.where("mixed")), ["bucket"], "inner", hot)
     unsettled = mixed.groupBy("node", "group", "size").agg(F.min("least_size").alias("least_size"))
     size, reach = F.col("size"), F.col("reach")
     can_link = similarity.reached(reach, size, F.greatest("least_size", reach))
@@ -221,9 +222,3 @@ def _confirm(edges: DataFrame, bodies: DataFrame, similarity: Similarity) -> Dat
     both = lookup(lookup(pairs, bodies, ["node"], "inner"), hub_bodies, ["hub"], "inner", HotKeys.of(pairs, ["hub"]))
     linked = similarity.reached(count_common("hub_data", "data"), F.col("size"), F.col("hub_size"))
     return materialize(both.where(linked).select("hub", "node"))
-
-
-def _groups(links: DataFrame) -> DataFrame:
-    """Store the `group` of every linked `node`, which is one of that group's nodes."""
-    stars = links.select(F.col("hub").alias("link"), F.explode(F.array("hub", "node")).alias("node"))
-    return materialize(connected_components(stars).withColumnRenamed("component", "group"))
