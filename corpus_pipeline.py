@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lakesteward.llm.boilerplate import remove_boilerplate
 from lakesteward.llm.decontamination import drop_contaminated, find_contamination
-from lakesteward.llm.near_duplicates import drop_near_duplicates
+from lakesteward.llm.near_duplicates import DEFAULT_SIMILARITY, drop_near_duplicates
 from lakesteward.llm.quality import apply_quality_rules
 from lakesteward.llm.queries import documents, tokenize
 from lakesteward.llm.tables import workspace
@@ -36,8 +36,11 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take out the lines that many sources share and update `n_chars`. A document that had nothing else goes."""
-    stripped = remove_boilerplate(_set_aside(docs, "text", "source"))
+    """Take out the lines that many sources share and update `n_chars`. A document that had nothing else goes.
+
+    Lines that are shared only through copies of a document stay, so that the next stage can keep one of the copies.
+    """
+    stripped = remove_boilerplate(_set_aside(docs, "text", "source"), copies=DEFAULT_SIMILARITY)
     left = stripped.where((F.col("n_removed_lines") == 0) | F.col("text").rlike(r"\S"))
     return _restored(left, docs).withColumn("n_chars", F.length("text").cast("bigint"))
 

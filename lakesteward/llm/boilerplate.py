@@ -8,13 +8,15 @@ before the shuffle. Only where an estimate is too close to the threshold to trus
 from __future__ import annotations
 
 from math import sqrt
+from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakesteward.llm.expressions import let, strip
+from lakesteward.llm.near_duplicates import Similarity
 from lakesteward.llm.tables import digest, join_by_text, text_key, workspace
-from lakesteward.operators.skew import lookup
+from lakesteward.operators.skew import HotKeys, lookup
 from lakesteward.sources.scratch import hand_over, materialize
 
 MIN_SITES = 10
@@ -23,6 +25,11 @@ SKETCH_BITS = 12
 # An estimate decides alone only if it is this many standard errors, and one site, away from the threshold.
 _STANDARD_ERRORS = 6
 
+# So many new words make a document by the quality rules, however long the template around them is.
+_DOCUMENT_WORDS = 50
+
+_WORD = r"[^\x20\x09-\x0D]+"
+
 
 def remove_boilerplate(
     docs: DataFrame,
@@ -30,28 +37,28 @@ def remove_boilerplate(
     sketch_bits: int = SKETCH_BITS,
     text: str = "text",
     site: str = "source",
+    copies: Similarity | None = None,
 ) -> DataFrame:
     """Take the lines found on at least `min_sites` sites out of every text; add `n_lines` and `n_removed_lines`.
 
     Lines end at a line feed and are compared without the white space around them. Blank lines always stay. A
     document with a null site loses boilerplate like any other but adds no site to a line. A null text stays null and
     has no lines; a text that is all boilerplate becomes empty.
+
+    With `copies`, a line must also be in `min_sites` different documents, where exact copies and texts of that
+    similarity are one document. So a text that many sites republish keeps its own lines and loses only their banners.
     """
     with workspace(docs.sparkSession):
         lines = materialize(split_lines(docs, text, site))
         shared = materialize(shared_lines(lines, min_sites, sketch_bits).select("line_key"))
         hits = lookup(lines.drop("site"), shared, ["line_key"], "left_semi")
-        removed = hand_over(hits.groupBy("text_key").agg(F.collect_set("position").alias("positions")))
+        if copies is not None:
+            hits = _in_many_documents(materialize(hits.distinct()), docs, text, min_sites, copies)
+        removed = hand_over(_positions(hits))
     joined, found = join_by_text(docs, text, removed)
     positions, all_lines = F.col(found)["positions"], F.split(text, "\n")
-    kept_lines = let(
-        all_lines,
-        lambda each: F.transform(
-            F.array_except(F.sequence(F.lit(0), F.size(each) - 1), positions), lambda position: each[position]
-        ),
-    )
     results = {
-        text: F.when(positions.isNull(), F.col(text)).otherwise(F.array_join(kept_lines, "\n")),
+        text: F.when(positions.isNull(), F.col(text)).otherwise(_without_lines(all_lines, positions)),
         "n_lines": F.coalesce(F.array_size(all_lines), F.lit(0)).cast("bigint"),
         "n_removed_lines": F.coalesce(F.array_size(positions), F.lit(0)).cast("bigint"),
     }
@@ -77,3 +84,66 @@ def shared_lines(lines: DataFrame, min_sites: int = MIN_SITES, sketch_bits: int
     doubtful = lookup(sightings, spread.where(~certain).select("line_key"), ["line_key"], "left_semi")
     confirmed = doubtful.groupBy("line_key").agg(F.count_distinct("site").alias("sites")).where(sites >= min_sites)
     return spread.where(certain).withColumn("exact", F.lit(False)).union(confirmed.withColumn("exact", F.lit(True)))
+
+
+def _positions(hits: DataFrame) -> DataFrame:
+    return hits.groupBy("text_key").agg(F.collect_set("position").alias("positions"))
+
+
+def _without_lines(lines: Column, positions: Column) -> Column:
+    kept_lines = let(
+        lines,
+        lambda each: F.transform(
+            F.array_except(F.sequence(F.lit(0), F.size(each) - 1), positions), lambda position: each[position]
+        ),
+    )
+    return F.array_join(kept_lines, "\n")
+
+
+def _in_many_documents(hits: DataFrame, docs: DataFrame, text: str, at_least: int, copies: Similarity) -> DataFrame:
+    """The `hits` of the lines that `at_least` documents hold, if a text and its copies count as one."""
+    named = hits.join(materialize(_originals(hits, docs, text, copies)), "text_key", "left")
+    counted = named.groupBy("line_key").agg(F.count_distinct(F.coalesce("original", "text_key")).alias("documents"))
+    common = materialize(counted.where(F.col("documents") >= at_least).select("line_key"))
+    return lookup(hits, common, ["line_key"], "left_semi")
+
+
+def _originals(hits: DataFrame, docs: DataFrame, text: str, copies: Similarity) -> DataFrame:
+    """The `text_key` of each near copy among the texts with `hits`, and that of its `original`.
+
+    The texts that hold a line are compared with one of them, not with each other: the one with the least share of
+    words in lines of its own, as every edit of a copy makes such a line.
+    """
+    body, size, hub_size = F.col("body"), F.col("size"), F.col("hub.size")
+    shingles = _shingles(body, copies.shingle_words)
+    own_words = F.regexp_count(_without_lines(F.split(body, "\n"), F.col("positions")), F.lit(_WORD))
+    bodies = docs.groupBy(text_key(text)).agg(F.first(text).alias("body")).join(_positions(hits), "text_key")
+    texts = materialize(bodies.select("text_key", body, F.size(shingles).alias("size"), own_words.alias("own_words")))
+
+    rank = F.struct((F.col("own_words") / size).alias("share"), (-size).alias("longest_first"), "text_key", size)
+    holders = hits.join(texts.drop("body"), "text_key")
+    hubs = materialize(holders.groupBy("line_key").agg(F.min(rank).alias("hub")))
+    possible = (F.col("text_key") != F.col("hub.text_key")) & copies.reached(F.least(size, hub_size), size, hub_size)
+    proposed = lookup(holders, hubs, ["line_key"], "inner").where(possible)
+    pairs = materialize(proposed.select("text_key", "hub", F.col("hub.text_key").alias("original")).distinct())
+
+    compared = texts.withColumnRenamed("text_key", "original").join(pairs.select("original").distinct(), "original")
+    hub_sets = materialize(compared.select("original", shingles.alias("hub_set")))
+    both = lookup(pairs.join(texts, "text_key"), hub_sets, ["original"], "inner", HotKeys.of(pairs, ["original"]))
+
+    def is_copy(common: Column) -> Column:
+        has_own_content = (size - common >= _DOCUMENT_WORDS) & (2 * (size - common) > F.col("own_words"))
+        return copies.reached(common, size, hub_size) & ~has_own_content
+
+    confirmed = both.where(let(F.size(F.array_intersect(shingles, "hub_set")), is_copy))
+    return confirmed.groupBy("text_key").agg(F.min("hub")["text_key"].alias("original"))
+
+
+def _shingles(text: Column, width: int) -> Column:
+    """The distinct hashes of all runs of `width` words, with A to Z lower-cased. A shorter text is one run."""
+
+    def hashed(words: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - width + 1, F.lit(1)))
+        return F.array_distinct(F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, width))))
+
+    return let(F.regexp_extract_all(F.translate(text, ascii_uppercase, ascii_lowercase), F.lit(_WORD), 0), hashed)
