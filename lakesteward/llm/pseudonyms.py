@@ -3,6 +3,7 @@
 A keyed Feistel network permutes the numerals of a validated value, and its format writes them back in the original
 layout. So a pseudonym passes the same validation as the original, equal values get equal pseudonyms in every
 document and layout, different values never share one, and the holder of the key can restore them.
+`pseudonymize` names the one place where restoring takes precedence over equal pseudonyms.
 """
 
 from __future__ import annotations
@@ -26,6 +27,13 @@ _AFTER = r"(?![\p{N}_]|(?!T\d\d:)\p{L}|(?<=\d)[.-]\d)"
 # Every format has one of these, so most prose needs no search.
 _TELLTALE = r"[0-9@]"
 
+# In a row of groups, as in "12/2027 4111 1111 1111 1111", a value may start or end at any of them.
+_LEADING_GROUPS = r"(?:(?:\d\d/\d\d/)?[A-Z\d]{4,6}(?:-\d{4,6}){0,3} )*+"
+_LAST_GROUP = r"(?:\d+-){0,2}[A-Z\d]+"
+
+# A draw completes a neighbouring look-alike about once in ten times, so these never run out in practice.
+_DRAWS = 64
+
 
 def pseudonymize(docs: DataFrame, key: str, formats: Sequence[Format] = FORMATS, text: str = "text") -> DataFrame:
     """Replace the personal data in each text; add `n_pseudonyms` and `pseudonym_kinds` (in text order). No shuffle.
@@ -33,6 +41,10 @@ def pseudonymize(docs: DataFrame, key: str, formats: Sequence[Format] = FORMATS,
     The first of `formats` that accepts a match applies. Look-alikes that none accepts, such as a card number with a
     wrong check digit, stay. Texts keep their length, and a null text stays null with no pseudonyms. A hash of `key`
     is part of the query plan and works like the key itself, so protect plans and event logs accordingly.
+
+    Of overlapping grouped numbers, the valid one that starts first applies, with its longest valid end. If its
+    pseudonym would make a look-alike that was passed over valid, it is permuted again, so that `restore` finds the
+    same value. Only there does a value get another pseudonym than elsewhere.
     """
     return _substitute(docs, key, formats, text, 1)
 
@@ -46,23 +58,94 @@ def _substitute(docs: DataFrame, key: str, formats: Sequence[Format], text: str,
     if not key or not formats:
         raise ValueError("pseudonyms need a key and at least one format")
     secret = hashlib.sha256(key.encode()).hexdigest()
-    pattern = f"{_BEFORE}(?:{'|'.join(dict.fromkeys(form.pattern for form in formats))}){_AFTER}"
+    candidate = f"(?:{'|'.join(dict.fromkeys(form.pattern for form in formats))}){_AFTER}"
+    pattern = f"{_BEFORE}(?={candidate}){_LEADING_GROUPS}(?:{candidate}|{_LAST_GROUP}{_AFTER})?"
     original = F.col(text)
 
-    def replace(match: Column) -> Column:
-        accepting = _accepting_format(match, formats)
-        return let(accepting, lambda chosen: _rewrite(match, chosen, formats, secret, direction))
+    def replace(stretch: Column) -> Column:
+        tried = _tried(_candidates(stretch, candidate, formats))
+        return let(tried, lambda spans: _rewrite_stretch(stretch, spans, formats, secret, direction))
 
     def assemble(found: Column) -> Column:
-        kinds = F.coalesce(F.array_compact(found["kind"]), F.array().cast("array<string>"))
+        kinds = F.coalesce(F.flatten(found["kinds"]), F.array().cast("array<string>"))
         return F.struct(
             F.when(F.size(kinds) > 0, refill(original, pattern, found["value"])).otherwise(original).alias(text),
             F.size(kinds).cast("bigint").alias("n_pseudonyms"),
             kinds.alias("pseudonym_kinds"),
         )
 
-    matches = F.when(original.rlike(_TELLTALE), F.regexp_extract_all(original, F.lit(pattern), 0))
-    return add_fields(docs, let(F.transform(matches, replace), assemble))
+    stretches = F.when(original.rlike(_TELLTALE), F.regexp_extract_all(original, F.lit(pattern), 0))
+    return add_fields(docs, let(F.transform(stretches, replace), assemble))
+
+
+def _candidates(stretch: Column, candidate: str, formats: Sequence[Format]) -> Column:
+    """Per start of a match: the `gap` from the start before, and its `ends`, which are it and its leading groups.
+
+    The ends come longest first, each with its `length` and the format `chosen` for it, if any.
+    """
+    # The blank makes the first gap count from 1, and keeps `split` from dropping it.
+    padded, starts = F.concat(F.lit(" "), stretch), f"{_BEFORE}(?=({candidate}))"
+
+    def judged(value: Column) -> Column:
+        return F.struct(F.length(value).alias("length"), _accepting_format(value, formats).alias("chosen"))
+
+    def describe(match: Column, gap: Column) -> Column:
+        groups = F.split(match, " ")
+        values = F.transform(F.sequence(F.size(groups), F.lit(1)), lambda n: F.array_join(F.slice(groups, 1, n), " "))
+        return F.struct(F.length(gap).alias("gap"), F.transform(values, judged).alias("ends"))
+
+    matches = F.regexp_extract_all(padded, F.lit(starts), 1)
+    return let(F.split(padded, starts), lambda gaps: F.transform(matches, lambda match, at: describe(match, gaps[at])))
+
+
+def _tried(candidates: Column) -> Column:
+    """The `start`, `length` and `chosen` format of the candidates in order, less those inside an earlier valid one."""
+
+    def state(start: Column, free: Column, spans: Column) -> Column:
+        return F.struct(start.alias("start"), free.alias("free"), spans.alias("spans"))
+
+    def try_end(scan: Column, end: Column) -> Column:
+        span = F.struct(scan["start"].alias("start"), end["length"].alias("length"), end["chosen"].alias("chosen"))
+        free = F.when(end["chosen"].isNull(), scan["free"]).otherwise(scan["start"] + end["length"])
+        noted = state(scan["start"], free, F.array_append(scan["spans"], span))
+        return F.when(scan["start"] < scan["free"], scan).otherwise(noted)
+
+    def try_start(scan: Column, each: Column) -> Column:
+        return F.aggregate(each["ends"], state(scan["start"] + each["gap"], scan["free"], scan["spans"]), try_end)
+
+    no_spans = F.array().cast("array<struct<start: int, length: int, chosen: int>>")
+    return F.aggregate(candidates, state(F.lit(0), F.lit(0), no_spans), try_start)["spans"]
+
+
+def _rewrite_stretch(stretch: Column, spans: Column, formats: Sequence[Format], secret: str, direction: int) -> Column:
+    """The `kinds` of the valid `spans`, and the new `value` of the stretch, in which the other spans stay invalid.
+
+    Each value is permuted until they do. That is a permutation too, which the same walk in reverse order undoes.
+    """
+
+    def at(current: Column, span: Column) -> Column:
+        return F.substr(current, span["start"], span["length"])
+
+    def state(value: Column, done: Column) -> Column:
+        return F.struct(value.alias("value"), done.alias("done"))
+
+    def walk(current: Column, span: Column) -> Column:
+        def completes(new: Column, other: Column) -> Column:
+            overlaps = (span["start"] - other["start"]).between(0, other["length"] - 1)
+            return F.when(other["chosen"].isNull() & overlaps, _accepting_format(at(new, other), formats)).isNotNull()
+
+        def draw(last: Column, _: Column) -> Column:
+            value = let(at(last["value"], span), lambda old: _rewrite(old, span["chosen"], formats, secret, direction))
+            written = F.overlay(last["value"], value, span["start"], span["length"])
+            drawn = let(written, lambda new: state(new, ~F.exists(spans, lambda other: completes(new, other))))
+            return F.when(last["done"], last).otherwise(drawn)
+
+        return F.aggregate(F.sequence(F.lit(1), F.lit(_DRAWS)), state(current, F.lit(False)), draw)["value"]
+
+    valid = F.filter(spans, lambda span: span["chosen"].isNotNull())
+    kinds = F.transform(valid, lambda span: F.lit([form.kind for form in formats])[span["chosen"]])
+    value = F.aggregate(valid if direction > 0 else F.reverse(valid), stretch, walk)
+    return F.struct(kinds.alias("kinds"), value.alias("value"))
 
 
 def _accepting_format(match: Column, formats: Sequence[Format]) -> Column:
@@ -72,7 +155,7 @@ def _accepting_format(match: Column, formats: Sequence[Format]) -> Column:
 
 
 def _rewrite(match: Column, chosen: Column, formats: Sequence[Format], secret: str, direction: int) -> Column:
-    """The `kind` and new `value` of a match; without a chosen format, null and the match itself."""
+    """The new value of a match that the format with the index `chosen` accepts."""
 
     def of_chosen(values: Sequence[Column | str]) -> Column:
         return F.coalesce(*(F.when(chosen == index, value) for index, value in enumerate(values)))
@@ -81,8 +164,7 @@ def _rewrite(match: Column, chosen: Column, formats: Sequence[Format], secret: s
     numerals = of_chosen([form.read(match) for form in formats])
     tweaked = F.concat(F.lit(secret), kind)
     permuted = let(numerals, lambda each: feistel(each["value"], each["radix"], tweaked, direction))
-    written = let(permuted, lambda values: of_chosen([form.write(match, values) for form in formats]))
-    return F.struct(kind.alias("kind"), F.when(chosen.isNull(), match).otherwise(written).alias("value"))
+    return let(permuted, lambda values: of_chosen([form.write(match, values) for form in formats]))
 
 
 def feistel(values: Column, radices: Column, secret: Column, direction: int = 1) -> Column:

@@ -93,6 +93,45 @@ def test_pseudonyms_are_valid_and_never_collide(spark):
     assert all(int(f"{account[4:]}1314{account[2:4]}") % 97 == 1 for account in found[3])
 
 
+def test_grouped_values_are_found_beside_similar_groups(spark):
+    card, account = "4111 1111 1111 1111", "BE68 5390 0754 7034"
+    cases = [
+        ("exp 12/2027 {}", [card]),
+        ("{} 250 EUR", [account]),
+        ("2027 {}", [card.replace(" ", "-")]),
+        ("31/02/2027 {}", [card]),
+        ("AB13 {}", [account]),
+        ("{} {}", [account, card]),
+        ("{} {}", [account, account]),
+        ("{} {}", [account, "29/02/2024"]),
+        ("{} {}", [card, "JO.Doe@example.com"]),
+    ]
+    values = sorted({value for _, held in cases for value in held})
+    docs = corpus(spark, [*(layout.format(*held) for layout, held in cases), *values])
+    hidden = materialize(pseudonymize(docs, KEY))
+    rows = by_id(hidden)
+    alone = {value: row["text"] for value, row in zip(values, rows[len(cases) :])}
+    for (layout, held), row in zip(cases, rows):
+        new = re.fullmatch(layout.format(*(f"(.{{{len(value)}}})" for value in held)), row["text"]).groups()
+        # A second value is drawn again if its usual pseudonym would extend the account before it.
+        assert new[0] == alone[held[0]] and not set(new) & set(held)
+        assert row["n_pseudonyms"] == len(held)
+    assert_same_rows(restore(hidden, KEY).select(docs.columns), docs)
+
+
+def test_a_pseudonym_never_completes_the_look_alike_before_it(spark):
+    numbers = filter(passes_luhn, map(str, range(4 * 10**15, 5 * 10**15, 499_999_999_979)))
+    cards = [" ".join(re.findall("....", number)) for number in numbers if not passes_luhn(f"2027{number[:12]}")]
+    cases = [*(("exp 12/2027 ", card, "") for card in cards), ("é😀 2026 2027 ", "4111 1111 1111 1111", " 123")]
+    docs = corpus(spark, map("".join, cases))
+    hidden = materialize(pseudonymize(docs, KEY))
+    assert len(cards) > 100
+    for (before, card, after), row in zip(cases, by_id(hidden)):
+        new = re.fullmatch(f"{before}(.*){after}", row["text"])[1]
+        assert new != card and passes_luhn(new.replace(" ", ""))
+    assert_same_rows(restore(hidden, KEY).select(docs.columns), docs)
+
+
 def test_month_first_dates_are_restored_without_the_day_first_format(spark):
     formats, docs = [form for form in FORMATS if form != DAY_FIRST_DATE], corpus(spark, ["12/25/2020 03/04/1999"])
     assert_same_rows(restore(materialize(pseudonymize(docs, KEY, formats)), KEY, formats).select(docs.columns), docs)
