@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakesteward.config import DEFAULTS, Settings
-from lakesteward.frames import stack, task_count
+from lakesteward.frames import stack, tasks_for
 from lakesteward.functions.names import company_key
 from lakesteward.functions.times import as_utc
 from lakesteward.operators.ingestion import dated_folder
@@ -66,5 +66,5 @@ def publish_sheets(rows: DataFrame, name: str, edition: str, worksheet_rows: int
 
     placed = lookup(keyed, materialize(sheets.where(parts > 1).select("company_key", parts)), ["company_key"])
     placed = placed.select(*rows.columns, sheet(F.pmod(F.xxhash64(*rows.columns), parts) + 1).alias(SHEET_COLUMN))
-    write_sheets(placed.repartition(task_count(rows.sparkSession), SHEET_COLUMN), folder)
+    write_sheets(placed, folder, tasks_for(rows.sparkSession, keyed.count()))
     return sheets.withColumn("location", sheet_location(folder, sheet(F.lit("*"))))

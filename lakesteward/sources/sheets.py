@@ -2,10 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from functools import partial
+from itertools import chain, groupby, islice
+from operator import itemgetter
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StringType, StructField, StructType
 
+from lakesteward.frames import task_count
+from lakesteward.sources.objects import ObjectStore
+
 SHEET_COLUMN = "sheet"
 
 # The rows that fit below the header of a worksheet.
@@ -33,15 +42,23 @@ def sheet_location(folder: str, sheet: Column) -> Column:
     return F.concat(F.lit(f"{folder}/{SHEET_COLUMN}="), sheet)
 
 
-def write_sheets(rows: DataFrame, folder: str) -> None:
+def write_sheets(rows: DataFrame, folder: str, tasks: int | None = None) -> None:
     """Write the rows of each `sheet` to a subfolder of the new `folder`. Lists become JSON.
 
-    Each partition writes its own files, so `rows` should be clustered by sheet. Every file fits a worksheet and
-    has a header.
+    Every file fits a worksheet and has a header. The sheets are dealt to `tasks`, which put each file in its final
+    place: Spark's partitioned writer would move them there one by one, which takes far longer than writing a small
+    sheet. A file is whole once it is visible, and the folder once this returns.
     """
-    flat = [F.col(field.name) if _is_flat(field) else F.to_json(field.name).alias(field.name) for field in rows.schema]
-    writer = rows.select(*flat).write.partitionBy(SHEET_COLUMN)
-    writer.options(maxRecordsPerFile=WORKSHEET_ROWS, **_DIALECT).csv(folder)
+    store, fields = ObjectStore(folder), rows.drop(SHEET_COLUMN).schema
+    if any(store.entries("")):
+        raise FileExistsError(f"{folder} is not empty")
+    header = rows.sparkSession.range(0, 1, numPartitions=1).select(_line(map(F.lit, fields.names))).first()[0]
+    line = _line(F.col(field.name) if _is_flat(field) else F.to_json(field.name) for field in fields)
+    dealt = rows.repartition(tasks or task_count(rows.sparkSession), SHEET_COLUMN)
+    # With the lines in a fixed order, a repeated task writes the same files again.
+    lines = dealt.select(SHEET_COLUMN, line.alias("line")).sortWithinPartitions(SHEET_COLUMN, "line")
+    written = lines.mapInArrow(partial(_write_files, store, bytes(header), WORKSHEET_ROWS), "nothing int")
+    written.write.format("noop").mode("append").save()
 
 
 def read_sheet(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
@@ -54,3 +71,20 @@ def read_sheet(spark: SparkSession, location: str, schema: StructType) -> DataFr
 
 def _is_flat(field: StructField) -> bool:
     return isinstance(field.dataType, AtomicType)
+
+
+def _line(cells: Iterable[Column]) -> Column:
+    return F.concat(F.to_csv(F.struct(*cells), _DIALECT), F.lit(_DIALECT["lineSep"])).cast("binary")
+
+
+def _write_files(
+    store: ObjectStore, header: bytes, most_rows: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Stream lines that are ordered by sheet into files of up to `most_rows` rows."""
+    rows = chain.from_iterable(zip(*(cells.to_numpy(False) for cells in batch.columns)) for batch in batches)
+    for sheet, own_rows in groupby(rows, itemgetter(0)):
+        lines = map(itemgetter(1), own_rows)
+        for number, first in enumerate(lines):
+            content = chain([header, first], islice(lines, most_rows - 1))
+            store.put(f"{SHEET_COLUMN}={sheet}/part-{number:05d}.csv", content)
+    yield from ()

@@ -12,9 +12,10 @@ from lakesteward.frames import local_frame
 from lakesteward.plans.export import export_company_metrics, publish_sheets
 from lakesteward.queries import ingestion
 from lakesteward.queries.inputs import read_all
-from lakesteward.sources.sheets import read_sheet
+from lakesteward.sources import sheets as sheets_module
+from lakesteward.sources.sheets import read_sheet, write_sheets
 from tests.comparison import assert_same_rows, connect
-from tests.support import NOW
+from tests.support import NOW, files_below
 
 NOTES = "hash string, company string, note string"
 ONLY_NOTES = Settings(metric_tables=("notes",))
@@ -69,3 +70,33 @@ def test_only_a_sheet_beyond_the_worksheet_limit_has_parts(spark, tmp_path, spli
     assert [part.parent.name[-6:] for part in parts] == ["-part1", "-part2", "-part3"] and huge["parts"] == 3
     assert all(len(part.read_text().splitlines()) <= 60_001 for part in parts)
     assert read_sheet(spark, huge["location"], rows.schema).distinct().count() == huge["exported_rows"] == 150_000
+
+
+def test_a_sheet_costs_one_file_which_is_the_same_on_every_attempt(spark, tmp_path):
+    rows = [("a", "2", " padded "), ("b", "3", None), ("a", "1", "")]
+    expected = {
+        "sheet=a/part-00000.csv": b'hash,note\n1,""\n2, padded \n',
+        "sheet=b/part-00000.csv": b"hash,note\n3,\n",
+    }
+    for attempt, arrival in {"first": rows, "second": rows[::-1]}.items():
+        write_sheets(local_frame(spark, arrival, "sheet string, hash string, note string"), str(tmp_path / attempt))
+        assert files_below(tmp_path / attempt) == expected
+
+
+def test_no_file_outgrows_a_worksheet_and_no_folder_is_written_twice(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sheets_module, "WORKSHEET_ROWS", 2)
+    rows = spark.range(5).selectExpr("id", "'a' AS sheet")
+    write_sheets(rows, str(tmp_path))
+    with pytest.raises(FileExistsError):
+        write_sheets(rows.where("id > 2"), str(tmp_path))
+    assert sorted(files_below(tmp_path).values()) == [b"id\n0\n1\n", b"id\n2\n3\n", b"id\n4\n"]
+
+
+def test_an_interrupted_sheet_never_gets_its_name(folder):
+    def broken_lines():
+        yield b"hash\n"
+        raise OSError
+
+    with pytest.raises(OSError):
+        folder.lake.store.put("notes/sheet.csv", broken_lines())
+    assert "notes/sheet.csv" not in folder.contents()
