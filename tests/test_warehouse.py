@@ -182,3 +182,25 @@ def test_cluster_must_name_a_shared_folder():
     assert shared_root(session({CHECKPOINT_SETTING: "hdfs:///scratch"})) == "hdfs:///scratch"
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         shared_root(session({}))
+
+
+def test_compaction_shares_uneven_files_evenly_between_tasks(spark, warehouse, monkeypatch):
+    table = warehouse.table("digests")
+    for start, end in ((0, 200_000), (200_000, 200_008)):
+        table.append(spark.range(start, end, numPartitions=8).selectExpr("id", "sha2(string(id), 256) AS hash"))
+    size = sum(file["length"] for file in table.data_files().collect())
+    monkeypatch.setattr(warehouse_module, "SMALL_FILE_BYTES", size // 4)
+    monkeypatch.setattr(warehouse_module, "TARGET_FILE_BYTES", size * 7 // 10)
+    table.compact()
+    merged = [file["length"] for file in table.data_files().collect()]
+    assert len(merged) == 2 and max(merged) <= size * 7 // 10
+    assert table.read().columns == ["id", "hash"] and ids(table.read()) == list(range(200_008))
+
+
+def test_files_that_merge_into_small_ones_are_merged_further(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(warehouse_module, "SMALL_FILE_BYTES", 2_000)
+    monkeypatch.setattr(warehouse_module, "TARGET_FILE_BYTES", 8_000)
+    table = warehouse.table("numbers")
+    table.append(spark.range(0, 64, numPartitions=64))
+    table.compact()
+    assert table.data_files().count() == 1 and ids(table.read()) == list(range(64))
