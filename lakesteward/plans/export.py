@@ -8,12 +8,12 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakesteward.config import DEFAULTS, Settings
+from lakesteward.config import DEFAULTS, REPORT_KEY, Settings
 from lakesteward.frames import stack, tasks_for
 from lakesteward.functions.names import company_key
 from lakesteward.functions.times import as_utc
 from lakesteward.operators.ingestion import dated_folder
-from lakesteward.operators.skew import lookup
+from lakesteward.operators.skew import distinct_in_order, lookup
 from lakesteward.session import concurrently
 from lakesteward.sources.lake import Lake
 from lakesteward.sources.scratch import materialize, scratch_scope
@@ -36,7 +36,7 @@ def export_company_metrics(
     edition = f"{dated_folder(settings.export_zone, as_of)}/edition-{uuid4().hex[:12]}"
 
     def export(name: str) -> DataFrame:
-        return publish_sheets(warehouse.read(name).distinct(), name, f"{lake.store.uri}/{edition}")
+        return publish_sheets(distinct_in_order(warehouse.read(name), REPORT_KEY), name, f"{lake.store.uri}/{edition}")
 
     index = warehouse.table(f"company_export_{as_utc(as_of):%Y%m%d}")
     replaced = index.last_note("edition")

@@ -13,7 +13,7 @@ from lakesteward.frames import local_frame
 from lakesteward.operators.graphs import connected_components, nearest_labelled
 from lakesteward.operators.intervals import version_at
 from lakesteward.operators.ordered import OrderedGroups, following, group_sum, last_known, previous, running_sum
-from lakesteward.operators.skew import HotKeys, lookup
+from lakesteward.operators.skew import HotKeys, distinct_in_order, lookup
 from lakesteward.session import session_settings
 from tests.comparison import assert_same_rows
 
@@ -149,3 +149,19 @@ def test_labels_travel_down_long_chains_but_not_out_of_cycles(spark):
     nodes = local_frame(spark, chain + cycle + others + fan, "node int, parent int, label string")
     expected = [(node, 0, "top", node) if node < 200 else (node, 200, "middle", node - 200) for node in range(300)]
     assert_same_rows(nearest_labelled(nodes), expected + [(node, 0, "top", 200) for node, _, _ in fan])
+
+
+@pytest.mark.parametrize("keys", [["Key", "figure"], ["key", "absent"], ["absent"]])
+def test_distinct_in_order_equals_distinct(spark, keys):
+    figures = [0.0, -0.0, float("nan"), None, 1.5]
+    values = [(key, figure, [figure], note) for key in ("a", None) for figure in figures for note in ("x", "X")]
+    table = local_frame(spark, values * 3, "key string, figure double, parts array<double>, note string")
+    table = table.withColumn("note", F.collate("note", "UTF8_LCASE")).withColumnRenamed("parts", "no. of parts")
+    many = table.crossJoin(spark.range(500)).drop("id")
+    shown = ["key", "figure", F.col("`no. of parts`")[0], F.lower("note")]
+    assert_same_rows(distinct_in_order(many, keys).select(shown), table.distinct().select(shown))
+
+
+def test_distinct_in_order_spreads_a_hot_key(spark):
+    flood = spark.range(80_000).selectExpr("id < 0 AS key", "id")
+    assert largest_share(distinct_in_order(flood, ["key"])) < 0.4

@@ -177,3 +177,17 @@ def test_history_without_required_values_is_not_written_again(spark, filled):
     filled.table(schemas.HISTORY_TABLE).append(local_frame(spark, [(None,) * 8], schemas.HISTORY))
     with pytest.raises(ValueError, match="collection_name"):
         version_collections(filled, NOW, SETTINGS)
+
+
+def test_removing_duplicates_keeps_the_rows_of_a_report_together(spark, warehouse):
+    table = warehouse.table("Brands")
+    rows = spark.range(0, 80_000, numPartitions=8).selectExpr("sha2(string(id div 8), 256) AS Hash", "id % 8 AS Year")
+
+    def stored_bytes() -> int:
+        return sum(file["length"] for file in table.data_files().collect())
+
+    table.replace(rows)
+    bytes_before = stored_bytes()
+    assert remove_duplicates(table) == 70_000
+    assert table.read().count() == 80_000 and table.read().exceptAll(rows).isEmpty()
+    assert stored_bytes() < 1.2 * bytes_before
