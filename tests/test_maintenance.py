@@ -191,3 +191,29 @@ def test_removing_duplicates_keeps_the_rows_of_a_report_together(spark, warehous
     assert remove_duplicates(table) == 70_000
     assert table.read().count() == 80_000 and table.read().exceptAll(rows).isEmpty()
     assert stored_bytes() < 1.2 * bytes_before
+
+
+@pytest.fixture
+def table_bytes(spark, filled) -> int:
+    """Gives Environmental 10,000 reports of eight rows, one in ten of them revised, and returns its stored size."""
+    rows = spark.range(0, 80_000, numPartitions=8).selectExpr(
+        "sha2(string(id div 8), 256) AS Hash",
+        "int(2020 + id % 4) AS Year",
+        "double(id % 80 = 7) AS Carbon_emissions",
+        "timestampadd(DAY, id % 8, TIMESTAMP_NTZ '2026-01-01') AS processed_at",
+        "CAST(NULL AS timestamp_ntz) AS last_updated_at",
+    )
+    filled.table("Environmental").replace(rows)
+    return bytes_below(filled.table("Environmental").folder.uri)
+
+
+def bytes_below(folder: str) -> int:
+    return sum(map(len, files_below(folder).values()))
+
+
+def test_restart_stores_no_more_than_table_snapshot_and_overwrite(filled, table_bytes):
+    before = bytes_below(filled.root)
+    with killed_while_writing(schemas.HISTORY_TABLE):
+        run_maintenance(filled, NOW, SETTINGS)
+    assert run_maintenance(filled, NOW, SETTINGS).first()["scd1_applied"] == 1_000
+    assert bytes_below(filled.root) - before < 4 * table_bytes
