@@ -217,3 +217,10 @@ def test_restart_stores_no_more_than_table_snapshot_and_overwrite(filled, table_
         run_maintenance(filled, NOW, SETTINGS)
     assert run_maintenance(filled, NOW, SETTINGS).first()["scd1_applied"] == 1_000
     assert bytes_below(filled.root) - before < 4 * table_bytes
+
+
+def test_run_leaves_table_and_snapshot_as_compact_as_the_table_was(filled, table_bytes):
+    assert run_maintenance(filled, NOW, SETTINGS).first()["scd1_applied"] == 1_000
+    for table in (filled.table("Environmental"), snapshot_of(filled, "Environmental", NOW)):
+        [current] = table.parts()
+        assert table.read().count() == 80_000 and bytes_below(current.uri) < 1.2 * table_bytes
