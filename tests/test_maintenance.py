@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from dataclasses import replace
 from datetime import timedelta
+from unittest.mock import patch
 
 import pytest
 
 from lakesteward import schemas
 from lakesteward.config import Settings
 from lakesteward.frames import local_frame
+from lakesteward.functions.values import pack_digest
+from lakesteward.operators import revisions, sieve
 from lakesteward.operators.revisions import detect_revisions
 from lakesteward.plans.maintenance import (
     LOG_TABLE,
@@ -23,7 +26,7 @@ from lakesteward.plans.maintenance import (
     version_collections,
 )
 from tests.comparison import assert_same_rows
-from tests.support import NOW, ago, failing_writes, files_below, killed_while_writing
+from tests.support import NOW, ago, failing_writes, files_below, killed_while_writing, sha256
 
 # A warehouse with capitalised names, an extra table and one dataset per company.
 SETTINGS = Settings(
@@ -224,3 +227,42 @@ def test_run_leaves_table_and_snapshot_as_compact_as_the_table_was(filled, table
     for table in (filled.table("Environmental"), snapshot_of(filled, "Environmental", NOW)):
         [current] = table.parts()
         assert table.read().count() == 80_000 and bytes_below(current.uri) < 1.2 * table_bytes
+
+
+def test_restarted_run_joins_little_more_than_the_revised_rows(filled, table_bytes):
+    joined, lookup = [], revisions.lookup
+
+    def counting_lookup(rows, *arguments, **options):
+        joined.append(rows.count())
+        return lookup(rows, *arguments, **options)
+
+    with patch.object(revisions, "lookup", counting_lookup):
+        with killed_while_writing(schemas.HISTORY_TABLE):
+            run_maintenance(filled, NOW, SETTINGS)
+        assert run_maintenance(filled, NOW, SETTINGS).first()["scd1_applied"] == 1_000
+    assert joined and all(2_000 <= rows < 4_000 for rows in joined)
+    assert_same_rows(filled.read("Environmental").selectExpr("count(*)", "count(last_updated_at)"), [(80_000, 2_000)])
+    assert overwrite_log(filled, "Environmental").read().count() == 2_000
+
+
+@pytest.mark.parametrize("most_words", [1, sieve.MOST_WORDS])
+def test_sieve_misses_no_partner_and_loses_no_row_even_when_full(spark, monkeypatch, most_words):
+    monkeypatch.setattr(sieve, "MOST_WORDS", most_words)
+    years = spark.range(3_000).selectExpr("id", "int(nullif(id % 1000, 7)) AS Year")
+    rows = years.selectExpr("*", "collate('a', 'UTF8_LCASE') AS Hash")
+    keys = spark.range(0, 1_000, 4).selectExpr("id AS year", "collate('A', 'UTF8_LCASE') AS hash")
+    suspects, others = sieve.split_by_keys(rows, keys, ["hash", "year"])
+    assert others.where("year % 4 = 0").isEmpty()
+    assert_same_rows(suspects.union(others), rows)
+
+
+def test_digests_are_packed_without_merging_or_changing_other_keys(spark, warehouse):
+    report, table = sha256(b"report"), warehouse.table("Brands")
+    look_alikes = [report.upper(), f"{report}\n", report[1:], "61" * 32, "a" * 32, "a" * 32 + "\1"]
+    keys = [report, *look_alikes, "é", "\0", "", None]
+    rows = local_frame(spark, [(key,) for key in keys], "Hash string").withMetadata("Hash", {"comment": "The report"})
+    assert len(rows.where(rows["Hash"] == report).select(pack_digest(rows["Hash"])).first()[0]) == 33
+    table.replace(rows.union(rows))
+    assert remove_duplicates(table) == 22 - 10
+    assert table.read().schema == rows.schema
+    assert_same_rows(table.read(), rows)
