@@ -204,3 +204,11 @@ def test_files_that_merge_into_small_ones_are_merged_further(spark, warehouse, m
     table.append(spark.range(0, 64, numPartitions=64))
     table.compact()
     assert table.data_files().count() == 1 and ids(table.read()) == list(range(64))
+
+
+def test_a_large_file_stores_each_recurring_digest_once_and_compressed(spark, warehouse):
+    table, digests = warehouse.table("history"), 40_000
+    loads = spark.range(0, 6 * digests, numPartitions=1)
+    table.replace(loads.selectExpr(f"sha2(string(id div 2 % {digests}), 256) AS hash"))
+    assert table.read().distinct().count() == digests
+    assert sum(file["length"] for file in table.data_files().collect()) < 55 * digests
