@@ -51,11 +51,16 @@ _MONEY_MEASURES = {
 }
 _SCALE_WORD = r"(?:(?:thousand|mille|milliers|millions?|billions?|milliards?)\h(?:de\h)?)?"
 _UNIT = rf"{_SCALE_WORD}(?:{'|'.join(unit for unit, _ in _KINDS)}|{_TONNES})|{_MONEY}"
-_FIGURE = r"(?<![\w.,])-?(?:\d{1,3}(?:[\h,.]\d{3})+|\d+)(?:[.,]\d+)?"
+
+# Patterns that look behind begin with a look ahead, which rules out nearly every position at far less cost.
+_FIGURE = r"(?=[-\d])(?<![\w.,])-?(?:\d{1,3}(?:[\h,.]\d{3})+|\d+)(?:[.,]\d+)?"
 _QUANTITY = rf"(?iu)({_FIGURE})\h*({_UNIT})"
 
 # A year that isn't named only for comparison; and one that follows a figure within the same clause.
-_YEAR = r"(?<![\d.,]|compared with |compared to |than in |versus |since |par rapport à )((?:19|20)\d\d)(?![.,]?\d)"
+_YEAR = (
+    r"(?=\d{4})(?<![\d.,]|compared with |compared to |than in |versus |since |par rapport à )"
+    r"((?:19|20)\d\d)(?![.,]?\d)"
+)
 _FOLLOWING_YEAR = rf"\A(?:(?!\b(?:and|but|while|et|mais)\b)[^,;\d])*?(?:\b(?:in|for|en|pour)\h(?:FY\h?)?|\(){_YEAR}"
 
 # A line break inside a sentence: after a comma or a word that ends no sentence, or before one that starts none.
@@ -73,13 +78,11 @@ PROMPT = (
 
 def read_by_rules(pages: DataFrame) -> DataFrame:
     """Every figure that a sentence gives with its unit and a year, and those in tables headed by years."""
-    # Blank lines around table rows keep them out of the sentences that are joined across lines.
-    text = F.regexp_replace(F.regexp_replace("page_text", r"(?m)^.*\|.*$", "\n$0\n"), rf"(?:{_WRAP})(?!\n)", " ")
-    lines = pages.select("file_hash", "page_number", F.posexplode(F.split(text, "\n")).alias("position", "line"))
-    lines, is_table_row = lines.where(F.col("line").rlike("[0-9]")), F.col("line").contains("|")
+    is_table_row = F.col("line").contains("|")
     sentences = F.posexplode(F.split("line", r"(?<=[.;])\h+")).alias("part", "sentence")
-    prose = lines.where(~is_table_row).select("*", sentences)
-    quantities = stack([prose, _cells_as_sentences(lines.where(is_table_row))]).select(
+    prose = _lines_with_digits(pages).where(~is_table_row).select("*", sentences)
+    table_rows = _lines_with_digits(pages.where(F.col("page_text").contains("|"))).where(is_table_row)
+    quantities = stack([prose, _cells_as_sentences(table_rows)]).select(
         "*", F.posexplode(F.regexp_extract_all("sentence", F.lit(_QUANTITY), 0)).alias("index", "quantity")
     )
     gaps, index = F.split("sentence", _QUANTITY), F.col("index")
@@ -163,6 +166,16 @@ def as_deliveries(rows: DataFrame, as_of: datetime, sheets: Mapping[str, Sequenc
     return payloads.select(extract_id, "sheet", "payload", instant(as_of).alias("extracted_at"))
 
 
+def _lines_with_digits(pages: DataFrame) -> DataFrame:
+    """Each `line` that holds a digit, and its `position` on the page, after wrapped sentences have been joined."""
+    text = F.col("page_text")
+    # Blank lines around table rows keep them out of the sentences that are joined across lines.
+    text = F.when(text.contains("|"), F.regexp_replace(text, r"(?m)^.*\|.*$", "\n$0\n")).otherwise(text)
+    text = F.regexp_replace(text, rf"(?=\h*\n)(?:{_WRAP})(?!\n)", " ")
+    lines = pages.select("file_hash", "page_number", F.posexplode(F.split(text, "\n")).alias("position", "line"))
+    return lines.where(F.col("line").rlike("[0-9]"))
+
+
 def _statement() -> Column:
     """What a `figure` and its `unit` state, given the rest of the sentence `before` and `after` them."""
     unit, before, after = F.col("unit"), F.col("before"), F.col("after")

@@ -60,7 +60,8 @@ def read_new_reports(
     Only one file of each content is opened. Every step skips what it has done before, so a restart repeats nothing.
     """
     ledger = warehouse.table(schemas.LEDGER_TABLE).read(if_missing=schemas.LEDGER)
-    contents = select_new_contents(readable(incoming or inspect_incoming(lake, settings)), ledger)
+    # Stored, because counting the partitions of the files to parse would otherwise run the ledger join once more.
+    contents = materialize(select_new_contents(readable(incoming or inspect_incoming(lake, settings)), ledger))
     pages = materialize(extract_pages(lake.read(contents)))
     if pages.isEmpty():
         return hand_over(metric_rows(pages, read))
