@@ -229,7 +229,7 @@ def test_run_leaves_table_and_snapshot_as_compact_as_the_table_was(filled, table
         assert table.read().count() == 80_000 and bytes_below(current.uri) < 1.2 * table_bytes
 
 
-def test_restarted_run_joins_little_more_than_the_revised_rows(filled, table_bytes):
+def test_restarted_run_joins_little_more_than_the_revised_rows(filled, table_bytes, split_hot_keys):
     joined, lookup = [], revisions.lookup
 
     def counting_lookup(rows, *arguments, **options):
@@ -246,7 +246,7 @@ def test_restarted_run_joins_little_more_than_the_revised_rows(filled, table_byt
 
 
 @pytest.mark.parametrize("most_words", [1, sieve.MOST_WORDS])
-def test_sieve_misses_no_partner_and_loses_no_row_even_when_full(spark, monkeypatch, most_words):
+def test_sieve_misses_no_partner_and_loses_no_row_even_when_full(spark, split_hot_keys, monkeypatch, most_words):
     monkeypatch.setattr(sieve, "MOST_WORDS", most_words)
     years = spark.range(3_000).selectExpr("id", "int(nullif(id % 1000, 7)) AS Year")
     rows = years.selectExpr("*", "collate('a', 'UTF8_LCASE') AS Hash")
