@@ -98,8 +98,9 @@ def test_write_is_refused_if_another_finishes_during_it(spark, warehouse):
         warehouse.table("numbers").append(spark.range(5, 6))
         rows.write.parquet(path)
 
+    writer = SimpleNamespace(options=lambda **_: writer, parquet=write_while_another_job_does)
     with pytest.raises(RuntimeError, match="another job"):
-        table.replace(SimpleNamespace(write=SimpleNamespace(parquet=write_while_another_job_does), schema=rows.schema))
+        table.replace(SimpleNamespace(write=writer, schema=rows.schema))
     assert ids(table.read()) == [5]
 
 
